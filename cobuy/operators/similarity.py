@@ -148,9 +148,17 @@ def item_norms(cells: DataFrame) -> DataFrame:
     return cells.groupBy("product_id").agg(F.sum(n * n).alias("ss"))
 
 
-def _co_purchase_rows(cells: DataFrame, tiled: bool, tile_items: int) -> DataFrame:
-    """One row per customer and co-purchased pair ``p < q``: ``(product_id_1, product_id_2, n_1, n_2)``."""
-    base = cells.select("customer_id", "product_id", F.col("purchase_count").cast("long").alias("n"))
+def _co_purchase_rows(
+    cells: DataFrame, tiled: bool, tile_items: int, weights_are_counts: bool = True
+) -> DataFrame:
+    """One row per customer and co-purchased pair ``p < q``: ``(product_id_1, product_id_2, n_1, n_2)``.
+
+    ``weights_are_counts=False`` keeps fractional cell weights instead of casting them to long.
+    """
+    weight = F.col("purchase_count")
+    if weights_are_counts:
+        weight = weight.cast("long")
+    base = cells.select("customer_id", "product_id", weight.alias("n"))
     if not tiled:
         left = base.select(
             "customer_id", F.col("product_id").alias("product_id_1"), F.col("n").alias("n_1")

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy import tables as T
+from cobuy.operators import approx as A
 from cobuy.operators import interactions as I
+from cobuy.operators import matrix as M
 from cobuy.operators import popularity as P
+from cobuy.operators import profile as PR
 from cobuy.operators import recommend as R
 from cobuy.operators import similarity as S
+from cobuy.operators import validation as V
 
 MIN_PURCHASES = 5
 MAX_PRODUCTS = 1000
@@ -198,3 +202,120 @@ def recommend_batch_lists(spark: SparkSession, folder: str) -> DataFrame:
 def similarity_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five pairs by pair key."""
     return R.similarity_preview(similarity_pairs(spark, folder), 5)
+
+
+# --- profiles and checks -----------------------------------------------------------------
+
+
+def distinct_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and products in the dimension tables."""
+    return PR.distinct_entity_counts(_read(spark, folder, T.CUSTOMERS), _read(spark, folder, T.PRODUCTS))
+
+
+def fact_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the orders and order lines tables."""
+    return PR.fact_row_counts(_read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS))
+
+
+def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row input profile."""
+    return PR.dataset_profile(
+        _read(spark, folder, T.CUSTOMERS),
+        _read(spark, folder, T.PRODUCTS),
+        _read(spark, folder, T.ORDERS),
+        _read(spark, folder, T.ORDER_ITEMS),
+    )
+
+
+def matrix_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape, non-zero cells and density of the purchase matrix."""
+    return PR.matrix_density(_cells(spark, folder))
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or null values of the declared keys."""
+    return PR.key_violations({name: _read(spark, folder, name) for name in PR.DECLARED_KEYS})
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order is missing."""
+    return V.orphan_order_lines(_read(spark, folder, T.ORDER_ITEMS), _read(spark, folder, T.ORDERS))
+
+
+def similarity_table_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per invariant of the similarity pairs."""
+    return V.similarity_table_check(similarity_pairs(spark, folder), float(THRESHOLD))
+
+
+# --- matrix exports ----------------------------------------------------------------------
+
+
+def dense_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless ascending positions of the ordering customers."""
+    return M.dense_index(_read(spark, folder, T.ORDERS), "customer_id", "idx")
+
+
+def _encoded(spark: SparkSession, folder: str):
+    cells = _cells(spark, folder)
+    customers = M.dense_index(cells, "customer_id", "customer_idx")
+    products = M.dense_index(cells, "product_id", "product_idx")
+    return cells, customers, products, M.encode(cells, customers, products, MAX_PRODUCTS)
+
+
+def id_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase cells with ids replaced by matrix positions."""
+    return _encoded(spark, folder)[3]
+
+
+def id_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The encoded cells mapped back to ids."""
+    _, customers, products, encoded = _encoded(spark, folder)
+    return M.decode(encoded, customers, products, MAX_PRODUCTS)
+
+
+def sparse_user_item_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One sparse row of product positions and counts per customer position."""
+    return M.user_vectors(_encoded(spark, folder)[3])
+
+
+def item_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One sparse column of customer positions and counts per product position."""
+    return M.item_vectors(_encoded(spark, folder)[3])
+
+
+def user_item_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the five most popular products, one wide row per customer."""
+    items = _read(spark, folder, T.ORDER_ITEMS)
+    popular = P.popular_products(items, MIN_PURCHASES, MAX_PRODUCTS)
+    return M.pivot_matrix(_cells(spark, folder), popular, 5)
+
+
+# --- approximations ----------------------------------------------------------------------
+
+
+def approx_distinct_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers and products, in the dimensions and in the facts."""
+    return A.approx_distinct_entity_counts(
+        _read(spark, folder, T.CUSTOMERS),
+        _read(spark, folder, T.PRODUCTS),
+        _read(spark, folder, T.ORDERS),
+        _read(spark, folder, T.ORDER_ITEMS),
+    )
+
+
+def approx_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavily purchased products with estimated line counts, in one bounded-memory pass."""
+    return A.approx_product_popularity(_read(spark, folder, T.ORDER_ITEMS))
+
+
+def approx_matrix_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated shape, non-zero cells and density of the purchase matrix."""
+    purchases = A.approx_density_purchases(_read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS))
+    return A.approx_matrix_density(purchases)
+
+
+def approx_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled cosine estimates over every product with at least 5 lines."""
+    return A.approx_item_similarity(
+        _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS), MIN_PURCHASES, float(THRESHOLD)
+    )
