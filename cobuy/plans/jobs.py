@@ -20,6 +20,7 @@ from cobuy.operators import profile as PR
 from cobuy.operators import recommend as R
 from cobuy.operators import similarity as S
 from cobuy.operators import validation as V
+from cobuy.sources.store import read_query
 
 MIN_PURCHASES = 5
 MAX_PRODUCTS = 1000
@@ -319,3 +320,27 @@ def approx_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_item_similarity(
         _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS), MIN_PURCHASES, float(THRESHOLD)
     )
+
+
+# --- stored tables -----------------------------------------------------------------------
+
+# Orders with one status, the status bound as a parameter.
+ORDERS_BY_STATUS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp
+FROM orders
+WHERE order_status = :status
+"""
+
+# DuckDB form of the same read for status 'canceled', over the export tables.
+CANCELED_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp
+FROM shop_orders
+WHERE order_status = 'canceled'
+"""
+
+
+def table_scan(spark: SparkSession, folder: str, status: str = "canceled") -> DataFrame:
+    """Orders with one status, through a parameterised query that binds the status as a value."""
+    return read_query(
+        spark, ORDERS_BY_STATUS_SQL, {"status": status}, {"orders": _read(spark, folder, T.ORDERS)}
+    )
