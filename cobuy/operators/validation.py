@@ -47,43 +47,37 @@ def similarity_table_check(pairs: DataFrame, threshold: float = 0.1) -> DataFram
     beyond the first per pair; ``range``: a score below ``threshold`` or above ``1 + 1e-12``;
     ``mirror``: rows whose reversed pair is also stored.  Always five rows.
     """
-    flags = pairs.agg(
-        F.count_if(
-            F.col("product_id_1").isNull() | F.col("product_id_2").isNull() | F.col("similarity").isNull()
-        ).alias("null"),
-        F.count_if(F.col("product_id_1") >= F.col("product_id_2")).alias("order"),
-        F.count_if(
-            (F.col("similarity") < F.lit(threshold)) | (F.col("similarity") > F.lit(1.0 + 1e-12))
-        ).alias("range"),
+    null_row = (
+        F.col("product_id_1").isNull() | F.col("product_id_2").isNull() | F.col("similarity").isNull()
     )
-    duplicates = (
-        pairs.groupBy("product_id_1", "product_id_2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).alias("duplicate"))
+    out_of_range = (F.col("similarity") < F.lit(threshold)) | (F.col("similarity") > F.lit(1.0 + 1e-12))
+    per_pair = pairs.groupBy("product_id_1", "product_id_2").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(null_row).alias("_null"),
+        F.count_if(F.col("product_id_1") >= F.col("product_id_2")).alias("_order"),
+        F.count_if(out_of_range).alias("_range"),
     )
-    reversed_pairs = pairs.select(
-        F.col("product_id_2").alias("_r1"), F.col("product_id_1").alias("_r2")
+    # per_pair holds each stored key once, so a left join with the reversed keys flags mirrors.
+    reversed_keys = per_pair.select(F.col("product_id_2").alias("_r1"), F.col("product_id_1").alias("_r2"))
+    flagged = per_pair.join(
+        reversed_keys,
+        (per_pair["product_id_1"] == reversed_keys["_r1"]) & (per_pair["product_id_2"] == reversed_keys["_r2"]),
+        "left",
+    )
+    totals = flagged.agg(
+        F.coalesce(F.sum("_null"), F.lit(0)).alias("null"),
+        F.coalesce(F.sum("_order"), F.lit(0)).alias("order"),
+        F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).alias("duplicate"),
+        F.coalesce(F.sum("_range"), F.lit(0)).alias("range"),
+        F.coalesce(F.sum(F.when(F.col("_r1").isNotNull(), F.col("_n"))), F.lit(0)).alias("mirror"),
     )
-    mirrors = pairs.join(
-        reversed_pairs,
-        (pairs["product_id_1"] == reversed_pairs["_r1"]) & (pairs["product_id_2"] == reversed_pairs["_r2"]),
-        "left_semi",
-    ).agg(F.count(F.lit(1)).alias("mirror"))
-    counts = {
-        "null": flags.select("null").scalar(),
-        "order": flags.select("order").scalar(),
-        "duplicate": duplicates.scalar(),
-        "range": flags.select("range").scalar(),
-        "mirror": mirrors.scalar(),
-    }
-    spark = pairs.sparkSession
     rows = F.array(
         *[
-            F.struct(F.lit(rule).alias("rule"), counts[rule].cast("long").alias("n_violations"))
+            F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("long").alias("n_violations"))
             for rule in CHECK_RULES
         ]
     )
-    return spark.range(1).select(F.inline(rows))
+    return totals.select(F.inline(rows))
 
 
 def assert_valid_pairs(pairs: DataFrame, threshold: float = 0.1) -> None:
