@@ -149,70 +149,79 @@ def item_norms(cells: DataFrame) -> DataFrame:
 
 
 def _co_purchase_rows(
-    cells: DataFrame, tiled: bool, tile_items: int, weights_are_counts: bool = True
+    cells: DataFrame,
+    tiled: bool,
+    tile_items: int,
+    weights_are_counts: bool = True,
+    basket_keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per customer and co-purchased pair ``p < q``: ``(product_id_1, product_id_2, n_1, n_2)``.
+    """One row per basket and co-purchased pair ``p < q``: ``(*basket_keys, product_id_1, product_id_2, n_1, n_2)``.
 
+    A basket is a customer, or a customer and the extra ``basket_keys`` columns of ``cells``.
     ``weights_are_counts=False`` keeps fractional cell weights instead of casting them to long.
     """
     weight = F.col("purchase_count")
     if weights_are_counts:
         weight = weight.cast("long")
-    base = cells.select("customer_id", "product_id", weight.alias("n"))
+    keys = ["customer_id", *basket_keys]
+    base = cells.select(*keys, "product_id", weight.alias("n"))
+    other = {k: f"_{k}_2" for k in keys}
+    same_basket = None
     if not tiled:
-        left = base.select(
-            "customer_id", F.col("product_id").alias("product_id_1"), F.col("n").alias("n_1")
-        )
+        left = base.select(*keys, F.col("product_id").alias("product_id_1"), F.col("n").alias("n_1"))
         right = base.select(
-            F.col("customer_id").alias("_customer_2"),
+            *[F.col(k).alias(other[k]) for k in keys],
             F.col("product_id").alias("product_id_2"),
             F.col("n").alias("n_2"),
         )
+        for k in keys:
+            cond = left[k] == right[other[k]]
+            same_basket = cond if same_basket is None else same_basket & cond
         joined = left.join(
-            right,
-            (left["customer_id"] == right["_customer_2"])
-            & (left["product_id_1"] < right["product_id_2"]),
-            "inner",
+            right, same_basket & (left["product_id_1"] < right["product_id_2"]), "inner"
         )
-        return joined.select("product_id_1", "product_id_2", "n_1", "n_2")
+        return joined.select(*basket_keys, "product_id_1", "product_id_2", "n_1", "n_2")
 
-    # Split heavy baskets into tiles.  Only customers above the tile size get more than one;
+    # Split heavy baskets into tiles.  Only baskets above the tile size get more than one;
     # their number is at most (number of cells) / tile_items.
     heavy = (
-        base.groupBy("customer_id")
+        base.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_basket"))
         .where(F.col("_basket") > F.lit(tile_items))
-        .select("customer_id", F.ceil(F.col("_basket") / F.lit(tile_items)).cast("int").alias("_tiles"))
+        .select(*keys, F.ceil(F.col("_basket") / F.lit(tile_items)).cast("int").alias("_tiles"))
     )
-    sized = base.join(heavy, "customer_id", "left").withColumn(
+    sized = base.join(heavy, keys, "left").withColumn(
         "_tiles", F.coalesce(F.col("_tiles"), F.lit(1))
     )
     sized = sized.withColumn("_tile", F.pmod(F.xxhash64("product_id"), F.col("_tiles")).cast("int"))
     all_tiles = F.explode(F.sequence(F.lit(0), F.col("_tiles") - F.lit(1)))
     # A pair (p, q) meets in tile (tile(p), tile(q)) of its customer, and only there.
     left = sized.select(
-        "customer_id",
+        *keys,
         F.col("product_id").alias("product_id_1"),
         F.col("n").alias("n_1"),
         F.col("_tile").alias("_tile_1"),
         all_tiles.alias("_tile_2"),
     )
     right = sized.select(
-        F.col("customer_id").alias("_customer_2"),
+        *[F.col(k).alias(other[k]) for k in keys],
         F.col("product_id").alias("product_id_2"),
         F.col("n").alias("n_2"),
         all_tiles.alias("_tile_1b"),
         F.col("_tile").alias("_tile_2b"),
     )
+    for k in keys:
+        cond = left[k] == right[other[k]]
+        same_basket = cond if same_basket is None else same_basket & cond
     joined = left.join(
         right,
-        (left["customer_id"] == right["_customer_2"])
+        same_basket
         & (left["_tile_1"] == right["_tile_1b"])
         & (left["_tile_2"] == right["_tile_2b"])
         & (left["product_id_1"] < right["product_id_2"]),
         "inner",
     )
-    return joined.select("product_id_1", "product_id_2", "n_1", "n_2")
+    return joined.select(*basket_keys, "product_id_1", "product_id_2", "n_1", "n_2")
 
 
 def co_purchase_dots(

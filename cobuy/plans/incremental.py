@@ -33,15 +33,16 @@ from cobuy.plans.refresh import SIMILARITY_TABLE, publish_similarity
 from cobuy.sources import fs
 from cobuy.sources.store import TableStore
 
-_STATE_TABLES = ("popularity", "lines", "owners", "cells", "dots")
-
+# Order-level counts share one table, split by kind: lines per (order, product), order rows
+# per (order, customer), and lines per product (order_id null).  Cells hold both the batch's
+# change and the merged counts.  Each of the three tables is written by one job.
 _SCHEMAS = {
-    "popularity": "product_id STRING, purchase_count BIGINT",
-    "lines": "order_id STRING, product_id STRING, n BIGINT",
-    "owners": "order_id STRING, customer_id STRING, n BIGINT",
+    "counts": "order_id STRING, key STRING, n BIGINT",
     "cells": "customer_id STRING, product_id STRING, purchase_count BIGINT",
     "dots": "product_id_1 STRING, product_id_2 STRING, dot BIGINT",
 }
+_PARTS = {"lines": ("counts", "line"), "owners": ("counts", "owner"), "popularity": ("counts", "popularity"),
+          "delta": ("cells", "delta"), "cells": ("cells", "all"), "dots": ("dots", None)}
 
 
 def _add(old: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -54,10 +55,18 @@ def _add(old: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataF
     )
 
 
-def _pair_sums(cells: DataFrame, sign: int, tile_items: int) -> DataFrame:
-    rows = _co_purchase_rows(cells, tiled=True, tile_items=tile_items)
-    return rows.select(
-        "product_id_1", "product_id_2", (F.lit(sign) * F.col("n_1") * F.col("n_2")).alias("dot")
+def _pair_changes(before: DataFrame, after: DataFrame, tile_items: int) -> DataFrame:
+    """Pair sums of the new baskets minus those of the old ones, in one self join.
+
+    Old and new cells are told apart by a sign column that is part of the basket key, so each
+    basket is only paired with itself.
+    """
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    rows = _co_purchase_rows(signed, tiled=True, tile_items=tile_items, basket_keys=("_sign",))
+    return (
+        rows.groupBy("product_id_1", "product_id_2")
+        .agg(F.sum(F.col("_sign") * F.col("n_1") * F.col("n_2")).cast("long").alias("dot"))
+        .where(F.col("dot") != 0)
     )
 
 
@@ -93,10 +102,17 @@ class IncrementalSimilarity:
         ]
         return max(done) if done else None
 
-    def _state(self, batch: int | None, table: str) -> DataFrame:
-        if batch is None:
+    def _read(self, folder: str, part: str) -> DataFrame:
+        table, kind = _PARTS[part]
+        path = f"{folder}/{table}" + (f"/kind={kind}" if kind else "")
+        if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.state_root}/batch={batch}/{table}")
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(path)
+
+    def _state(self, batch: int | None, part: str) -> DataFrame:
+        if batch is None:
+            return self.spark.createDataFrame([], _SCHEMAS[_PARTS[part][0]])
+        return self._read(f"{self.state_root}/batch={batch}", part)
 
     # -- update ---------------------------------------------------------------------------
 
@@ -105,58 +121,60 @@ class IncrementalSimilarity:
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return False
-        old = {t: self._state(last, t) for t in _STATE_TABLES}
+        old = {
+            part: self._state(last, part) for part in ("lines", "owners", "popularity", "cells", "dots")
+        }
         staging = f"{self.state_root}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
 
-        def stage(frame: DataFrame, table: str) -> DataFrame:
-            # Each state table is written once and read back, so later steps start from files.
-            frame.write.parquet(f"{staging}/{table}")
-            return self.spark.read.schema(_SCHEMAS.get(table, frame.schema)).parquet(f"{staging}/{table}")
-
-        new_lines = stage(
+        new_lines = (
             order_items.where(F.col("product_id").isNotNull())
-            .groupBy("order_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("n")),
-            "_new_lines",
+            .groupBy("order_id", F.col("product_id").alias("key"))
+            .agg(F.count(F.lit(1)).alias("n"))
         )
         new_owners = (
             orders.where(F.col("customer_id").isNotNull())
-            .groupBy("order_id", "customer_id")
+            .groupBy("order_id", F.col("customer_id").alias("key"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        owners = stage(_add(old["owners"], new_owners, ["order_id", "customer_id"], "n"), "owners")
-        stage(_add(old["lines"], new_lines, ["order_id", "product_id"], "n"), "lines")
-        stage(
-            _add(old["popularity"], product_popularity(order_items), ["product_id"], "purchase_count"),
-            "popularity",
+        new_popularity = product_popularity(order_items).select(
+            F.lit(None).cast("string").alias("order_id"), F.col("product_id").alias("key"), F.col("purchase_count").alias("n")
+        )
+        keys = ["order_id", "key"]
+        counts = (
+            _add(old["lines"], new_lines, keys, "n").withColumn("kind", F.lit("line"))
+            .unionByName(_add(old["owners"], new_owners, keys, "n").withColumn("kind", F.lit("owner")))
+            .unionByName(_add(old["popularity"], new_popularity, keys, "n").withColumn("kind", F.lit("popularity")))
         )
+        counts.write.partitionBy("kind").parquet(f"{staging}/counts")
+        owners = self._read(staging, "owners")
 
         # New matches: new lines with all orders so far, and old lines with the new orders.
         matched_new_lines = new_lines.join(owners, "order_id").select(
-            "customer_id", "product_id", (new_lines["n"] * owners["n"]).alias("purchase_count")
+            owners["key"].alias("customer_id"),
+            new_lines["key"].alias("product_id"),
+            (new_lines["n"] * owners["n"]).alias("purchase_count"),
         )
         matched_new_owners = old["lines"].join(new_owners, "order_id").select(
-            "customer_id", "product_id", (old["lines"]["n"] * new_owners["n"]).alias("purchase_count")
+            new_owners["key"].alias("customer_id"),
+            old["lines"]["key"].alias("product_id"),
+            (old["lines"]["n"] * new_owners["n"]).alias("purchase_count"),
         )
-        delta_cells = stage(
+        delta_cells = (
             matched_new_lines.unionByName(matched_new_owners)
             .groupBy("customer_id", "product_id")
-            .agg(F.sum("purchase_count").cast("long").alias("purchase_count")),
-            "_delta_cells",
+            .agg(F.sum("purchase_count").cast("long").alias("purchase_count"))
         )
-        cells = stage(_add(old["cells"], delta_cells, ["customer_id", "product_id"], "purchase_count"), "cells")
+        merged = _add(old["cells"], delta_cells, ["customer_id", "product_id"], "purchase_count")
+        delta_cells.withColumn("kind", F.lit("delta")).unionByName(
+            merged.withColumn("kind", F.lit("all"))
+        ).write.partitionBy("kind").parquet(f"{staging}/cells")
+        delta_cells, cells = self._read(staging, "delta"), self._read(staging, "cells")
 
         touched = delta_cells.select("customer_id").distinct()
         before = old["cells"].join(touched, "customer_id", "left_semi")
         after = cells.join(touched, "customer_id", "left_semi")
-        delta_dots = (
-            _pair_sums(after, 1, self.tile_items)
-            .unionByName(_pair_sums(before, -1, self.tile_items))
-            .groupBy("product_id_1", "product_id_2")
-            .agg(F.sum("dot").cast("long").alias("dot"))
-            .where(F.col("dot") != 0)
-        )
-        stage(_add(old["dots"], delta_dots, ["product_id_1", "product_id_2"], "dot"), "dots")
+        delta_dots = _pair_changes(before, after, self.tile_items)
+        _add(old["dots"], delta_dots, ["product_id_1", "product_id_2"], "dot").write.parquet(f"{staging}/dots")
         fs.rename(self.spark, staging, f"{self.state_root}/batch={batch_id}")
         self.publish()
         return True
@@ -166,7 +184,9 @@ class IncrementalSimilarity:
     def pairs(self) -> DataFrame:
         """The similarity pairs of the current state, as a full rebuild would give them."""
         last = self.last_batch()
-        popularity = self._state(last, "popularity")
+        popularity = self._state(last, "popularity").select(
+            F.col("key").alias("product_id"), F.col("n").alias("purchase_count")
+        )
         popular = self._popular(popularity).where(F.col("product_id").isNotNull())
         keys = popular.select("product_id")
         if self.max_products is not None:
