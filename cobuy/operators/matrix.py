@@ -14,6 +14,7 @@ deterministic expression, a retried task recomputes exactly the same positions.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
@@ -107,13 +108,15 @@ def dense_index(
     keyed = distinct_ids.withColumn("_key", _order_key(F.col(id_col), dtype))
     probabilities = [i / n_ranges for i in range(1, n_ranges)]
     raw = keyed.stat.approxQuantile("_key", probabilities, 1.0 / (4 * n_ranges)) if probabilities else []
-    splitters = sorted({s for s in raw if s == s})
+    splitters = sorted({float(s) for s in raw if s == s})
     if splitters:
-        bounds = F.array(*[F.lit(float(s)) for s in splitters])
-        bucket = F.size(F.filter(bounds, lambda s: s <= F.col("_key")))
+        # A binary search over the literal splitters: the range is a pure function of the id.
+        ranges = Bucketizer(
+            splits=[float("-inf"), *splitters, float("inf")], inputCol="_key", outputCol="_bucket"
+        ).transform(keyed)
+        bucketed = ranges.select(id_col, F.col("_bucket").cast("int").alias("_range"))
     else:
-        bucket = F.lit(0)
-    bucketed = keyed.select(id_col, bucket.alias("_range"))
+        bucketed = keyed.select(id_col, F.lit(0).alias("_range"))
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -90,6 +90,10 @@ class IncrementalSimilarity:
         self.max_products = max_products
         self.threshold = threshold
         self.tile_items = tile_items
+        # Snapshots and batch states this object writes; older ones are removed as newer ones
+        # are committed, keeping the last two of each.
+        self._publisher = TableStore(store.spark, store.root, keep_own=2)
+        self._own_states: list[str] = []
 
     # -- state ----------------------------------------------------------------------------
 
@@ -175,7 +179,11 @@ class IncrementalSimilarity:
         after = cells.join(touched, "customer_id", "left_semi")
         delta_dots = _pair_changes(before, after, self.tile_items)
         _add(old["dots"], delta_dots, ["product_id_1", "product_id_2"], "dot").write.parquet(f"{staging}/dots")
-        fs.rename(self.spark, staging, f"{self.state_root}/batch={batch_id}")
+        committed = f"{self.state_root}/batch={batch_id}"
+        fs.rename(self.spark, staging, committed)
+        self._own_states.append(committed)
+        while len(self._own_states) > 2:
+            fs.delete_own(self.spark, self._own_states.pop(0))
         self.publish()
         return True
 
@@ -212,5 +220,5 @@ class IncrementalSimilarity:
         ).limit(self.max_products)
 
     def publish(self) -> str:
-        return publish_similarity(self.store, self.pairs(), SIMILARITY_TABLE, self.threshold)
+        return publish_similarity(self._publisher, self.pairs(), SIMILARITY_TABLE, self.threshold)
 

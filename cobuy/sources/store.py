@@ -9,7 +9,9 @@ to a snapshot name.  Readers always open the newest snapshot, so:
   and unchanged;
 * running the same write twice leaves one copy of the rows, not two.
 
-Older snapshots are not removed by the library; retire them with the storage's own retention.
+Snapshots written by other runs are never removed; retire them with the storage's own
+retention.  A store made with ``keep_own`` removes older snapshots that it wrote itself, which
+suits jobs that republish after every batch.
 Parameterised queries bind their parameters as values (``spark.sql(..., args=...)``), never
 by splicing text, so a parameter such as ``x' OR '1'='1`` is only ever a value.
 """
@@ -30,24 +32,29 @@ _STAGING_PREFIX = "_staging-"
 
 
 class TableStore:
-    """Named tables under ``root`` (any path the cluster can write)."""
+    """Named tables under ``root`` (any path the cluster can write).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``keep_own`` bounds how many snapshots of one table that this store object itself wrote
+    stay on disk: older ones it wrote are removed once a newer one is current.  Snapshots
+    written by other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_own: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_own = keep_own
+        self._written: dict[str, list[str]] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _snapshots(self, name: str) -> list[fs.FileInfo]:
-        entries = fs.glob(self.spark, f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}*")
-        complete = [e for e in entries if e.is_dir and fs.exists(self.spark, f"{e.path}/_SUCCESS")]
-        return sorted(complete, key=lambda e: e.name)
-
     def current_path(self, name: str) -> str | None:
         """The newest committed snapshot of ``name``, or ``None``."""
-        snapshots = self._snapshots(name)
-        return snapshots[-1].path if snapshots else None
+        entries = fs.glob(self.spark, f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}*")
+        for entry in sorted((e for e in entries if e.is_dir), key=lambda e: e.name, reverse=True):
+            if fs.exists(self.spark, f"{entry.path}/_SUCCESS"):
+                return entry.path
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -90,6 +97,11 @@ class TableStore:
                 fs.delete_own(self.spark, staging)
             raise
         fs.rename(self.spark, staging, target)
+        own = self._written.setdefault(name, [])
+        own.append(target)
+        if self.keep_own is not None:
+            while len(own) > max(self.keep_own, 1):
+                fs.delete_own(self.spark, own.pop(0))
         return target
 
     def query(self, sql: str, args: Mapping[str, Any] | None = None, tables: Iterable[str] = ()) -> DataFrame:

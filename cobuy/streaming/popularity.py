@@ -42,8 +42,11 @@ def start_popularity_stream(
     )
     counts = product_popularity(lines)
 
+    # Each micro-batch publishes a full snapshot; this stream keeps only its last two.
+    own = TableStore(store.spark, store.root, keep_own=2)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch, table)
+        own.replace(batch, table)
 
     writer = (
         counts.writeStream.outputMode("complete")
