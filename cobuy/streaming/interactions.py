@@ -8,7 +8,8 @@ cluster a disk-backed state store (RocksDB) for large histories.
 
 Each micro-batch's matches are counted per (customer, product) and written as that batch's
 delta, ``<target>/batch_id=<n>``.  A replayed batch rewrites its own delta, so a restart after a
-stop neither loses nor double-counts rows.  The current counts are the sum of the deltas.
+stop neither loses nor double-counts rows.  The current counts are the sum of the committed
+deltas; compaction folds them into a base snapshot so that reads stay cheap as batches pile up.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cobuy.operators.interactions import interaction_counts, order_lines
+from cobuy.sources import fs
+from cobuy.sources.store import TableStore
 
 
 def start_interaction_stream(
@@ -60,11 +63,69 @@ def start_interaction_stream(
     return writer.start()
 
 
-def current_interaction_counts(spark: SparkSession, target: str) -> DataFrame:
-    """``(customer_id, product_id, purchase_count)``: the sum of all batch deltas so far."""
-    deltas = spark.read.schema(
-        "customer_id STRING, product_id STRING, purchase_count BIGINT, batch_id BIGINT"
-    ).parquet(target)
-    return deltas.groupBy("customer_id", "product_id").agg(
+_DELTA_SCHEMA = "customer_id STRING, product_id STRING, purchase_count BIGINT"
+BASE_TABLE = "interaction_counts_base"
+
+
+def _committed_deltas(spark: SparkSession, target: str, after: int) -> list[tuple[int, str]]:
+    """``(batch id, path)`` of the deltas whose write has committed, newer than ``after``."""
+    found = []
+    for entry in fs.glob(spark, f"{target.rstrip('/')}/batch_id=*"):
+        batch = int(entry.name.split("=", 1)[1])
+        if entry.is_dir and batch > after and fs.exists(spark, f"{entry.path}/_SUCCESS"):
+            found.append((batch, entry.path))
+    return sorted(found)
+
+
+def _base(store: TableStore | None):
+    if store is None or not store.exists(BASE_TABLE):
+        return None, -1
+    base = store.read(BASE_TABLE)
+    through = base.agg(F.max("through_batch")).first()[0]
+    return base, (-1 if through is None else int(through))
+
+
+def _summed(
+    spark: SparkSession, target: str, base_store: TableStore | None, last: int | None = None
+) -> DataFrame:
+    """The base (if any) plus the committed deltas after it, up to batch ``last``."""
+    base, through = _base(base_store)
+    paths = [p for b, p in _committed_deltas(spark, target, through) if last is None or b <= last]
+    parts = []
+    if paths:
+        parts.append(spark.read.schema(_DELTA_SCHEMA).parquet(*paths))
+    if base is not None:
+        parts.append(base.select("customer_id", "product_id", "purchase_count"))
+    if not parts:
+        return spark.createDataFrame([], _DELTA_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("customer_id", "product_id").agg(
         F.sum("purchase_count").cast("long").alias("purchase_count")
     )
+
+
+def current_interaction_counts(
+    spark: SparkSession, target: str, base_store: TableStore | None = None
+) -> DataFrame:
+    """``(customer_id, product_id, purchase_count)``: the compacted base plus newer deltas.
+
+    Only deltas whose write has committed are read, so a batch being written is never seen
+    half-way.  Without a base every committed delta is summed.
+    """
+    return _summed(spark, target, base_store)
+
+
+def compact_interaction_counts(spark: SparkSession, target: str, base_store: TableStore) -> int:
+    """Fold the committed deltas into a new base snapshot; return the last batch folded in.
+
+    Readers given the same store then read one base table plus the few deltas written since,
+    instead of every delta ever written.  Delta folders are left in place.
+    """
+    _, through = _base(base_store)
+    newer = _committed_deltas(spark, target, through)
+    if not newer:
+        return through
+    last = newer[-1][0]
+    folded = _summed(spark, target, base_store, last)
+    base_store.replace(folded.withColumn("through_batch", F.lit(last).cast("long")), BASE_TABLE)
+    return last

@@ -14,7 +14,11 @@ from cobuy.plans.incremental import IncrementalSimilarity
 from cobuy.plans.refresh import SIMILARITY_TABLE
 from cobuy.sources.store import TableStore
 from cobuy.streaming.csv_ingest import read_ingested, start_csv_ingest
-from cobuy.streaming.interactions import current_interaction_counts, start_interaction_stream
+from cobuy.streaming.interactions import (
+    compact_interaction_counts,
+    current_interaction_counts,
+    start_interaction_stream,
+)
 from cobuy.streaming.popularity import POPULARITY_TABLE, start_popularity_stream
 from tests.test_fixtures import G1_ITEMS, G1_ORDERS, ITEMS_DDL, ORDERS_DDL
 
@@ -59,16 +63,22 @@ def test_interaction_stream_matches_lines_that_come_first(spark, scratch):
     def run():
         _run(start_interaction_stream(spark, lines_in, items_schema, orders_in, orders_schema, checkpoint, target))
 
+    base = TableStore(spark, os.path.join(scratch, "base"))
     _land(spark, G1_ITEMS, ITEMS_DDL, lines_in, "all")
     _land(spark, G1_ORDERS[:1], ORDERS_DDL, orders_in, "first")
     run()
+    folded = compact_interaction_counts(spark, target, base)
+    assert folded >= 0
     _land(spark, G1_ORDERS[1:], ORDERS_DDL, orders_in, "rest")
     run()
-    got = sorted(tuple(r) for r in current_interaction_counts(spark, target).collect())
     batch = interaction_counts(
         order_lines(spark.createDataFrame(G1_ITEMS, ITEMS_DDL), spark.createDataFrame(G1_ORDERS, ORDERS_DDL))
     )
-    assert got == sorted(tuple(r) for r in batch.collect())
+    expected = sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in current_interaction_counts(spark, target).collect()) == expected
+    assert sorted(tuple(r) for r in current_interaction_counts(spark, target, base).collect()) == expected
+    compact_interaction_counts(spark, target, base)
+    assert sorted(tuple(r) for r in current_interaction_counts(spark, target, base).collect()) == expected
 
 
 def test_csv_stream_reads_each_file_once(spark, scratch):
