@@ -184,9 +184,12 @@ def _co_purchase_rows(
 
     # Split heavy baskets into tiles.  Only baskets above the tile size get more than one;
     # their number is at most (number of cells) / tile_items.
+    # Cells carry positive weights, so this counts the basket's products.  Reading the weight
+    # keeps this aggregate's input identical to the pair join's, and Spark reuses the cells'
+    # shuffle instead of computing the purchases a second time.
     heavy = (
         base.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_basket"))
+        .agg(F.count_if(F.col("n") > F.lit(0)).alias("_basket"))
         .where(F.col("_basket") > F.lit(tile_items))
         .select(*keys, F.ceil(F.col("_basket") / F.lit(tile_items)).cast("int").alias("_tiles"))
     )

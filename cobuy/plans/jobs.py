@@ -20,6 +20,7 @@ from cobuy.operators import profile as PR
 from cobuy.operators import recommend as R
 from cobuy.operators import similarity as S
 from cobuy.operators import validation as V
+from cobuy.session import materialize
 from cobuy.sources.store import read_query
 
 MIN_PURCHASES = 5
@@ -257,7 +258,8 @@ def dense_id_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, folder: str):
-    cells = _cells(spark, folder)
+    # Three consumers (two position tables and the encoding) read the cells: compute them once.
+    cells = materialize(_cells(spark, folder))
     customers = M.dense_index(cells, "customer_id", "customer_idx")
     products = M.dense_index(cells, "product_id", "product_idx")
     return cells, customers, products, M.encode(cells, customers, products, MAX_PRODUCTS)

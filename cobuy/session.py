@@ -52,3 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def materialize(frame):
+    """Write ``frame`` once to the cluster's checkpoint folder and return the reloaded copy.
+
+    For a result that several later jobs read: they scan the checkpoint files instead of
+    recomputing the plan, and its lineage is cut, so a lost executor costs a re-read, not a
+    recomputation.  Without a checkpoint folder the frame is returned unchanged.
+    """
+    if checkpoint_root(frame.sparkSession) is None:
+        return frame
+    return frame.checkpoint(eager=True)
