@@ -21,6 +21,7 @@ from cobuy.operators import recommend as R
 from cobuy.operators import similarity as S
 from cobuy.operators import validation as V
 from cobuy.session import materialize
+from cobuy.sources import fs
 from cobuy.sources.store import read_query
 
 MIN_PURCHASES = 5
@@ -113,7 +114,17 @@ def customer_pair_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship: pairs of popular products scoring at least 0.1."""
+    """The flagship: pairs of popular products scoring at least 0.1.
+
+    Raises ``ValueError`` naming every required table missing from the folder, and when no
+    product has at least 5 order lines (one small job); the pairs themselves stay lazy.
+    """
+    missing = [t for t in T.REQUIRED_FOR_SIMILARITY if not fs.exists(spark, T.export_path(folder, t))]
+    if missing:
+        raise ValueError(f"required tables are missing: {missing}")
+    items = _read(spark, folder, T.ORDER_ITEMS)
+    if P.popular_products(items, MIN_PURCHASES, MAX_PRODUCTS).where(F.col("product_id").isNotNull()).isEmpty():
+        raise ValueError(f"no product has at least {MIN_PURCHASES} order lines")
     return similarity_pairs(spark, folder)
 
 

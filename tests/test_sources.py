@@ -182,3 +182,28 @@ def test_daily_refresh_end_to_end_and_rerun(spark, scratch, data_dir):
     assert [r[:2] for r in first] == [r[:2] for r in expected]
     assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(first, expected))
     assert TableStore(spark, warehouse).read(SIMILARITY_TABLE).where(F.col("similarity") < 0.1).count() == 0
+
+
+def test_flagship_job_guards(spark, scratch, data_dir):
+    import shutil
+
+    from cobuy.plans import jobs
+
+    folder = os.path.join(scratch, "export")
+    os.makedirs(folder)
+    for table in (T.ORDERS, T.ORDER_ITEMS):
+        shutil.copy(T.export_path(os.path.join(data_dir, "sf0.001"), table), folder)
+    with pytest.raises(ValueError, match="customers.*products"):
+        jobs.item_similarity(spark, folder)
+    for table in (T.CUSTOMERS, T.PRODUCTS):
+        shutil.copy(T.export_path(os.path.join(data_dir, "sf0.001"), table), folder)
+    assert jobs.item_similarity(spark, folder).count() > 0
+    thin = os.path.join(scratch, "thin")
+    os.makedirs(thin)
+    for table in T.REQUIRED_FOR_SIMILARITY:
+        frame = T.read_export(spark, folder, table)
+        if table == T.ORDER_ITEMS:
+            frame = frame.dropDuplicates(["product_id"])
+        frame.write.parquet(T.export_path(thin, table))
+    with pytest.raises(ValueError, match="at least 5"):
+        jobs.item_similarity(spark, thin)
