@@ -50,15 +50,15 @@ SELECT count(DISTINCT customer_id) AS n_customers, count(DISTINCT product_id) AS
 FROM cells
 """
 
-# Duplicate or null values of the declared keys.
+# Duplicate or null values of the declared keys, under the export's table names.
 KEY_VIOLATIONS_SQL = """
-SELECT 'orders' AS table_name, order_id AS key_1, NULL::VARCHAR AS key_2, count(*) AS n_rows
+SELECT 'shop_orders' AS table_name, order_id AS key_1, NULL::VARCHAR AS key_2, count(*) AS n_rows
 FROM shop_orders GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
 UNION ALL
 SELECT 'products', product_id, NULL, count(*) FROM products
 GROUP BY product_id HAVING count(*) > 1 OR product_id IS NULL
 UNION ALL
-SELECT 'customers', customer_id, NULL, count(*) FROM shop_customers
+SELECT 'shop_customers', customer_id, NULL, count(*) FROM shop_customers
 GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
 UNION ALL
 SELECT 'order_items', order_id, CAST(order_item_id AS VARCHAR), count(*) FROM order_items

@@ -246,8 +246,10 @@ def matrix_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated or null values of the declared keys."""
-    return PR.key_violations({name: _read(spark, folder, name) for name in PR.DECLARED_KEYS})
+    """Repeated or null values of the declared keys, reported under the export's table names."""
+    tables = {T.EXPORT_NAMES[name]: _read(spark, folder, name) for name in PR.DECLARED_KEYS}
+    keys = {T.EXPORT_NAMES[name]: cols for name, cols in PR.DECLARED_KEYS.items()}
+    return PR.key_violations(tables, keys)
 
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
