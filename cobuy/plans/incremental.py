@@ -1,23 +1,26 @@
 """Keeping the published similarity current as batches of orders and lines arrive.
 
 A full rebuild forms every customer's pairs again.  Here only the customers a batch touches are
-paired again: for them the pair sums change by (new basket's products) - (old basket's
-products), and every other customer's contribution stays as it is.  The result after each batch
-equals a full rebuild over everything applied so far, exactly, because all sums are integers.
-
-State, kept per committed batch under ``<state root>/batch=<n>/``:
-
-* ``popularity``  lines per product (null grouped, lines without an order included);
-* ``lines``       lines per (order, product) and ``owners`` order rows per (order, customer),
-  so that a line arriving before or after its order is matched once when both are present;
-* ``cells``       purchases per (customer, product) over all products;
-* ``dots``        pair sums over all co-purchased product pairs, whatever their popularity,
-  since the popular set can change from one batch to the next.
-
-A batch's state is written to a staging folder and renamed into place in one step, so a stop at
-any point leaves the last committed batch intact; applying a batch that is already committed
-does nothing, so a restart never counts a batch twice.  The pair work per batch grows with the
-touched customers' baskets; the state merges are linear scans of the state tables.
+paired again: for them the pair sums change by (new basket's pairs) - (old basket's pairs), and
+every other customer's contribution stays as it is.  The result after each batch equals a full
+rebuild over everything applied so far, exactly, because all sums are integers.
+
+State is append-only.  Each batch writes only its own changes, under
+``<state root>/batch=<n>/``:
+
+* ``counts``  new lines per (order, product) (``kind=line``), new order rows per (order, customer)
+  (``kind=owner``) and new lines per product (``kind=popularity``, null grouped, lines without an
+  order included), so that a line arriving before or after its order is matched once;
+* ``cells``   the change of purchases per (customer, product);
+* ``dots``    the change of pair sums over all co-purchased product pairs, whatever their
+  popularity, since the popular set can change from one batch to the next.
+
+The current value of any of these is a base plus the changes written after it.  Every
+``compact_every`` batches the sums are written as a new base, ``<state root>/base=<n>/``, so
+reads stay short.  A batch folder is written under a staging name and renamed into place in one
+step: a stop at any point leaves the last committed batch intact, and applying a batch that is
+already committed does nothing, so a restart never counts a batch twice.  Per batch the writes
+are the size of the batch; the reads (matching, publishing) scan the current state.
 """
 
 from __future__ import annotations
@@ -33,26 +36,26 @@ from cobuy.plans.refresh import SIMILARITY_TABLE, publish_similarity
 from cobuy.sources import fs
 from cobuy.sources.store import TableStore
 
-# Order-level counts share one table, split by kind: lines per (order, product), order rows
-# per (order, customer), and lines per product (order_id null).  Cells hold both the batch's
-# change and the merged counts.  Each of the three tables is written by one job.
 _SCHEMAS = {
     "counts": "order_id STRING, key STRING, n BIGINT",
     "cells": "customer_id STRING, product_id STRING, purchase_count BIGINT",
     "dots": "product_id_1 STRING, product_id_2 STRING, dot BIGINT",
 }
-_PARTS = {"lines": ("counts", "line"), "owners": ("counts", "owner"), "popularity": ("counts", "popularity"),
-          "delta": ("cells", "delta"), "cells": ("cells", "all"), "dots": ("dots", None)}
-
-
-def _add(old: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Key-wise sum of two count tables (a full outer merge by union and aggregate)."""
-    return (
-        old.select(*keys, value)
-        .unionByName(delta.select(*keys, value))
-        .groupBy(*keys)
-        .agg(F.sum(value).cast("long").alias(value))
-    )
+_PARTS = {
+    "lines": ("counts", "line"),
+    "owners": ("counts", "owner"),
+    "popularity": ("counts", "popularity"),
+    "cells": ("cells", None),
+    "dots": ("dots", None),
+}
+_KEYS = {
+    "lines": ["order_id", "key"],
+    "owners": ["order_id", "key"],
+    "popularity": ["order_id", "key"],
+    "cells": ["customer_id", "product_id"],
+    "dots": ["product_id_1", "product_id_2"],
+}
+_VALUE = {"lines": "n", "owners": "n", "popularity": "n", "cells": "purchase_count", "dots": "dot"}
 
 
 def _pair_changes(before: DataFrame, after: DataFrame, tile_items: int) -> DataFrame:
@@ -82,6 +85,7 @@ class IncrementalSimilarity:
         max_products: int | None = 1000,
         threshold: float | str = "0.1",
         tile_items: int = DEFAULT_TILE_ITEMS,
+        compact_every: int = 8,
     ):
         self.spark = spark
         self.state_root = state_root.rstrip("/")
@@ -90,33 +94,63 @@ class IncrementalSimilarity:
         self.max_products = max_products
         self.threshold = threshold
         self.tile_items = tile_items
-        # Snapshots and batch states this object writes; older ones are removed as newer ones
-        # are committed, keeping the last two of each.
+        self.compact_every = compact_every
+        # Published snapshots this object writes: older ones are removed as newer ones appear.
         self._publisher = TableStore(store.spark, store.root, keep_own=2)
-        self._own_states: list[str] = []
+        self._own_bases: list[str] = []
+
+    # -- layout ---------------------------------------------------------------------------
 
-    # -- state ----------------------------------------------------------------------------
+    def _numbered(self, prefix: str) -> list[tuple[int, str]]:
+        found = []
+        for entry in fs.glob(self.spark, f"{self.state_root}/{prefix}=*"):
+            if entry.is_dir:
+                found.append((int(entry.name.split("=", 1)[1]), entry.path))
+        return sorted(found)
 
     def last_batch(self) -> int | None:
         """The id of the last committed batch, or ``None`` before the first."""
-        done = [
-            int(e.name.split("=", 1)[1])
-            for e in fs.glob(self.spark, f"{self.state_root}/batch=*")
-            if e.is_dir
-        ]
-        return max(done) if done else None
-
-    def _read(self, folder: str, part: str) -> DataFrame:
-        table, kind = _PARTS[part]
-        path = f"{folder}/{table}" + (f"/kind={kind}" if kind else "")
+        batches = self._numbered("batch")
+        return batches[-1][0] if batches else None
+
+    def _base(self) -> tuple[int, str | None]:
+        bases = self._numbered("base")
+        return bases[-1] if bases else (-1, None)
+
+    def _part(self, folder: str, part: str) -> DataFrame | None:
+        path = self._part_path(folder, part)
         if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(path)
+            return None
+        return self.spark.read.schema(_SCHEMAS[_PARTS[part][0]]).parquet(path)
+
+    def _part_path(self, folder: str, part: str) -> str:
+        table, kind = _PARTS[part]
+        return f"{folder}/{table}" + (f"/kind={kind}" if kind else "")
 
-    def _state(self, batch: int | None, part: str) -> DataFrame:
-        if batch is None:
-            return self.spark.createDataFrame([], _SCHEMAS[_PARTS[part][0]])
-        return self._read(f"{self.state_root}/batch={batch}", part)
+    def _rows(self, part: str, upto: int | None = None) -> DataFrame:
+        """All stored rows of ``part`` (base and later changes, up to batch ``upto``), unsummed.
+
+        One scan over every folder that holds the part.
+        """
+        through, base = self._base()
+        folders = [base] if base else []
+        folders += [p for b, p in self._numbered("batch") if b > through and (upto is None or b <= upto)]
+        paths = [self._part_path(f, part) for f in folders]
+        paths = [p for p in paths if fs.exists(self.spark, p)]
+        schema = _SCHEMAS[_PARTS[part][0]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _current(self, part: str, upto: int | None = None) -> DataFrame:
+        """The summed current value of ``part``."""
+        value = _VALUE[part]
+        return (
+            self._rows(part, upto)
+            .groupBy(*_KEYS[part])
+            .agg(F.sum(value).cast("long").alias(value))
+            .where(F.col(value) != 0)
+        )
 
     # -- update ---------------------------------------------------------------------------
 
@@ -125,9 +159,6 @@ class IncrementalSimilarity:
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return False
-        old = {
-            part: self._state(last, part) for part in ("lines", "owners", "popularity", "cells", "dots")
-        }
         staging = f"{self.state_root}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
 
         new_lines = (
@@ -141,70 +172,112 @@ class IncrementalSimilarity:
             .agg(F.count(F.lit(1)).alias("n"))
         )
         new_popularity = product_popularity(order_items).select(
-            F.lit(None).cast("string").alias("order_id"), F.col("product_id").alias("key"), F.col("purchase_count").alias("n")
-        )
-        keys = ["order_id", "key"]
-        counts = (
-            _add(old["lines"], new_lines, keys, "n").withColumn("kind", F.lit("line"))
-            .unionByName(_add(old["owners"], new_owners, keys, "n").withColumn("kind", F.lit("owner")))
-            .unionByName(_add(old["popularity"], new_popularity, keys, "n").withColumn("kind", F.lit("popularity")))
+            F.lit(None).cast("string").alias("order_id"),
+            F.col("product_id").alias("key"),
+            F.col("purchase_count").alias("n"),
         )
-        counts.write.partitionBy("kind").parquet(f"{staging}/counts")
-        owners = self._read(staging, "owners")
-
-        # New matches: new lines with all orders so far, and old lines with the new orders.
-        matched_new_lines = new_lines.join(owners, "order_id").select(
-            owners["key"].alias("customer_id"),
-            new_lines["key"].alias("product_id"),
-            (new_lines["n"] * owners["n"]).alias("purchase_count"),
+        (
+            new_lines.withColumn("kind", F.lit("line"))
+            .unionByName(new_owners.withColumn("kind", F.lit("owner")))
+            .unionByName(new_popularity.withColumn("kind", F.lit("popularity")))
+            .write.partitionBy("kind")
+            .parquet(f"{staging}/counts")
         )
-        matched_new_owners = old["lines"].join(new_owners, "order_id").select(
-            new_owners["key"].alias("customer_id"),
-            old["lines"]["key"].alias("product_id"),
-            (old["lines"]["n"] * new_owners["n"]).alias("purchase_count"),
-        )
-        delta_cells = (
-            matched_new_lines.unionByName(matched_new_owners)
+        batch_lines = self._part(staging, "lines")
+        batch_owners = self._part(staging, "owners")
+
+        # New matches: the batch's lines with all order rows so far (including the batch's),
+        # and earlier lines with the batch's order rows.  Stored rows join as they are; each
+        # matching pair of rows contributes the product of their counts.
+        old_lines = self._rows("lines")
+        all_owners = self._rows("owners")
+        if batch_owners is not None:
+            all_owners = all_owners.unionByName(batch_owners)
+        matches = []
+        if batch_lines is not None:
+            matches.append(
+                batch_lines.join(all_owners, "order_id").select(
+                    all_owners["key"].alias("customer_id"),
+                    batch_lines["key"].alias("product_id"),
+                    (batch_lines["n"] * all_owners["n"]).alias("purchase_count"),
+                )
+            )
+        if batch_owners is not None:
+            matches.append(
+                old_lines.join(batch_owners, "order_id").select(
+                    batch_owners["key"].alias("customer_id"),
+                    old_lines["key"].alias("product_id"),
+                    (old_lines["n"] * batch_owners["n"]).alias("purchase_count"),
+                )
+            )
+        if matches:
+            combined = matches[0] if len(matches) == 1 else matches[0].unionByName(matches[1])
+            delta_cells = combined.groupBy("customer_id", "product_id").agg(
+                F.sum("purchase_count").cast("long").alias("purchase_count")
+            )
+        else:
+            delta_cells = self.spark.createDataFrame([], _SCHEMAS["cells"])
+        delta_cells.write.parquet(f"{staging}/cells")
+        delta_cells = self._part(staging, "cells")
+
+        touched = delta_cells.select("customer_id").distinct()
+        before = self._current("cells").join(touched, "customer_id", "left_semi")
+        after = (
+            before.unionByName(delta_cells)
             .groupBy("customer_id", "product_id")
             .agg(F.sum("purchase_count").cast("long").alias("purchase_count"))
         )
-        merged = _add(old["cells"], delta_cells, ["customer_id", "product_id"], "purchase_count")
-        delta_cells.withColumn("kind", F.lit("delta")).unionByName(
-            merged.withColumn("kind", F.lit("all"))
-        ).write.partitionBy("kind").parquet(f"{staging}/cells")
-        delta_cells, cells = self._read(staging, "delta"), self._read(staging, "cells")
+        _pair_changes(before, after, self.tile_items).write.parquet(f"{staging}/dots")
 
-        touched = delta_cells.select("customer_id").distinct()
-        before = old["cells"].join(touched, "customer_id", "left_semi")
-        after = cells.join(touched, "customer_id", "left_semi")
-        delta_dots = _pair_changes(before, after, self.tile_items)
-        _add(old["dots"], delta_dots, ["product_id_1", "product_id_2"], "dot").write.parquet(f"{staging}/dots")
-        committed = f"{self.state_root}/batch={batch_id}"
-        fs.rename(self.spark, staging, committed)
-        self._own_states.append(committed)
-        while len(self._own_states) > 2:
-            fs.delete_own(self.spark, self._own_states.pop(0))
+        fs.rename(self.spark, staging, f"{self.state_root}/batch={batch_id}")
+        through, _ = self._base()
+        if batch_id - through >= self.compact_every:
+            self.compact(batch_id)
         self.publish()
         return True
 
+    def compact(self, upto: int) -> str:
+        """Write the sums of everything up to batch ``upto`` as a new base and return its path."""
+        staging = f"{self.state_root}/_staging-base-{upto}-{uuid.uuid4().hex[:12]}"
+        (
+            self._current("lines", upto).withColumn("kind", F.lit("line"))
+            .unionByName(self._current("owners", upto).withColumn("kind", F.lit("owner")))
+            .unionByName(self._current("popularity", upto).withColumn("kind", F.lit("popularity")))
+            .write.partitionBy("kind")
+            .parquet(f"{staging}/counts")
+        )
+        self._current("cells", upto).write.parquet(f"{staging}/cells")
+        self._current("dots", upto).write.parquet(f"{staging}/dots")
+        target = f"{self.state_root}/base={upto}"
+        fs.rename(self.spark, staging, target)
+        # Bases this object wrote earlier are superseded; keep the newest two.
+        self._own_bases.append(target)
+        while len(self._own_bases) > 2:
+            fs.delete_own(self.spark, self._own_bases.pop(0))
+        return target
+
     # -- result ---------------------------------------------------------------------------
 
     def pairs(self) -> DataFrame:
         """The similarity pairs of the current state, as a full rebuild would give them."""
-        last = self.last_batch()
-        popularity = self._state(last, "popularity").select(
+        popularity = self._current("popularity").select(
             F.col("key").alias("product_id"), F.col("n").alias("purchase_count")
         )
         popular = self._popular(popularity).where(F.col("product_id").isNotNull())
         keys = popular.select("product_id")
         if self.max_products is not None:
             keys = F.broadcast(keys)
-        cells = self._state(last, "cells").join(keys, "product_id", "left_semi")
-        norms = item_norms(cells)
+        cells = self._rows("cells").join(keys, "product_id", "left_semi")
+        norms = item_norms(
+            cells.groupBy("customer_id", "product_id").agg(F.sum("purchase_count").alias("purchase_count"))
+        )
         dots = (
-            self._state(last, "dots")
+            self._rows("dots")
             .join(keys.withColumnRenamed("product_id", "product_id_1"), "product_id_1", "left_semi")
             .join(keys.withColumnRenamed("product_id", "product_id_2"), "product_id_2", "left_semi")
+            .groupBy("product_id_1", "product_id_2")
+            .agg(F.sum("dot").cast("long").alias("dot"))
+            .where(F.col("dot") > 0)
         )
         stats = dots.join(
             norms.select(F.col("product_id").alias("product_id_1"), F.col("ss").alias("ss_1")), "product_id_1"
@@ -221,4 +294,3 @@ class IncrementalSimilarity:
 
     def publish(self) -> str:
         return publish_similarity(self._publisher, self.pairs(), SIMILARITY_TABLE, self.threshold)
-
