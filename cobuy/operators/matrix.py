@@ -81,16 +81,32 @@ GROUP BY c.customer_id"""
 _KEY_BYTES = 7
 
 
-def _order_key(col: Column, dtype) -> Column:
-    """A double that never decreases as the id increases (binary order for strings)."""
+def _order_key(col: Column, dtype, skip: int = 0) -> Column:
+    """A double that never decreases as the id increases (binary order for strings).
+
+    For strings it is the id's bytes ``skip+1 .. skip+7`` read as a number; ``skip`` is the
+    length of a prefix that every id shares, which carries no order information.
+    """
     if isinstance(dtype, StringType):
-        head = F.hex(F.substring(F.encode(col, "UTF-8"), 1, _KEY_BYTES))
+        head = F.hex(F.substring(F.encode(col, "UTF-8"), skip + 1, _KEY_BYTES))
         return F.conv(F.rpad(head, 2 * _KEY_BYTES, "0"), 16, 10).cast("long").cast("double")
     if isinstance(dtype, (IntegralType, NumericType)):
         return col.cast("double")
     raise TypeError(f"dense_index supports string and numeric ids, not {dtype.simpleString()}")
 
 
+def _shared_prefix_bytes(ids: DataFrame, id_col: str) -> int:
+    """Bytes every id starts with: the common prefix of the smallest and the largest id."""
+    row = ids.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    if row is None or row.lo is None:
+        return 0
+    lo, hi = row.lo.encode("utf-8"), row.hi.encode("utf-8")
+    n = 0
+    while n < min(len(lo), len(hi)) and lo[n] == hi[n]:
+        n += 1
+    return n
+
+
 def dense_index(
     ids: DataFrame,
     id_col: str,
@@ -99,13 +115,15 @@ def dense_index(
 ) -> DataFrame:
     """``(id_col, index_col)``: the distinct non-null ids numbered 0..n-1 in ascending order.
 
-    Runs one small job to pick the range splitters; the result is then a lazy plan.
+    Runs two small jobs (the ids' shared prefix, then the range splitters); the result is then
+    a lazy plan.
     """
     spark = ids.sparkSession
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dtype = ids.schema[id_col].dataType
     distinct_ids = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    keyed = distinct_ids.withColumn("_key", _order_key(F.col(id_col), dtype))
+    skip = _shared_prefix_bytes(distinct_ids, id_col) if isinstance(dtype, StringType) else 0
+    keyed = distinct_ids.withColumn("_key", _order_key(F.col(id_col), dtype, skip))
     probabilities = [i / n_ranges for i in range(1, n_ranges)]
     raw = keyed.stat.approxQuantile("_key", probabilities, 1.0 / (4 * n_ranges)) if probabilities else []
     splitters = sorted({float(s) for s in raw if s == s})

@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cobuy.functions.similarity import threshold_fraction
 from cobuy.operators import recommend, similarity
-from cobuy.operators.matrix import dense_index
+from cobuy.operators.matrix import _order_key, _shared_prefix_bytes, dense_index
 
 CELLS_DDL = "customer_id STRING, product_id STRING, purchase_count BIGINT"
 
@@ -112,6 +113,19 @@ def test_dense_index_is_gapless_and_ascending(spark):
     assert [x for x, _ in got] == expected
 
 
+def test_dense_index_spreads_ids_with_a_shared_prefix(spark):
+    ids = [f"CUSTOMER-ACCOUNT-{i:06d}" for i in range(0, 3000, 7)]
+    frame = spark.createDataFrame([(x,) for x in ids], "id STRING")
+    numbered = dense_index(frame, "id", num_ranges=6)
+    got = [(r.id, r.idx) for r in numbered.orderBy("idx").collect()]
+    assert got == [(x, i) for i, x in enumerate(sorted(ids))]
+    # Past the shared prefix every id has its own order key, so the ranges can split them.
+    skip = _shared_prefix_bytes(frame, "id")
+    assert skip == len("CUSTOMER-ACCOUNT-00")
+    keys = frame.select(_order_key(F.col("id"), StringType(), skip).alias("k"))
+    assert keys.distinct().count() == len(ids)
+
+
 def test_dense_index_numeric_ids(spark):
     frame = spark.createDataFrame([(x,) for x in [5, -3, 10**12, 7, 7, 0]], "id BIGINT")
     got = [(r.id, r.idx) for r in dense_index(frame, "id", num_ranges=3).orderBy("idx").collect()]
