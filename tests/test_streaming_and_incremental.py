@@ -119,3 +119,30 @@ def test_incremental_equals_full_rebuild(spark, scratch, restart_after):
     got = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in store.read(SIMILARITY_TABLE).collect())
     full = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in item_similarity(orders, items).collect())
     assert got == full
+
+
+def test_similarity_stream_equals_full_rebuild(spark, scratch):
+    from cobuy.streaming.similarity import start_similarity_stream
+
+    lines_in, orders_in = os.path.join(scratch, "lines"), os.path.join(scratch, "orders")
+    items_schema = spark.createDataFrame([], ITEMS_DDL).schema
+    orders_schema = spark.createDataFrame([], ORDERS_DDL).schema
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    state, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def run():
+        engine = IncrementalSimilarity(spark, state, store)
+        _run(start_similarity_stream(spark, lines_in, items_schema, orders_in, orders_schema, checkpoint, engine))
+
+    # Lines land first; their orders follow after a stop and restart.
+    _land(spark, G1_ITEMS, ITEMS_DDL, lines_in, "lines")
+    _land(spark, G1_ORDERS[:3], ORDERS_DDL, orders_in, "first")
+    run()
+    _land(spark, G1_ORDERS[3:], ORDERS_DDL, orders_in, "rest")
+    run()
+    run()
+    orders = spark.createDataFrame(G1_ORDERS, ORDERS_DDL)
+    items = spark.createDataFrame(G1_ITEMS, ITEMS_DDL)
+    got = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in store.read(SIMILARITY_TABLE).collect())
+    full = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in item_similarity(orders, items).collect())
+    assert got == full
