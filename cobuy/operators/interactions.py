@@ -100,9 +100,15 @@ def popular_purchases(
     min_purchases: int = 5,
     max_products: int | None = 1000,
     user_col: str = "customer_id",
+    popular: DataFrame | None = None,
 ) -> DataFrame:
-    """Purchases of popular products: the lines restricted by the semi join, then joined."""
-    popular = popular_products(order_items, min_purchases, max_products)
+    """Purchases of popular products: the lines restricted by the semi join, then joined.
+
+    ``popular`` is the popular set when the caller has already computed it (for example once,
+    materialised, to check it before the build); by default it is derived from ``order_items``.
+    """
+    if popular is None:
+        popular = popular_products(order_items, min_purchases, max_products)
     lines = restrict_to_popular(order_items, popular, max_products=max_products)
     return order_lines(lines, orders, user_col)
 
@@ -114,8 +120,9 @@ def popular_cells(
     max_products: int | None = 1000,
     user_col: str = "customer_id",
     user_map: DataFrame | None = None,
+    popular: DataFrame | None = None,
 ) -> DataFrame:
-    """The count cells ``n(c, p)`` over popular products.
+    """The count cells ``n(c, p)`` over popular products (``popular`` as in :func:`popular_purchases`).
 
     ``user_map`` re-keys the user: a DataFrame ``(customer_id, user_id)`` such as the
     accounts table with ``customer_unique_id`` as ``user_id``, so that one person's accounts
@@ -124,7 +131,7 @@ def popular_cells(
     row counts; accounts missing from the map drop out.
     """
     cells = interaction_counts(
-        popular_purchases(orders, order_items, min_purchases, max_products, user_col)
+        popular_purchases(orders, order_items, min_purchases, max_products, user_col, popular)
     )
     if user_map is None:
         return cells

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobuy.session import materialize
+
 __all__ = [
     "popular_products",
     "popularity_cut_ties",
@@ -131,7 +133,8 @@ def popularity_cut_ties(
     Empty unless more than ``max_products`` products reach the support.  Output:
     ``(product_id, purchase_count, kept)``.
     """
-    supported = with_min_support(product_popularity(order_items, product_col), min_purchases)
+    # One row per supported product, read three times below: computed once and kept.
+    supported = materialize(with_min_support(product_popularity(order_items, product_col), min_purchases))
     popular = supported.orderBy(*popularity_order()).limit(max_products)
     n_supported = supported.agg(F.count(F.lit(1))).scalar()
     cut_count = popular.agg(F.min("purchase_count")).scalar()

@@ -320,11 +320,13 @@ def item_similarity(
     user_col: str = "customer_id",
     user_map: DataFrame | None = None,
     tile_items: int = DEFAULT_TILE_ITEMS,
+    popular: DataFrame | None = None,
 ) -> DataFrame:
     """The similarity pairs: popular products, count cells, pair sums, exact threshold.
 
     Returns ``(product_id_1, product_id_2, similarity)`` with ``product_id_1 < product_id_2``
-    and ``similarity >= threshold``.  Lazy: nothing runs until the result is used.
+    and ``similarity >= threshold``.  Lazy: nothing runs until the result is used.  ``popular``
+    passes a popular set computed beforehand (see :func:`~cobuy.operators.interactions.popular_purchases`).
     """
-    cells = popular_cells(orders, order_items, min_purchases, max_products, user_col, user_map)
+    cells = popular_cells(orders, order_items, min_purchases, max_products, user_col, user_map, popular)
     return above_threshold(pair_statistics(cells, max_products, tile_items), threshold)

@@ -123,9 +123,13 @@ def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
     if missing:
         raise ValueError(f"required tables are missing: {missing}")
     items = _read(spark, folder, T.ORDER_ITEMS)
-    if P.popular_products(items, MIN_PURCHASES, MAX_PRODUCTS).where(F.col("product_id").isNotNull()).isEmpty():
+    # The popular set (at most 1000 rows) is computed once: the check and the build share it.
+    popular = materialize(P.popular_products(items, MIN_PURCHASES, MAX_PRODUCTS))
+    if popular.where(F.col("product_id").isNotNull()).isEmpty():
         raise ValueError(f"no product has at least {MIN_PURCHASES} order lines")
-    return similarity_pairs(spark, folder)
+    return S.item_similarity(
+        _read(spark, folder, T.ORDERS), items, MIN_PURCHASES, MAX_PRODUCTS, THRESHOLD, popular=popular
+    )
 
 
 def item_similarity_uncapped(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cobuy.operators.popularity import popular_products
 from cobuy.operators.profile import dataset_profile
 from cobuy.operators.similarity import item_similarity
 from cobuy.operators.validation import assert_valid_pairs
+from cobuy.session import materialize
 from cobuy.sources.ingest import ingest_folder
 from cobuy.sources.store import TableStore
 
@@ -50,10 +51,11 @@ def build_similarity(
     """
     check_required_tables(store)
     orders, items = store.read(T.ORDERS), store.read(T.ORDER_ITEMS)
-    popular = popular_products(items, min_purchases, max_products)
+    # Computed once and kept: the support check and the build read the same popular set.
+    popular = materialize(popular_products(items, min_purchases, max_products))
     if popular.where(F.col("product_id").isNotNull()).isEmpty():
         raise ValueError(f"no product has at least {min_purchases} order lines")
-    return item_similarity(orders, items, min_purchases, max_products, threshold)
+    return item_similarity(orders, items, min_purchases, max_products, threshold, popular=popular)
 
 
 def publish_similarity(

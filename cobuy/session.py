@@ -8,6 +8,8 @@ a cluster session configured elsewhere is used as it is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Values are strings, as Spark stores them.
@@ -55,12 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def materialize(frame):
-    """Write ``frame`` once to the cluster's checkpoint folder and return the reloaded copy.
+    """Write ``frame`` once as Parquet in the cluster's checkpoint folder and read it back.
 
-    For a result that several later jobs read: they scan the checkpoint files instead of
+    For a result that several later jobs read: they scan the written files instead of
     recomputing the plan, and its lineage is cut, so a lost executor costs a re-read, not a
-    recomputation.  Without a checkpoint folder the frame is returned unchanged.
+    recomputation.  A file scan also compares equal wherever it appears in one plan, so Spark
+    still reuses shuffles above it.  Without a checkpoint folder the frame is returned unchanged.
     """
-    if checkpoint_root(frame.sparkSession) is None:
+    root = checkpoint_root(frame.sparkSession)
+    if root is None:
         return frame
-    return frame.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
