@@ -52,6 +52,12 @@ def similarity_pairs(spark: SparkSession, folder: str, threshold: str = THRESHOL
     return S.above_threshold(_stats(spark, folder), threshold)
 
 
+def _published_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs written once, as a lookup service reads them: a Parquet table that lookups
+    filter at the scan."""
+    return materialize(similarity_pairs(spark, folder))
+
+
 def _probe_product(pairs: DataFrame):
     """The smallest first id among the pairs, as a scalar subquery: a product that has neighbours."""
     return pairs.agg(F.min("product_id_1")).scalar()
@@ -178,25 +184,25 @@ def threshold_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pairs_for_product(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of the smallest first id among the pairs."""
-    pairs = similarity_pairs(spark, folder)
+    pairs = _published_pairs(spark, folder)
     return R.pairs_for(pairs, _probe_product(pairs))
 
 
 def other_endpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbours, with scores, of the smallest first id among the pairs."""
-    pairs = similarity_pairs(spark, folder)
+    pairs = _published_pairs(spark, folder)
     return R.other_end(pairs, _probe_product(pairs))
 
 
 def top_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The five best pairs of the smallest first id among the pairs."""
-    pairs = similarity_pairs(spark, folder)
+    pairs = _published_pairs(spark, folder)
     return R.top_pairs(pairs, _probe_product(pairs), LIMIT)
 
 
 def recommend_similar(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup for the smallest first id among the pairs."""
-    pairs = similarity_pairs(spark, folder)
+    pairs = _published_pairs(spark, folder)
     return R.recommend(pairs, _probe_product(pairs), LIMIT)
 
 
