@@ -114,3 +114,16 @@ def test_profile_holds_one_row_on_empty_tables(spark):
     empty = spark.createDataFrame([], "customer_id STRING, product_id STRING, order_id STRING")
     row = profile.dataset_profile(empty, empty, empty, empty).collect()
     assert [tuple(r) for r in row] == [(0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("job", ["item_similarity", "item_similarity_uncapped"])
+def test_purchases_are_computed_once_per_plan(spark, sample, job):
+    """Each table is scanned once and the cells' shuffle is reused by the pair join and the norms."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame = getattr(jobs, job)(spark, sample)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 3
+    assert plan.count("ReusedExchange") >= 2
