@@ -98,8 +98,8 @@ def test_csv_stream_reads_each_file_once(spark, scratch):
     assert dict((f.name, f.dataType.simpleString()) for f in frame.schema.fields)["shipping_limit_date"] == "timestamp_ntz"
 
 
-@pytest.mark.parametrize("restart_after", [1, 2])
-def test_incremental_equals_full_rebuild(spark, scratch, restart_after):
+@pytest.mark.parametrize("restart_after, compact_every", [(1, 8), (2, 8), (1, 1)])
+def test_incremental_equals_full_rebuild(spark, scratch, restart_after, compact_every):
     orders = spark.createDataFrame(G1_ORDERS, ORDERS_DDL)
     items = spark.createDataFrame(G1_ITEMS, ITEMS_DDL)
     # Three batches; the second holds lines whose order only comes in the third.
@@ -110,10 +110,10 @@ def test_incremental_equals_full_rebuild(spark, scratch, restart_after):
     ]
     store = TableStore(spark, os.path.join(scratch, "wh"))
     state = os.path.join(scratch, "state")
-    first = IncrementalSimilarity(spark, state, store)
+    first = IncrementalSimilarity(spark, state, store, compact_every=compact_every)
     for i, (o, it) in enumerate(batches[:restart_after]):
         assert first.apply(i, o, it)
-    second = IncrementalSimilarity(spark, state, store)
+    second = IncrementalSimilarity(spark, state, store, compact_every=compact_every)
     applied = [second.apply(i, o, it) for i, (o, it) in enumerate(batches)]
     assert applied == [False] * restart_after + [True] * (len(batches) - restart_after)
     got = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in store.read(SIMILARITY_TABLE).collect())
