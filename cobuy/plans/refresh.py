@@ -12,6 +12,7 @@ they are written and pass their checks.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from cobuy.operators.similarity import item_similarity
 from cobuy.operators.validation import assert_valid_pairs
 from cobuy.session import materialize
 from cobuy.sources.ingest import ingest_folder
+from cobuy.sources.schemas import DECLARED_DDL, declared_schema
 from cobuy.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -95,10 +97,17 @@ def daily_refresh(
     min_purchases: int = 5,
     max_products: int | None = 1000,
     threshold: float | str = "0.1",
+    declared_types: bool = False,
+    multi_line: bool | Collection[str] = True,
 ) -> DataFrame:
-    """Run the whole refresh and return the published pairs as read back from the warehouse."""
+    """Run the whole refresh and return the published pairs as read back from the warehouse.
+
+    ``declared_types=True`` loads the known commerce tables with their declared types in one
+    pass instead of inferring types; ``multi_line`` is passed to the ingest.
+    """
     store = TableStore(spark, warehouse)
-    ingest_folder(spark, landing_folder, store, prefix).collect()
+    schemas = {name: declared_schema(name) for name in DECLARED_DDL} if declared_types else None
+    ingest_folder(spark, landing_folder, store, prefix, multi_line, schemas).collect()
     check_required_tables(store)
     log_profile(store)
     pairs = build_similarity(store, min_purchases, max_products, threshold)

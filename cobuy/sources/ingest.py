@@ -12,12 +12,14 @@ files that map to one table name are an error, and so are empty files or names s
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cobuy.sources import fs
-from cobuy.sources.csv import read_csv
+from cobuy.sources.csv import load_typed, read_csv
 from cobuy.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -58,17 +60,27 @@ def ingest_folder(
     folder: str,
     store: TableStore,
     prefix: str = "",
-    multi_line: bool = True,
+    multi_line: bool | Collection[str] = True,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
     """Load each CSV file of ``folder`` into ``store``, replacing earlier tables of that name.
 
+    Types are inferred, which reads each file twice.  Tables named in ``schemas`` are loaded
+    with those types instead, in one pass, and a record that does not fit fails the load.
+    ``multi_line`` is ``True`` (every file may hold line breaks inside quoted fields), ``False``,
+    or the names of the tables that may; only those files are parsed as one task each.
+
     Returns ``(table_name, n_rows, n_columns)``, one row per table written: ``n_rows`` counts
     CSV records (a quoted field spanning lines is one record), read from the written table.
     """
     plan = plan_ingest(spark, folder, prefix)
     summaries = []
     for name, path in plan.items():
-        frame = read_csv(spark, path, multi_line=multi_line)
+        spans_lines = multi_line if isinstance(multi_line, bool) else name in multi_line
+        if schemas and name in schemas:
+            frame = load_typed(spark, path, schema=schemas[name], multi_line=spans_lines)
+        else:
+            frame = read_csv(spark, path, multi_line=spans_lines)
         store.replace(frame, name)
         log.info("loaded table %s from %s", name, path)
         written = store.read(name)

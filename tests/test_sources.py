@@ -164,16 +164,34 @@ def test_guards_keep_the_published_pairs(spark, scratch):
     assert store.read(SIMILARITY_TABLE).count() == 0
 
 
+def test_ingest_with_declared_types_and_single_line_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _write(os.path.join(landing, "sellers.csv"), "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01310,sp ,SP\n")
+    _write(os.path.join(landing, "notes.csv"), 'k,v\n1,"two\nlines"\n')
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    ingest_folder(spark, landing, store, multi_line={"notes"}, schemas={"sellers": declared_schema("sellers")}).collect()
+    assert store.read("sellers").schema == declared_schema("sellers")
+    assert [tuple(r) for r in store.read("sellers").collect()] == [("s1", 1310, "sp ", "SP")]
+    assert [tuple(r) for r in store.read("notes").collect()] == [(1, "two\nlines")]
+
+
 def test_daily_refresh_end_to_end_and_rerun(spark, scratch, data_dir):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     sample = os.path.join(data_dir, "sf0.001")
     for table in T.LOGICAL_TABLES:
-        frame = T.read_export(spark, sample, table).toPandas()
+        # Nullable integer columns stay integers in the file ("1310", not "1310.0").
+        frame = T.read_export(spark, sample, table).toPandas().convert_dtypes()
         frame.to_csv(os.path.join(landing, f"x_{table}_dataset.csv"), index=False, date_format="%Y-%m-%d %H:%M:%S")
     warehouse = os.path.join(scratch, "wh")
     first = sorted(tuple(r) for r in daily_refresh(spark, landing, warehouse, "x_").collect())
-    second = sorted(tuple(r) for r in daily_refresh(spark, landing, warehouse, "x_").collect())
+    second = sorted(
+        tuple(r)
+        for r in daily_refresh(
+            spark, landing, warehouse, "x_", declared_types=True, multi_line={"order_reviews"}
+        ).collect()
+    )
     assert first == second and len(first) > 0
     direct = T.read_export(spark, sample, T.ORDERS), T.read_export(spark, sample, T.ORDER_ITEMS)
     from cobuy.operators.similarity import item_similarity
