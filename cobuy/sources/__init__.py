@@ -1,0 +1 @@
+"""Reading CSV exports, declared schemas, folder ingest, the snapshot table store, file listing."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep counts and the published pairs current as files land."""
