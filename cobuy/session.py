@@ -9,6 +9,7 @@ a cluster session configured elsewhere is used as it is.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,23 @@ def materialize(frame):
     path = f"{root.rstrip('/')}/materialized-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful stream with ``n`` state partitions, leaving the session as it was.
+
+    A streaming query fixes its number of state partitions from ``spark.sql.shuffle.partitions``
+    when it first starts, and keeps it in its checkpoint for every restart.  Size it for the
+    state, which can differ a lot from the batch jobs' shuffles.  ``None`` changes nothing.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from cobuy.operators.interactions import interaction_counts, order_lines
 from cobuy.sources import fs
+from cobuy.session import state_partitions as fixed_state_partitions
 from cobuy.sources.store import TableStore
 
 
@@ -35,6 +36,7 @@ def start_interaction_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     file_format: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start joining and counting the two streams; returns the running query."""
 
@@ -60,7 +62,8 @@ def start_interaction_stream(
         .foreachBatch(append_delta)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with fixed_state_partitions(spark, state_partitions):
+        return writer.start()
 
 
 _DELTA_SCHEMA = "customer_id STRING, product_id STRING, purchase_count BIGINT"

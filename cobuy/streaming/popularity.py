@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cobuy.operators.popularity import product_popularity
+from cobuy.session import state_partitions as fixed_state_partitions
 from cobuy.sources.store import TableStore
 
 POPULARITY_TABLE = "product_popularity"
@@ -28,6 +29,7 @@ def start_popularity_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     file_format: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start counting lines per product from files in ``source``; returns the running query.
 
@@ -54,4 +56,5 @@ def start_popularity_stream(
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with fixed_state_partitions(spark, state_partitions):
+        return writer.start()

@@ -44,7 +44,9 @@ def test_popularity_stream_survives_restart(spark, scratch):
     schema = spark.createDataFrame([], ITEMS_DDL).schema
     rows = G1_ITEMS + [("o8", 1, None)]
     _land(spark, rows[:10], ITEMS_DDL, source, "a")
-    _run(start_popularity_stream(spark, source, schema, checkpoint, store))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _run(start_popularity_stream(spark, source, schema, checkpoint, store, state_partitions=2))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     _land(spark, rows[10:], ITEMS_DDL, source, "b")
     _run(start_popularity_stream(spark, source, schema, checkpoint, store))
     _run(start_popularity_stream(spark, source, schema, checkpoint, store))
