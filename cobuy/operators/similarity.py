@@ -183,10 +183,10 @@ def _co_purchase_rows(
         return joined.select(*basket_keys, "product_id_1", "product_id_2", "n_1", "n_2")
 
     # Split heavy baskets into tiles.  Only baskets above the tile size get more than one;
-    # their number is at most (number of cells) / tile_items.
-    # Cells carry positive weights, so this counts the basket's products.  Reading the weight
-    # keeps this aggregate's input identical to the pair join's, and Spark reuses the cells'
-    # shuffle instead of computing the purchases a second time.
+    # there are at most (number of cells) / tile_items of them.  Cells carry positive weights,
+    # so counting positive weights counts the basket's products; reading the weight keeps this
+    # aggregate's input identical to the pair join's, so Spark reuses the cells' shuffle
+    # instead of computing the purchases a second time.
     heavy = (
         base.groupBy(*keys)
         .agg(F.count_if(F.col("n") > F.lit(0)).alias("_basket"))
