@@ -6,7 +6,9 @@ Commands:
   similarity pairs (the daily run);
 * ``recommend-all WAREHOUSE OUTPUT [--limit K]``: write every product's ranked neighbours from
   the published pairs, sorted by product so that lookups can skip row groups;
-* ``profile WAREHOUSE``: print the input profile.
+* ``profile WAREHOUSE``: print the input profile;
+* ``stream LINES ORDERS CHECKPOINT STATE WAREHOUSE``: keep the published pairs current from
+  Parquet files of order lines and orders as they land.
 """
 
 from __future__ import annotations
@@ -15,11 +17,16 @@ import argparse
 import logging
 import sys
 
+from pyspark.sql.types import StructType
+
 from cobuy.operators.profile import dataset_profile
 from cobuy.operators.recommend import recommend_all
+from cobuy.plans.incremental import IncrementalSimilarity
 from cobuy.plans.refresh import SIMILARITY_TABLE, daily_refresh
 from cobuy.session import build_session
+from cobuy.sources.schemas import DECLARED_DDL
 from cobuy.sources.store import TableStore
+from cobuy.streaming.similarity import start_similarity_stream
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -48,6 +55,15 @@ def main(argv: list[str] | None = None) -> int:
     prof = sub.add_parser("profile", help="print the input profile")
     prof.add_argument("warehouse")
 
+    stream = sub.add_parser("stream", help="keep the published pairs current from landed Parquet files")
+    stream.add_argument("lines", help="folder where order-line files land")
+    stream.add_argument("orders", help="folder where order files land")
+    stream.add_argument("checkpoint", help="the stream's checkpoint folder")
+    stream.add_argument("state", help="folder of the incremental state")
+    stream.add_argument("warehouse", help="table store that receives item_similarity")
+    stream.add_argument("--files-per-batch", type=int, default=16)
+    stream.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(app_name=f"cobuy-{args.command}")
@@ -70,6 +86,22 @@ def main(argv: list[str] | None = None) -> int:
         ranked.repartitionByRange("product_id").sortWithinPartitions("product_id", "rank").write.mode(
             "errorifexists"
         ).parquet(args.output)
+    elif args.command == "stream":
+        lines_schema = StructType.fromDDL(DECLARED_DDL["order_items"])
+        orders_schema = StructType.fromDDL(DECLARED_DDL["orders"])
+        engine = IncrementalSimilarity(spark, args.state, TableStore(spark, args.warehouse))
+        query = start_similarity_stream(
+            spark,
+            args.lines,
+            lines_schema,
+            args.orders,
+            orders_schema,
+            args.checkpoint,
+            engine,
+            files_per_batch=args.files_per_batch,
+            available_now=args.available_now,
+        )
+        query.awaitTermination()
     elif args.command == "profile":
         store = TableStore(spark, args.warehouse)
         dataset_profile(

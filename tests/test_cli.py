@@ -30,3 +30,26 @@ def test_refresh_then_recommend_all(spark, scratch):
     for r in rows:
         got.setdefault(r.product_id, []).append(r.recommended_id)
     assert got == {"A": ["B", "C"], "B": ["A", "C"], "C": ["F", "A"], "F": ["C"]}
+
+
+def test_stream_command_keeps_the_pairs_current(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from cobuy.plans.refresh import SIMILARITY_TABLE
+    from cobuy.sources.schemas import DECLARED_DDL
+    from cobuy.sources.store import TableStore
+    from tests.test_fixtures import G1_ITEMS, G1_ORDERS
+
+    lines_in, orders_in = os.path.join(scratch, "lines"), os.path.join(scratch, "orders")
+    items = spark.createDataFrame(
+        [(o, k, p, "s1", None, 1.0, 0.0) for o, k, p in G1_ITEMS], StructType.fromDDL(DECLARED_DDL["order_items"])
+    )
+    orders = spark.createDataFrame(
+        [(o, c, s, None, None, None, None, None) for o, c, s in G1_ORDERS], StructType.fromDDL(DECLARED_DDL["orders"])
+    )
+    items.coalesce(1).write.parquet(lines_in)
+    orders.coalesce(1).write.parquet(orders_in)
+    args = [lines_in, orders_in, os.path.join(scratch, "ckpt"), os.path.join(scratch, "state"), os.path.join(scratch, "wh")]
+    assert main(["stream", *args, "--available-now"]) == 0
+    got = sorted(tuple(r)[:2] for r in TableStore(spark, os.path.join(scratch, "wh")).read(SIMILARITY_TABLE).collect())
+    assert got == [("A", "B"), ("A", "C"), ("B", "C"), ("C", "F")]
