@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m cobuy <command> ...`` or ``python -m cobuy <command> ...``.
+"""Command line: ``spark-submit --py-files cobuy.zip cobuy/__main__.py <command> ...``, or
+``python -m cobuy <command> ...`` with a local session.
 
 Commands:
 
