@@ -10,6 +10,8 @@ pairs at a time, and each key returns a spanning forest of its links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,10 @@ MIN_CHARS = 20
 # Bits of the table that picks the lines whose text is needed: 8 MB.
 TABLE_BITS = 26
 CHUNK_BYTES = 8 << 20
-_FACTOR = 0x9E3779B97F4A7C15
+# Blocks whose pairs of lines are compared together.
+BATCHES = 2000
+# Characters whose numbers tell most unlike lines apart; there have to be eight.
+COUNTED = "eatoinr "
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -112,17 +117,20 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         for piece in pieces(batches):
             lines = list(dict.fromkeys(_lines(piece, min_chars)[0]))
             ids = np.array([int.from_bytes(_name(line)[:8], "little") for line in lines], np.uint64)
-            key, of, profile = segment_keys(lines, max_edits)
+            keys = [segment_keys(line, max_edits) for line in lines]
+            of = np.repeat(np.arange(len(lines)), [len(x) for x in keys])
+            key = np.array(list(chain.from_iterable(keys)), np.uint64)
+            profiles = np.frombuffer(b"".join(map(profile, lines)), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profile[of].view(np.int64))],
+                [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profiles[of])],
                 ["key", "id", "profile"],
             )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The lines under each key that resemble another one there."""
         for rows, _ in by_key(batches, CHUNK_BYTES, 8 * CHUNK_BYTES):
-            key, ids, profile = (rows.column(name).to_numpy() for name in ("key", "id", "profile"))
-            found = resembling(key, ids, profile.view(np.uint64), max_edits)
+            key, ids, profiles = (rows.column(name).to_numpy() for name in ("key", "id", "profile"))
+            found = resembling(key, ids, profiles, max_edits)
             yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(ids[found])], ["key", "id"])
 
     filed = texts.select("text").mapInArrow(file, "key long, id long, profile long")
@@ -153,41 +161,34 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return together.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "a binary, b binary")
 
 
-def segment_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index and lookup keys of each line, the line each belongs to, and the lines' profiles.
+@lru_cache(maxsize=100_000)
+def _places(length: int, max_edits: int) -> list[tuple[int, int, int]]:
+    """Where a line of this length can hold a part of an equal or shorter line.
 
-    A line files its own segments.  For lines that are up to ``max_edits`` shorter, it looks up the
-    substrings that can be their segments: part ``i`` can only have moved by the edits before it,
-    and the edits behind it have to make up for the rest of the difference in length.
+    Returns the part's name (its line's length and its number), start and end.  Part ``i`` can only
+    have moved by the edits before it, and the edits behind it have to make up for the rest of the
+    difference in length.  The line's own parts are among them.
     """
-    length = np.array([len(line) for line in lines], np.int64)
-    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    of = np.repeat(np.arange(len(lines)), length)
-    profile = np.zeros(len(lines), np.uint64)
-    for bucket in range(8):
-        in_bucket = np.bincount(of[(chars * np.uint64(0x9E3779B1) >> np.uint64(7)) % 8 == bucket], minlength=len(lines))
-        profile |= (in_bucket % 256).astype(np.uint64) << np.uint64(8 * bucket)
-    # sums[j] - sums[i] over powers[i] identifies characters i to j, wherever they stand.
-    powers = np.cumprod(np.full(len(chars) + 1, _FACTOR, np.uint64))
-    inverse = np.cumprod(np.full(len(chars) + 1, pow(_FACTOR, -1, 1 << 64), np.uint64))
-    mixed = (chars + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((mixed ^ mixed >> np.uint64(29)) * powers[:-1])])
-    begin = np.cumsum(length) - length
-    parts, keys, owners = max_edits + 1, [], []
+    parts, places = max_edits + 1, []
     for shorter in range(max_edits + 1):
         size = length - shorter
         for i in range(parts):
             start, end = size * i // parts, size * (i + 1) // parts
-            low = max(-i, shorter - (max_edits - i))
-            for shift in range(low, min(i, shorter + (max_edits - i)) + 1):
-                a, b = start + shift, end + shift
-                fits = np.flatnonzero((a >= 0) & (b <= length) & (b > a))
-                x, y = begin[fits] + a[fits], begin[fits] + b[fits]
-                key = (sums[y] - sums[x]) * inverse[x] + (size[fits] * parts + i).astype(np.uint64) * np.uint64(0x94D049BB133111EB)
-                key = (key ^ key >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-                keys.append(key ^ key >> np.uint64(31))
-                owners.append(fits)
-    return np.concatenate(keys), np.concatenate(owners), profile
+            for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1):
+                if 0 <= start + shift < end + shift <= length:
+                    places.append((size * parts + i, start + shift, end + shift))
+    return places
+
+
+def segment_keys(line: str, max_edits: int) -> list[int]:
+    """Keys that a line has in common with every other one within ``max_edits``."""
+    digest = xxhash.xxh3_64_intdigest
+    return [digest(line[a:b].encode(), part) for part, a, b in _places(len(line), max_edits)]
+
+
+def profile(line: str) -> bytes:
+    """How often a line has some frequent characters, each as one byte."""
+    return bytes([line.count(letter) & 255 for letter in COUNTED])
 
 
 def _unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -236,7 +237,22 @@ def links(key: np.ndarray, lines: list[str], max_edits: int) -> tuple[np.ndarray
     """A spanning forest of the near lines under each key, as positions in ``lines``."""
     codes = [np.frombuffer(line.encode("utf-32-le"), np.uint32) for line in lines]
     profiles = np.array([np.bincount(x % 32, minlength=32) % 256 for x in codes], np.uint8).reshape(-1, 32)
-    root = np.arange(len(lines))
+    root, waiting = np.arange(len(lines)), []
+
+    def settle() -> None:
+        if not waiting:
+            return
+        x, y = (np.concatenate(side) for side in zip(*waiting, strict=True))
+        waiting.clear()
+        order = np.argsort([len(codes[i]) for i in x], kind="stable")  # pairs of a batch should be equally long
+        x, y = x[order], y[order]
+        for i in range(0, len(x), 4096):
+            a, b = x[i : i + 4096], y[i : i + 4096]
+            open_ = root[a] != root[b]
+            a, b = a[open_], b[open_]
+            near = within_edits([codes[k] for k in a], [codes[k] for k in b], max_edits)
+            unite(root, a[near], b[near])
+
     for start, end in _groups(key):
         for i in range(start, end, 64):
             for j in range(i, end, 1024):
@@ -244,9 +260,11 @@ def links(key: np.ndarray, lines: list[str], max_edits: int) -> tuple[np.ndarray
                 x, y = np.nonzero(unlike <= 2 * max_edits)
                 x, y = x + i, y + j
                 open_ = (x < y) & (root[x] != root[y])
-                x, y = x[open_], y[open_]
-                near = within_edits([codes[k] for k in x], [codes[k] for k in y], max_edits)
-                unite(root, x[near], y[near])
+                if open_.any():
+                    waiting.append((x[open_], y[open_]))
+            if len(waiting) >= BATCHES or (waiting and len(waiting[-1][0]) > 4096):
+                settle()
+    settle()
     moved = np.flatnonzero(root != np.arange(len(root)))
     return moved, root[moved]
 
