@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from cobuy.llm.text import as_bytes, bit_table, by_key, in_table, pieces
 from cobuy.session import materialize
 
-GROUP_WORDS = 5
-# Size of the minimiser table as a power of two: 8 MB of bits.
-TABLE_BITS = 26
+GROUP_WORDS = 12
+# Size of the minimiser table as a power of two: 32 MB of bits.
+TABLE_BITS = 28
 # Packed text that a task compares at once, and the most it holds for one minimiser.
 CHUNK_BYTES = 8 << 20
 GROUP_BYTES = 32 << 20
