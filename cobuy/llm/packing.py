@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,7 +23,8 @@ from cobuy.llm.text import as_bytes, lists, pieces
 from cobuy.session import materialize
 
 # Words whose ids a task remembers.  Past this many it starts afresh, which changes no result.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+MARKS = b".,;:!?*#$%&"
 # Pieces of one length that are numbered in one task.
 NUMBERED_ROWS = 250_000
 
@@ -75,16 +76,23 @@ def word_encoder(definition: str):
     tokenizer.encode_special_tokens = True
     known = _caches.setdefault(hash(definition), {})
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        words = [text.lower().split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set(chain.from_iterable(words)))
+    def learn(words: Iterable[bytes]) -> None:
+        new = [w for w in words if w not in known]
         for i in range(0, len(new), 10_000):
             block = new[i : i + 10_000]
             found = tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
             known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(block, found, strict=True))
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        words = [text.lower().split() for text in texts]
+        new = set(chain.from_iterable(words)).difference(known)
+        if len(known) + 2 * len(new) > CACHED_WORDS:
+            known.clear()
+            new = set(chain.from_iterable(words))
+        # Marks after a plain letter are tokens of their own, so a word is encoded once for all of them.
+        cut = {w: len(head) for w in new if (head := w.rstrip(MARKS)) != w and head[-1:].isalnum()}
+        learn(new.difference(cut).union({w[:n] for w, n in cut.items()}, {w[n:] for w, n in cut.items()}))
+        known.update((w, known[w[:n]] + known[w[n:]]) for w, n in cut.items())
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
     return encode
