@@ -166,6 +166,11 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
         return ToxicityModel(characters, {}, np.zeros(0), base)
     x, y = _matrix(sample, characters, features)
     weights, intercept = logistic(x, y)
+    # The penalty keeps scores near the middle; stretch them as far as the two classes allow.
+    scores = x @ weights + intercept
+    middle, spread = float(scores.mean()), float(scores.std()) or 1.0
+    factor, offset = logistic(((scores - middle) / spread)[:, None], y)
+    weights, intercept = weights * factor[0] / spread, (intercept - middle) * float(factor[0]) / spread + offset
     return ToxicityModel(characters, features, weights, intercept + base - math.log(share[1] / share[0]))
 
 
