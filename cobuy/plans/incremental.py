@@ -154,10 +154,32 @@ class IncrementalSimilarity:
 
     # -- update ---------------------------------------------------------------------------
 
+    def bind(self, stream: str) -> None:
+        """Tie the state to the stream that feeds it, by the id in the stream's checkpoint.
+
+        Batches are numbered by stream.  One with a new checkpoint starts from 0 again, so its first
+        batches would pass for applied ones and be lost: for another stream this raises.
+        """
+        path = f"{self.state_root}/_stream"
+        if fs.exists(self.spark, path):
+            known = self.spark.read.text(path).first()[0]
+            if known != stream:
+                raise ValueError(f"{self.state_root} belongs to another stream or checkpoint; start with a new state folder")
+        elif self.last_batch() is not None:
+            raise ValueError(f"{self.state_root} holds batches that no stream is known for; start with a new state folder")
+        else:
+            self.spark.createDataFrame([(stream,)], "value string").coalesce(1).write.text(path)
+
     def apply(self, batch_id: int, orders: DataFrame, order_items: DataFrame) -> bool:
-        """Fold one batch into the state and republish; ``False`` if it was already applied."""
+        """Fold one batch into the state and republish; ``False`` if it was already applied.
+
+        When the last batch comes again after a stop, its pairs are published once more, since the
+        stop may have come before that.
+        """
         last = self.last_batch()
         if last is not None and batch_id <= last:
+            if batch_id == last:
+                self.publish()
             return False
         staging = f"{self.state_root}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
 

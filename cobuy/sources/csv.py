@@ -21,10 +21,9 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
-    TimestampType,
 )
 
+from cobuy.session import materialize
 from cobuy.sources.schemas import declared_schema
 
 # Tokens read as missing by common data-frame libraries, in addition to the empty field.
@@ -66,37 +65,37 @@ def _reader(spark: SparkSession, multi_line: bool):
 def infer_schema(
     spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
 ) -> StructType:
-    """The types Spark infers for a CSV file, with timestamps read as ``TIMESTAMP_NTZ``.
+    """The types Spark infers for a CSV file, with time zones only where it states them.
 
     Inference reads the file (or a ``sampling_ratio`` share of it) once.  Whole numbers become
-    ``int`` or ``bigint``, ``yyyy-MM-dd`` columns ``date``, timestamps ``timestamp_ntz`` (the
-    export has no time zone), anything else ``string``; an all-empty column is ``string``.
+    ``int`` or ``bigint``, ``yyyy-MM-dd`` columns ``date``, timestamps ``timestamp_ntz``, or
+    ``timestamp`` if they have a zone, anything else ``string``, as is an all-empty column.
     """
-    inferred = (
-        _reader(spark, multi_line)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .csv(path)
-        .schema
-    )
-    return StructType(
-        [
-            StructField(f.name, _ntz(f.dataType), f.nullable, f.metadata)
-            for f in inferred.fields
-        ]
-    )
-
-
-def _ntz(dtype):
-    return TimestampNTZType() if isinstance(dtype, TimestampType) else dtype
+    key = "spark.sql.timestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_NTZ")
+    try:
+        return (
+            _reader(spark, multi_line)
+            .option("inferSchema", True)
+            .option("samplingRatio", sampling_ratio)
+            .csv(path)
+            .schema
+        )
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_csv(
     spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
 ) -> DataFrame:
-    """Read a CSV file (or folder of them) with a header, inferring column types."""
+    """Read a CSV file (or folder of them) with a header, inferring column types.
+
+    Records with too few or too many fields, and values that do not fit the types inferred from a
+    sample, fail the read.
+    """
     schema = infer_schema(spark, path, multi_line, sampling_ratio)
-    return _reader(spark, multi_line).schema(schema).csv(path)
+    return _reader(spark, multi_line).schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def load_typed(
@@ -109,13 +108,15 @@ def load_typed(
     """Read a CSV file with the declared schema of ``table``; any record that does not fit fails.
 
     The header must name the declared columns in order; a record with too few or too many
-    fields, or a value that does not parse as its column's type, fails the whole read.
+    fields, or a value that does not parse as its column's type, fails the whole read.  Spark only
+    parses the columns that a query uses, so the file is loaded once in full, into the checkpoint
+    folder, and read from there.
     """
     if schema is None:
         if table is None:
             raise ValueError("give a table name or a schema")
         schema = declared_schema(table)
-    return (
+    return materialize(
         _reader(spark, multi_line)
         .schema(schema)
         .option("enforceSchema", False)

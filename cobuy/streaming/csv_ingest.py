@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cobuy.sources.schemas import declared_schema
+from cobuy.streaming import KEEP_FILES
 
 
 def start_csv_ingest(
@@ -27,6 +28,7 @@ def start_csv_ingest(
     records = (
         spark.readStream.schema(declared_schema(table))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -34,6 +36,7 @@ def start_csv_ingest(
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", KEEP_FILES)
         .option("pathGlobFilter", "*.csv")
         .csv(landing)
     )

@@ -23,6 +23,7 @@ from cobuy.operators.interactions import interaction_counts, order_lines
 from cobuy.sources import fs
 from cobuy.session import state_partitions as fixed_state_partitions
 from cobuy.sources.store import TableStore
+from cobuy.streaming import KEEP_FILES
 
 
 def start_interaction_stream(
@@ -44,6 +45,7 @@ def start_interaction_stream(
         return (
             spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", KEEP_FILES)
             .format(file_format)
             .load(source)
         )

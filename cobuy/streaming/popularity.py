@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from cobuy.operators.popularity import product_popularity
 from cobuy.session import state_partitions as fixed_state_partitions
 from cobuy.sources.store import TableStore
+from cobuy.streaming import KEEP_FILES
 
 POPULARITY_TABLE = "product_popularity"
 
@@ -39,6 +40,7 @@ def start_popularity_stream(
     lines = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", KEEP_FILES)
         .format(file_format)
         .load(source)
     )

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cobuy.plans.incremental import IncrementalSimilarity
+from cobuy.streaming import KEEP_FILES
 
 
 def start_similarity_stream(
@@ -35,6 +36,7 @@ def start_similarity_stream(
         return (
             spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", KEEP_FILES)
             .format(file_format)
             .load(source)
         )
@@ -53,6 +55,7 @@ def start_similarity_stream(
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        engine.bind(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])
         engine.apply(
             batch_id,
             batch.where(F.col("_kind") == "order").select("order_id", "customer_id"),

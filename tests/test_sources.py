@@ -225,3 +225,20 @@ def test_flagship_job_guards(spark, scratch, data_dir):
         frame.write.parquet(T.export_path(thin, table))
     with pytest.raises(ValueError, match="at least 5"):
         jobs.item_similarity(spark, thin)
+
+
+def test_csv_reads_lose_no_values(spark, scratch):
+    """Made-up files: timestamps with a zone, a surplus field, and a bad value in an unread column."""
+    def write(name, text):
+        path = f"{scratch}/{name}.csv"
+        with open(path, "w") as file:
+            file.write(text)
+        return path
+
+    zoned = C.read_csv(spark, write("zoned", "at,n\n2021-01-01T00:00:00Z,1\n2021-01-01T02:00:00+02:00,2\n"))
+    assert zoned.where("at IS NOT NULL").count() == 2
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        C.read_csv(spark, write("ragged", "a,b\n1,2\n3,4,5\n")).collect()
+    bad = write("bad", "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,notazip,x,SP\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed|notazip"):
+        C.load_typed(spark, bad, "sellers").select("seller_id").collect()

@@ -148,3 +148,38 @@ def test_similarity_stream_equals_full_rebuild(spark, scratch):
     got = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in store.read(SIMILARITY_TABLE).collect())
     full = sorted((r.product_id_1, r.product_id_2, round(r.similarity, 12)) for r in item_similarity(orders, items).collect())
     assert got == full
+
+
+def test_last_batch_is_published_again_after_a_stop(spark, scratch):
+    orders = spark.createDataFrame(G1_ORDERS, ORDERS_DDL)
+    items = spark.createDataFrame(G1_ITEMS, ITEMS_DDL)
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    engine = IncrementalSimilarity(spark, os.path.join(scratch, "state"), store)
+    publish, engine.publish = engine.publish, lambda: None  # the stop comes before the pairs are out
+    assert engine.apply(0, orders, items)
+    engine.publish = publish
+    assert not engine.apply(0, orders, items)
+    assert store.read(SIMILARITY_TABLE).count() == item_similarity(orders, items).count() > 0
+
+
+def test_state_refuses_another_stream(spark, scratch):
+    engine = IncrementalSimilarity(spark, os.path.join(scratch, "state"), TableStore(spark, os.path.join(scratch, "wh")))
+    engine.bind("first")
+    engine.bind("first")
+    with pytest.raises(ValueError, match="another stream"):
+        engine.bind("second")
+
+
+def test_late_files_are_ingested(spark, scratch):
+    """Made-up lines; the second file is a month older than the first."""
+    landing, target, checkpoint = (os.path.join(scratch, x) for x in ("late", "late-out", "late-check"))
+    os.makedirs(landing)
+    header = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+    for name, age in (("a.csv", 0), ("b.csv", 30)):
+        path = os.path.join(landing, name)
+        with open(path, "w") as file:
+            file.write(header + f"{name},1,p,s,2021-01-01 00:00:00,1.0,0.5\n")
+        then = os.path.getmtime(path) - age * 86400
+        os.utime(path, (then, then))
+        _run(start_csv_ingest(spark, landing, target, checkpoint))
+    assert read_ingested(spark, target).count() == 2
