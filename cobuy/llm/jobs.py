@@ -41,13 +41,13 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per kind, a digest of the spans found by form, and all spans of every document."""
+    """Counts per kind and a digest of the spans found by form, and all spans, of every document."""
     found = personal_data.personal_data(read(spark, folder, "documents"))
 
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
