@@ -5,8 +5,8 @@ in it with the smallest hash; equal windows have equal minimisers.  Consecutive
 so they travel together as one packed string of words, a super-k-mer, to the task that sorts the
 windows of a minimiser and finds the equal ones.
 
-Most windows are unique.  A first pass counts minimisers in a table of fixed size, and only those
-seen more than once travel at all.  A full table would let more through, but never less.
+Most windows are unique.  A first pass counts minimisers and notes those seen more than once in a
+table of fixed size; only what is in it travels.  A full table would let more through, but never less.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def repeated_spans(texts: DataFrame, window: int, chunk_bytes: int = CHUNK_BYTES
         for piece in pieces(batches):
             words, flat, counts = _words(piece)
             key, first, many, row = super_kmers(flat, counts, window)
-            found = np.flatnonzero(in_table(table, key >> np.uint64(64 - TABLE_BITS)))
+            found = np.flatnonzero(in_table(table, _mixed(key) >> np.uint64(64 - TABLE_BITS)))
             key, first, many, row = key[found], first[found], many[found], row[found]
             packed = [b" ".join(words[a:b]) for a, b in zip(first.tolist(), (first + many + window - 1).tolist(), strict=True)]
             begin = (np.cumsum(counts) - counts)[row]
@@ -112,17 +112,21 @@ def repeated_spans(texts: DataFrame, window: int, chunk_bytes: int = CHUNK_BYTES
 
 
 def _repeated_minimisers(texts: DataFrame, window: int) -> np.ndarray:
-    """One bit for each slot of the table: whether several super-k-mers fall into it."""
+    """One bit for each slot of the table: whether a minimiser of several super-k-mers falls into it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             _, flat, counts = _words(piece)
-            slot = super_kmers(flat, counts, window)[0] >> np.uint64(64 - TABLE_BITS)
-            slots, many = np.unique(slot, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(np.minimum(many, 2).astype(np.int8))], ["slot", "many"])
+            keys, many = np.unique(_mixed(super_kmers(flat, counts, window)[0]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.minimum(many, 2).astype(np.int8))], ["key", "many"])
 
-    slots = texts.select("text").mapInArrow(count, "slot long, many byte").groupBy("slot").agg(F.sum("many").alias("many"))
-    return bit_table(slots.where("many > 1").select("slot"), TABLE_BITS)
+    keys = texts.select("text").mapInArrow(count, "key long, many byte").groupBy("key").agg(F.sum("many").alias("many"))
+    return bit_table(keys.where("many > 1").select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")), TABLE_BITS)
+
+
+def _mixed(key: np.ndarray) -> np.ndarray:
+    """Spread minimisers over all 64-bit numbers, one to one: as the least of many hashes they are small."""
+    return key * np.uint64(_FACTOR)
 
 
 def _words(piece: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
