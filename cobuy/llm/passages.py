@@ -30,6 +30,8 @@ TABLE_BITS = 28
 # Packed text that a task compares at once, and the most it holds for one minimiser.
 CHUNK_BYTES = 8 << 20
 GROUP_BYTES = 32 << 20
+# Copies of one window beyond which they are not gathered by their digest.
+FREQUENT = 50_000
 
 _POSITION = np.uint64((1 << 28) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -256,5 +258,10 @@ def _hot_spans(rows: DataFrame, window: int, kind: str) -> DataFrame:
     windows = rows.select("doc_id", "version", "first", "packed").mapInArrow(
         digest, f"doc_id {kind}, version long, first long, digest binary"
     )
-    repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
-    return windows.join(repeated, "digest").select("doc_id", "version", "first", (F.col("first") + window).alias("last"))
+    repeated = windows.groupBy("digest").count().where("count > 1")
+    # Few digests can be this frequent.  Their windows are found where they are, not sent to one task.
+    frequent = repeated.where(F.col("count") > FREQUENT).select("digest", F.lit(True).alias("frequent"))
+    marked = windows.join(F.broadcast(frequent), "digest", "left")
+    rare = marked.where("frequent IS NULL").join(repeated.select("digest"), "digest")
+    found = marked.where("frequent").union(rare.select(marked.columns))
+    return found.select("doc_id", "version", "first", (F.col("first") + window).alias("last"))
