@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobuy.llm.text import as_strings, lists, pieces
@@ -143,8 +143,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
     sizes = dict(known.groupBy("toxic").count().collect())
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class)
+    classes = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    chosen = classes[0].union(classes[1])
     sample = materialize(
         docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
     )  # at most 2 * per_class ids are broadcast
