@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cobuy import tables as T
 from cobuy.operators import approx as A
+from cobuy.operators import cross_selling as X
 from cobuy.operators import interactions as I
 from cobuy.operators import matrix as M
 from cobuy.operators import popularity as P
@@ -179,6 +180,22 @@ def threshold_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.threshold_pair_counts(_stats(spark, folder))
 
 
+def seller_co_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of sellers that share customers, scoring at least 0.1."""
+    return X.seller_co_purchase(_read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS), MIN_PURCHASES, THRESHOLD)
+
+
+def time_window_item_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products scoring at least 0.1 in the last three months."""
+    orders, items = _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS)
+    return X.recent_item_similarity(orders, items, 3, MIN_PURCHASES, MAX_PRODUCTS, THRESHOLD)
+
+
+def category_similarity_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The similarity pairs summarised per pair of product categories."""
+    return X.category_rollup(similarity_pairs(spark, folder), _read(spark, folder, T.PRODUCTS))
+
+
 # --- recommendations ---------------------------------------------------------------------
 
 
