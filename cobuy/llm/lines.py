@@ -28,14 +28,19 @@ from cobuy.session import materialize
 MIN_CHARS = 20
 # Bits of the table that picks the lines whose text is needed: 8 MB.
 TABLE_BITS = 26
-CHUNK_BYTES = 8 << 20
+# Rows that a task compares at a time.  More under one key are cut into parts of this size.
+PART_BYTES = 4 << 20
+# Characters of lines whose edit distances are computed at a time.
+COMPARED_CHARS = 1 << 24
 # Blocks whose pairs of lines are compared together.
 BATCHES = 2000
 # Characters whose numbers tell most unlike lines apart; there have to be eight.
 COUNTED = "eatoinr "
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Keep the first of all lines that are equal or linked by at most ``max_edits`` edits.
 
     First is the line in the text with the smallest ``doc_id``, then the upper one.  Lines of fewer
@@ -47,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     docs = docs.drop("n_lines", "n_removed")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     occurrences = materialize(_occurrences(texts, min_chars))
-    roots = connected_components(near_lines(texts, max_edits, min_chars))
+    roots = connected_components(near_lines(texts, max_edits, min_chars, part_bytes))
     classed = occurrences.join(roots.withColumnRenamed("node", "line"), "line", "left")
     classed = classed.select(F.coalesce("root", "line").alias("line"), F.struct("doc_id", "version", "nth").alias("at"))
     first = classed.groupBy("line").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
@@ -110,8 +115,12 @@ def _occurrences(texts: DataFrame, min_chars: int) -> DataFrame:
     return texts.mapInArrow(compute, f"doc_id {kind}, version long, nth long, line binary")
 
 
-def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all different lines within ``max_edits`` of another."""
+def near_lines(texts: DataFrame, max_edits: int, min_chars: int, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all different lines within ``max_edits`` of another.
+
+    Keys with more than ``part_bytes`` of lines are cut into parts, and every two parts meet in a
+    task of their own, so that no link is lost and no task takes a whole large group.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -121,20 +130,21 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             of = np.repeat(np.arange(len(lines)), [len(x) for x in keys])
             key = np.array(list(chain.from_iterable(keys)), np.uint64)
             profiles = np.frombuffer(b"".join(map(profile, lines)), np.int64)
+            chars = np.array([len(line) for line in lines], np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profiles[of])],
-                ["key", "id", "profile"],
+                [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profiles[of]), pa.array(chars[of])],
+                ["key", "id", "profile", "chars"],
             )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lines under each key that resemble another one there."""
-        for rows, _ in by_key(batches, CHUNK_BYTES, 8 * CHUNK_BYTES):
-            key, ids, profiles = (rows.column(name).to_numpy() for name in ("key", "id", "profile"))
-            found = resembling(key, ids, profiles, max_edits)
-            yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(ids[found])], ["key", "id"])
-
-    filed = texts.select("text").mapInArrow(file, "key long, id long, profile long")
-    met = filed.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "key long, id long")
+        """The lines under each key that resemble another one there, or all if they are very many."""
+        for rows, whole in by_key(batches, part_bytes, part_bytes):
+            key, ids, profiles, chars = (rows.column(name).to_numpy() for name in ("key", "id", "profile", "chars"))
+            found = resembling(key, ids, profiles, max_edits) if whole else np.unique(ids, return_index=True)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (key, ids, chars)], ["key", "id", "chars"])
+
+    filed = texts.select("text").mapInArrow(file, "key long, id long, profile long, chars int")
+    met = filed.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "key long, id long, chars int")
     met = materialize(met.distinct())
     slot = F.shiftrightunsigned("id", 64 - TABLE_BITS).alias("slot")
     table = texts.sparkSession.sparkContext.broadcast(bit_table(met.select(slot), TABLE_BITS))
@@ -151,16 +161,27 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in by_key(batches, CHUNK_BYTES, 8 * CHUNK_BYTES):
+        for rows, _ in by_key(batches, part_bytes):
             names, lines = rows.column("line").to_pylist(), rows.column("text").to_pylist()
             a, b = links(rows.column("key").to_numpy(), lines, max_edits)
             yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in x], pa.binary()) for x in (a, b)], ["a", "b"])
 
     fetched = texts.select("text").mapInArrow(fetch, "id long, line binary, text string").distinct()
-    together = met.join(fetched, "id").select("key", "line", "text")
+    together = _in_parts(met, part_bytes).join(fetched, "id").select("key", "line", "text")
     return together.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "a binary, b binary")
 
 
+def _in_parts(met: DataFrame, part_bytes: int) -> DataFrame:
+    """Give lines under a large key a new key for every two parts of it that they belong to."""
+    parts = F.ceil(F.sum(F.col("chars") + 32) / part_bytes).cast("int")  # 32: digest, key and offsets
+    large = met.groupBy("key").agg(parts.alias("parts")).where("parts > 1")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
+    cut = met.join(large, "key").withColumn("own", own).withColumn("other", F.explode(others))
+    two = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return met.join(large, "key", "left_anti").select("key", "id").union(cut.select(two.alias("key"), "id"))
+
+
 @lru_cache(maxsize=100_000)
 def _places(length: int, max_edits: int) -> list[tuple[int, int, int]]:
     """Where a line of this length can hold a part of an equal or shorter line.
@@ -277,8 +298,10 @@ def within_edits(first: list[np.ndarray], second: list[np.ndarray], k: int) -> n
     bit follows the lowest diagonal to the last row, and then that row to its end.
     """
     result = np.zeros(len(first), bool)
-    for at in range(0, len(first), 4096):
-        a, b = first[at : at + 4096], second[at : at + 4096]
+    longest = max(map(len, chain(first, second)), default=0)
+    pairs = max(1, min(4096, COMPARED_CHARS // (longest + 1)))
+    for at in range(0, len(first), pairs):
+        a, b = first[at : at + pairs], second[at : at + pairs]
         m, n = (np.array([len(x) for x in side], np.int64) for side in (a, b))
         width = max(m.max(), n.max()) + 2 * k + 1
         pattern, text = np.full((width + k, len(a)), 0xFFFFFFFF, np.uint32), np.full((width, len(a)), 0xFFFFFFFE, np.uint32)
@@ -298,5 +321,5 @@ def within_edits(first: list[np.ndarray], second: list[np.ndarray], k: int) -> n
             step = np.where(along < 0, (diagonal >> np.uint64(63) == 0).astype(np.int64), ((right_up & bit) > 0).astype(np.int64) - ((right_down & bit) > 0))
             distance += np.where(j < n, step, 0)
             up, down = right_down | ~((diagonal >> one) | right_up), (diagonal >> one) & right_up
-        result[at : at + 4096] = (distance <= k) & (np.abs(m - n) <= k)
+        result[at : at + pairs] = (distance <= k) & (np.abs(m - n) <= k)
     return result

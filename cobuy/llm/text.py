@@ -40,8 +40,11 @@ def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
 
 
-def by_key(batches: Iterator[pa.RecordBatch], chunk_bytes: int, group_bytes: int) -> Iterator[tuple[pa.Table, bool]]:
-    """Cut rows sorted by ``key`` into tables of whole keys; a key too large for one comes in parts, marked."""
+def by_key(batches: Iterator[pa.RecordBatch], chunk_bytes: int, group_bytes: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
+    """Cut rows sorted by ``key`` into tables of whole keys.
+
+    A key with at least ``group_bytes`` comes in parts, marked as not whole.
+    """
     held: list[pa.RecordBatch] = []
     size, large = 0, None
     for batch in batches:
@@ -64,7 +67,7 @@ def by_key(batches: Iterator[pa.RecordBatch], chunk_bytes: int, group_bytes: int
                 yield table.slice(0, begin), True
             rest = table.slice(begin).combine_chunks()
             held, size = rest.to_batches(), rest.nbytes
-            if size >= group_bytes:
+            if group_bytes is not None and size >= group_bytes:
                 yield rest, False
                 held, size, large = [], 0, keys[-1]
     if held:

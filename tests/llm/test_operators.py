@@ -51,7 +51,8 @@ def components(nodes, linked):
     return root
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize("part_bytes", [lines.PART_BYTES, 200])
+def test_repeated_lines(spark, part_bytes):
     rng = random.Random(1)
     base = ["".join(rng.choice("abcdef ") for _ in range(rng.randint(15, 40))) for _ in range(12)]
 
@@ -74,7 +75,7 @@ def test_repeated_lines(spark):
                 seen.add(root.get(line, line))
             kept.append(line)
         expected.append((doc_id, t and "\n".join(kept)))
-    got = lines.remove_repeated_lines(frame(spark, rows))
+    got = lines.remove_repeated_lines(frame(spark, rows), part_bytes=part_bytes)
     assert sorted((r.doc_id, r.text) for r in got.collect()) == expected
     assert got.columns == ["doc_id", "text", "score", "n_lines", "n_removed"]
 
