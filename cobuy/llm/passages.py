@@ -97,7 +97,7 @@ def repeated_spans(texts: DataFrame, window: int, chunk_bytes: int = CHUNK_BYTES
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), piece.column("doc_id").take(taken), piece.column("version").take(taken), pa.array(first - begin), pa.array(packed, pa.binary())],
                 ["key", "doc_id", "version", "first", "packed"],
-            )
+            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, complete in by_key(batches, chunk_bytes, group_bytes):

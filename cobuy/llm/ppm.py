@@ -191,11 +191,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 [piece.column("doc_id").take(every), piece.column("row").take(every), word, pa.array(np.concatenate([lengths, times]))]
                 + [pa.array(np.concatenate([x, np.zeros(more)])) for x in sums],
                 ["doc_id", "row", "word", "times", "n_known", "base_score", "score"],
-            )
+            )
 
     parts = materialize(rows.select("doc_id", "row", "text").mapInArrow(
         look_up, f"doc_id {kind}, row long, word binary, times long, n_known double, base_score double, score double"
-    ))
+    ))
     base = F.log10((F.col("count") + 1) / F.lit(float(n + v + 1)))
     # The same as coded_length().
     weight, first = F.lit(float(CORPUS_WEIGHT)), F.log10(F.lit(float(CORPUS_WEIGHT))) + F.col("value")
@@ -209,7 +209,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rare = rare.select(
         "doc_id", "row", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("count") > 0, F.col("times")).otherwise(0).cast("double").alias("n_known"),
         (F.col("times") * base).alias("base_score"), coded.alias("score"),
-    )
+    )
     whole = parts.where("word IS NULL").select("doc_id", "row", F.col("times").alias("n_tokens"), "n_known", "base_score", "score")
     return (
         whole.union(rare)

@@ -37,7 +37,7 @@ def ranked_vocabulary(model_path: str) -> dict[str, float]:
         i for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
         and model.get_score(i) > -1e8
-    ]
+    ]
     used.sort(key=lambda i: (-model.get_score(i), i))
     total = math.log(sum(1 / r for r in range(1, len(used) + 1)))
     return {model.id_to_piece(i): -math.log(r) - total for r, i in enumerate(used, 1)}

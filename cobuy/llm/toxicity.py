@@ -27,7 +27,7 @@ from cobuy.session import materialize
 SOUNDS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
-}
+}
 SPACED = re.compile(r"(?<!\S)[^\W_](?: [^\W_]){2,}(?!\S)")
 HIDDEN = re.compile(r"(.)\1\1|(.)\2.*(.)\3|[^\W\d_]\W*[\d@$!|+€£(]|[\d@$!|+€£(]\W*[^\W\d_]|[^\W_][\W_]+[^\W_][\W_]+[^\W_]")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")

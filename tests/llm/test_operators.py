@@ -109,7 +109,7 @@ def test_personal_data_by_form(spark):
     forms = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    }
+    }
 
     def valid(kind, value):
         digits = re.sub("[^0-9]", "", value)
@@ -293,5 +293,5 @@ def test_empty_tables(spark):
         toxicity.score(none, toxicity.fit(none, spark.createDataFrame([], "doc_id long, toxic int"))),
         packing.pack(packing.token_pieces(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))),
         passages.remove_repeated_passages(none), decontamination.contained_items(none, items),
-    ):
+    ):
         assert result.count() == 0
