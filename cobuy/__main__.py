@@ -41,11 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--min-purchases", type=int, default=5)
     refresh.add_argument("--max-products", type=int, default=1000, help="0 keeps every product")
     refresh.add_argument("--threshold", default="0.1")
-    refresh.add_argument("--declared-types", action="store_true", help="load known tables with declared types")
+    refresh.add_argument(
+        "--declared-types",
+        action=argparse.BooleanOptionalAction,
+        help="load known tables with declared types (default: those with the declared columns)",
+    )
     refresh.add_argument(
         "--multi-line-tables",
         default=None,
-        help="comma-separated tables whose fields may hold line breaks (default: every table)",
+        help="comma-separated tables whose fields may hold line breaks (default: all but known ones without free text)",
     )
 
     batch = sub.add_parser("recommend-all", help="write every product's ranked neighbours")
@@ -78,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
             args.max_products or None,
             args.threshold,
             args.declared_types,
-            True if args.multi_line_tables is None else set(args.multi_line_tables.split(",")),
+            None if args.multi_line_tables is None else set(args.multi_line_tables.split(",")),
         )
         logging.getLogger("cobuy").info("published %d pairs", pairs.count())
     elif args.command == "recommend-all":

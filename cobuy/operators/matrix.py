@@ -5,22 +5,19 @@ linear-algebra library.  The similarity build does not need them: it works on th
 table directly.
 
 Dense positions number the distinct ids from 0 in ascending (binary) order without gaps.  A
-window over all ids would put every id in one task, so the ids are cut into ordered ranges:
-splitters come from approximate quantiles of an order-preserving numeric key, each id's range
-is a pure function of that key and the (literal) splitters, ids are numbered within their
-range, and each range is offset by the sizes of the ranges before it.  Because the range is a
-deterministic expression, a retried task recomputes exactly the same positions.
+window over all ids would put every id in one task, so the distinct ids are sorted into ordered
+ranges and written once with the number of their range; ids are numbered within their range, and
+each range is offset by the sizes of the ranges before it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from cobuy.operators.interactions import POPULAR_CELLS_CTE
-from cobuy.operators.popularity import popularity_order
+from cobuy.operators.popularity import broadcast_if_few, popularity_order
+from cobuy.session import materialize
 
 # Positions of the distinct non-null customer ids of the orders, in binary order.
 DENSE_ID_INDEX_SQL = """
@@ -77,34 +74,14 @@ SELECT c.customer_id,
 FROM cells c LEFT JOIN top t ON t.product_id = c.product_id
 GROUP BY c.customer_id"""
 
-# Key bytes taken from a string id; 7 bytes keep the key a positive 64-bit integer.
-_KEY_BYTES = 7
 
-
-def _order_key(col: Column, dtype, skip: int = 0) -> Column:
-    """A double that never decreases as the id increases (binary order for strings).
-
-    For strings it is the id's bytes ``skip+1 .. skip+7`` read as a number; ``skip`` is the
-    length of a prefix that every id shares, which carries no order information.
-    """
-    if isinstance(dtype, StringType):
-        head = F.hex(F.substring(F.encode(col, "UTF-8"), skip + 1, _KEY_BYTES))
-        return F.conv(F.rpad(head, 2 * _KEY_BYTES, "0"), 16, 10).cast("long").cast("double")
-    if isinstance(dtype, (IntegralType, NumericType)):
-        return col.cast("double")
-    raise TypeError(f"dense_index supports string and numeric ids, not {dtype.simpleString()}")
-
-
-def _shared_prefix_bytes(ids: DataFrame, id_col: str) -> int:
-    """Bytes every id starts with: the common prefix of the smallest and the largest id."""
-    row = ids.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    if row is None or row.lo is None:
-        return 0
-    lo, hi = row.lo.encode("utf-8"), row.hi.encode("utf-8")
-    n = 0
-    while n < min(len(lo), len(hi)) and lo[n] == hi[n]:
-        n += 1
-    return n
+def id_ranges(ids: DataFrame, id_col: str, num_ranges: int | None = None) -> DataFrame:
+    """``(id_col, _range)``: the distinct non-null ids, cut into ordered ranges of about equal size."""
+    n_ranges = num_ranges or int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct_ids = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    ranged = distinct_ids.repartitionByRange(n_ranges, id_col)
+    # Written once: every later reader sees the same ranges, also after a lost executor.
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def dense_index(
@@ -115,35 +92,18 @@ def dense_index(
 ) -> DataFrame:
     """``(id_col, index_col)``: the distinct non-null ids numbered 0..n-1 in ascending order.
 
-    Runs two small jobs (the ids' shared prefix, then the range splitters); the result is then
-    a lazy plan.
+    Runs one job, which writes the ids with their ranges; the result is then a lazy plan.
     """
-    spark = ids.sparkSession
-    n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dtype = ids.schema[id_col].dataType
-    distinct_ids = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    skip = _shared_prefix_bytes(distinct_ids, id_col) if isinstance(dtype, StringType) else 0
-    keyed = distinct_ids.withColumn("_key", _order_key(F.col(id_col), dtype, skip))
-    probabilities = [i / n_ranges for i in range(1, n_ranges)]
-    raw = keyed.stat.approxQuantile("_key", probabilities, 1.0 / (4 * n_ranges)) if probabilities else []
-    splitters = sorted({float(s) for s in raw if s == s})
-    if splitters:
-        # A binary search over the literal splitters: the range is a pure function of the id.
-        ranges = Bucketizer(
-            splits=[float("-inf"), *splitters, float("inf")], inputCol="_key", outputCol="_bucket"
-        ).transform(keyed)
-        bucketed = ranges.select(id_col, F.col("_bucket").cast("int").alias("_range"))
-    else:
-        bucketed = keyed.select(id_col, F.lit(0).alias("_range"))
-    sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    ranges = id_ranges(ids, id_col, num_ranges)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = bucketed.withColumn(
+    numbered = ranges.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(id_col)) - F.lit(1)
     )
-    # At most n_ranges rows: a proven bound.
+    # At most one row for each range: a proven bound.
     return numbered.join(F.broadcast(offsets), "_range").select(
         id_col, (F.col("_offset") + F.col("_pos")).cast("long").alias(index_col)
     )
@@ -160,7 +120,7 @@ def encode(
     ``customer_index`` is ``(customer_id, customer_idx)`` and ``product_index`` is
     ``(product_id, product_idx)``.  The product index is broadcast when the popular cap bounds it.
     """
-    products = F.broadcast(product_index) if max_products is not None else product_index
+    products = broadcast_if_few(product_index, max_products)
     return (
         cells.join(customer_index, "customer_id")
         .join(products, "product_id")
@@ -175,7 +135,7 @@ def decode(
     max_products: int | None = 1000,
 ) -> DataFrame:
     """``(customer_id, product_id, purchase_count)``: positions mapped back to ids."""
-    products = F.broadcast(product_index) if max_products is not None else product_index
+    products = broadcast_if_few(product_index, max_products)
     return (
         encoded.join(customer_index, "customer_idx")
         .join(products, "product_idx")

@@ -83,6 +83,15 @@ def popularity_order() -> list[Column]:
     return [F.col("purchase_count").desc(), F.col("product_id").asc_nulls_last()]
 
 
+# Products up to which a set is sent to every task: some 10 MB of ids.
+BROADCAST_PRODUCTS = 100_000
+
+
+def broadcast_if_few(products: DataFrame, max_rows: int | None) -> DataFrame:
+    """Broadcast a frame that is known to hold few rows; adaptive execution decides on others."""
+    return F.broadcast(products) if max_rows is not None and max_rows <= BROADCAST_PRODUCTS else products
+
+
 def popular_products(
     order_items: DataFrame,
     min_purchases: int = 5,
@@ -109,16 +118,14 @@ def restrict_to_popular(
 ) -> DataFrame:
     """Keep the lines whose product is popular (a left semi join; null never matches).
 
-    When the popular set is capped at ``max_products`` rows its size is known, and it is
-    broadcast so that the (large) line table is filtered where it is read, without a shuffle.
-    Uncapped, the popular set grows with the catalogue; adaptive execution then decides at run
-    time, from the measured size, whether to broadcast it.
+    A popular set with a small cap is broadcast, so that the (large) line table is filtered where
+    it is read, without a shuffle.  Otherwise adaptive execution decides at run time, from the
+    measured size, whether to broadcast it.
     """
     keys = popular.select(F.col("product_id").alias("_popular_id")).where(
         F.col("_popular_id").isNotNull()
     )
-    if max_products is not None:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_few(keys, max_products)
     return lines.join(keys, lines[product_col] == keys["_popular_id"], "left_semi")
 
 
@@ -141,8 +148,8 @@ def popularity_cut_ties(
     tied = supported.where(
         (F.col("purchase_count") == cut_count) & (n_supported > F.lit(max_products))
     )
-    kept = F.broadcast(
-        popular.select(F.col("product_id").alias("_kept_id"), F.lit(True).alias("_kept"))
+    kept = broadcast_if_few(
+        popular.select(F.col("product_id").alias("_kept_id"), F.lit(True).alias("_kept")), max_products
     )
     return tied.join(kept, tied["product_id"].eqNullSafe(kept["_kept_id"]), "left").select(
         "product_id", "purchase_count", F.coalesce(F.col("_kept"), F.lit(False)).alias("kept")

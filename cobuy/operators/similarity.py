@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from cobuy.functions.similarity import cosine, reaches_threshold
 from cobuy.operators.interactions import POPULAR_CELLS_CTE, popular_cells
+from cobuy.operators.popularity import broadcast_if_few
 
 # A basket with more products than this is split into tiles for the pair join.
 DEFAULT_TILE_ITEMS = 2000
@@ -153,34 +154,27 @@ def _co_purchase_rows(
     tiled: bool,
     tile_items: int,
     weights_are_counts: bool = True,
-    basket_keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per basket and co-purchased pair ``p < q``: ``(*basket_keys, product_id_1, product_id_2, n_1, n_2)``.
+    """One row per basket and co-purchased pair ``p < q``: ``(product_id_1, product_id_2, n_1, n_2)``.
 
-    A basket is a customer, or a customer and the extra ``basket_keys`` columns of ``cells``.
     ``weights_are_counts=False`` keeps fractional cell weights instead of casting them to long.
     """
     weight = F.col("purchase_count")
     if weights_are_counts:
         weight = weight.cast("long")
-    keys = ["customer_id", *basket_keys]
-    base = cells.select(*keys, "product_id", weight.alias("n"))
-    other = {k: f"_{k}_2" for k in keys}
-    same_basket = None
+    base = cells.select("customer_id", "product_id", weight.alias("n"))
     if not tiled:
-        left = base.select(*keys, F.col("product_id").alias("product_id_1"), F.col("n").alias("n_1"))
+        left = base.select("customer_id", F.col("product_id").alias("product_id_1"), F.col("n").alias("n_1"))
         right = base.select(
-            *[F.col(k).alias(other[k]) for k in keys],
+            F.col("customer_id").alias("_customer_id_2"),
             F.col("product_id").alias("product_id_2"),
             F.col("n").alias("n_2"),
         )
-        for k in keys:
-            cond = left[k] == right[other[k]]
-            same_basket = cond if same_basket is None else same_basket & cond
+        same_basket = left["customer_id"] == right["_customer_id_2"]
         joined = left.join(
             right, same_basket & (left["product_id_1"] < right["product_id_2"]), "inner"
         )
-        return joined.select(*basket_keys, "product_id_1", "product_id_2", "n_1", "n_2")
+        return joined.select("product_id_1", "product_id_2", "n_1", "n_2")
 
     # Split heavy baskets into tiles.  Only baskets above the tile size get more than one;
     # there are at most (number of cells) / tile_items of them.  Cells carry positive weights,
@@ -188,47 +182,44 @@ def _co_purchase_rows(
     # aggregate's input identical to the pair join's, so Spark reuses the cells' shuffle
     # instead of computing the purchases a second time.
     heavy = (
-        base.groupBy(*keys)
+        base.groupBy("customer_id")
         .agg(F.count_if(F.col("n") > F.lit(0)).alias("_basket"))
         .where(F.col("_basket") > F.lit(tile_items))
-        .select(*keys, F.ceil(F.col("_basket") / F.lit(tile_items)).cast("int").alias("_tiles"))
+        .select("customer_id", F.ceil(F.col("_basket") / F.lit(tile_items)).cast("int").alias("_tiles"))
     )
-    sized = base.join(heavy, keys, "left").withColumn(
+    sized = base.join(heavy, "customer_id", "left").withColumn(
         "_tiles", F.coalesce(F.col("_tiles"), F.lit(1))
     )
     sized = sized.withColumn("_tile", F.pmod(F.xxhash64("product_id"), F.col("_tiles")).cast("int"))
     all_tiles = F.explode(F.sequence(F.lit(0), F.col("_tiles") - F.lit(1)))
     # A pair (p, q) meets in tile (tile(p), tile(q)) of its customer, and only there.
     left = sized.select(
-        *keys,
+        "customer_id",
         F.col("product_id").alias("product_id_1"),
         F.col("n").alias("n_1"),
         F.col("_tile").alias("_tile_1"),
         all_tiles.alias("_tile_2"),
     )
     right = sized.select(
-        *[F.col(k).alias(other[k]) for k in keys],
+        F.col("customer_id").alias("_customer_id_2"),
         F.col("product_id").alias("product_id_2"),
         F.col("n").alias("n_2"),
         all_tiles.alias("_tile_1b"),
         F.col("_tile").alias("_tile_2b"),
     )
-    for k in keys:
-        cond = left[k] == right[other[k]]
-        same_basket = cond if same_basket is None else same_basket & cond
     joined = left.join(
         right,
-        same_basket
+        (left["customer_id"] == right["_customer_id_2"])
         & (left["_tile_1"] == right["_tile_1b"])
         & (left["_tile_2"] == right["_tile_2b"])
         & (left["product_id_1"] < right["product_id_2"]),
         "inner",
     )
-    return joined.select(*basket_keys, "product_id_1", "product_id_2", "n_1", "n_2")
+    return joined.select("product_id_1", "product_id_2", "n_1", "n_2")
 
 
 def co_purchase_dots(
-    cells: DataFrame, max_items: int | None = 1000, tile_items: int = DEFAULT_TILE_ITEMS
+    cells: DataFrame, max_items: int | None = None, tile_items: int = DEFAULT_TILE_ITEMS
 ) -> DataFrame:
     """``(product_id_1, product_id_2, dot, shared_customers)`` for every co-purchased pair.
 
@@ -244,7 +235,7 @@ def co_purchase_dots(
 
 
 def pair_statistics(
-    cells: DataFrame, max_items: int | None = 1000, tile_items: int = DEFAULT_TILE_ITEMS
+    cells: DataFrame, max_items: int | None = None, tile_items: int = DEFAULT_TILE_ITEMS
 ) -> DataFrame:
     """``(product_id_1, product_id_2, dot, shared_customers, ss_1, ss_2)``: exact integer sums.
 
@@ -254,9 +245,8 @@ def pair_statistics(
     norms = item_norms(cells)
     norms_1 = norms.select(F.col("product_id").alias("product_id_1"), F.col("ss").alias("ss_1"))
     norms_2 = norms.select(F.col("product_id").alias("product_id_2"), F.col("ss").alias("ss_2"))
-    if max_items is not None:
-        # At most max_items rows each: a proven bound, so no shuffle of the pair sums.
-        norms_1, norms_2 = F.broadcast(norms_1), F.broadcast(norms_2)
+    # At most max_items rows each: when they are few, the pair sums need no shuffle.
+    norms_1, norms_2 = broadcast_if_few(norms_1, max_items), broadcast_if_few(norms_2, max_items)
     return dots.join(norms_1, "product_id_1").join(norms_2, "product_id_2")
 
 
@@ -272,7 +262,7 @@ def above_threshold(stats: DataFrame, threshold: float | str = 0.1) -> DataFrame
 
 
 def cosine_pairs(
-    cells: DataFrame, max_items: int | None = 1000, tile_items: int = DEFAULT_TILE_ITEMS
+    cells: DataFrame, max_items: int | None = None, tile_items: int = DEFAULT_TILE_ITEMS
 ) -> DataFrame:
     """``(product_id_1, product_id_2, similarity)`` for every co-purchased pair, unthresholded."""
     return scored(pair_statistics(cells, max_items, tile_items)).select(
@@ -281,7 +271,7 @@ def cosine_pairs(
 
 
 def unique_pairs(
-    cells: DataFrame, max_items: int | None = 1000, tile_items: int = DEFAULT_TILE_ITEMS
+    cells: DataFrame, max_items: int | None = None, tile_items: int = DEFAULT_TILE_ITEMS
 ) -> DataFrame:
     """``(product_id_1, product_id_2, shared_customers)``: each co-purchased pair once, smaller id first."""
     return co_purchase_dots(cells, max_items, tile_items).select(

@@ -1,8 +1,8 @@
 """Keeping the published similarity current as batches of orders and lines arrive.
 
 A full rebuild forms every customer's pairs again.  Here only the customers a batch touches are
-paired again: for them the pair sums change by (new basket's pairs) - (old basket's pairs), and
-every other customer's contribution stays as it is.  The result after each batch equals a full
+paired again, and of their pairs only those with a product whose purchases changed; all other
+contributions to the pair sums stay as they are.  The result after each batch equals a full
 rebuild over everything applied so far, exactly, because all sums are integers.
 
 State is append-only.  Each batch writes only its own changes, under
@@ -30,8 +30,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.operators.popularity import product_popularity
-from cobuy.operators.similarity import DEFAULT_TILE_ITEMS, _co_purchase_rows, above_threshold, item_norms
+from cobuy.operators.popularity import broadcast_if_few, product_popularity
+from cobuy.operators.similarity import DEFAULT_TILE_ITEMS, above_threshold, item_norms
 from cobuy.plans.refresh import SIMILARITY_TABLE, publish_similarity
 from cobuy.sources import fs
 from cobuy.sources.store import TableStore
@@ -58,18 +58,31 @@ _KEYS = {
 _VALUE = {"lines": "n", "owners": "n", "popularity": "n", "cells": "purchase_count", "dots": "dot"}
 
 
-def _pair_changes(before: DataFrame, after: DataFrame, tile_items: int) -> DataFrame:
-    """Pair sums of the new baskets minus those of the old ones, in one self join.
+def pair_changes(cells: DataFrame, tile_items: int = DEFAULT_TILE_ITEMS) -> DataFrame:
+    """By how much the pair sums change when purchases do: ``(product_id_1, product_id_2, dot)``.
 
-    Old and new cells are told apart by a sign column that is part of the basket key, so each
-    basket is only paired with itself.
+    ``cells`` are whole baskets: ``(customer_id, product_id, before, change)``.  Only changed cells
+    are joined with the rest of their basket.  With ``p < q``, the product of their counts grows by
+    ``change(p) * after(q) + before(p) * change(q)``: one term for each of the two that changed.
+    Baskets of more than ``tile_items`` products are joined in tiles, each in a task of its own.
     """
-    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
-    rows = _co_purchase_rows(signed, tiled=True, tile_items=tile_items, basket_keys=("_sign",))
+    tiles = F.ceil(F.count(F.lit(1)) / F.lit(tile_items)).cast("int")
+    sized = cells.join(cells.groupBy("customer_id").agg(tiles.alias("tiles")), "customer_id")
+    tile, every = F.pmod(F.xxhash64("product_id"), F.col("tiles")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    changed = sized.where("change != 0").select(
+        "customer_id", F.col("product_id").alias("p"), "change", tile.alias("tile_p"), every.alias("tile_q")
+    )
+    basket = sized.select(
+        "customer_id", F.col("product_id").alias("q"), "before", (F.col("before") + F.col("change")).alias("after"),
+        every.alias("tile_p"), tile.alias("tile_q"),
+    )
+    other = F.when(F.col("p") < F.col("q"), F.col("after")).otherwise(F.col("before"))
     return (
-        rows.groupBy("product_id_1", "product_id_2")
-        .agg(F.sum(F.col("_sign") * F.col("n_1") * F.col("n_2")).cast("long").alias("dot"))
-        .where(F.col("dot") != 0)
+        changed.join(basket, ["customer_id", "tile_p", "tile_q"])
+        .where("p != q")
+        .groupBy(F.least("p", "q").alias("product_id_1"), F.greatest("p", "q").alias("product_id_2"))
+        .agg(F.sum(F.col("change") * other).cast("long").alias("dot"))
+        .where("dot != 0")
     )
 
 
@@ -243,13 +256,14 @@ class IncrementalSimilarity:
         delta_cells = self._part(staging, "cells")
 
         touched = delta_cells.select("customer_id").distinct()
-        before = self._current("cells").join(touched, "customer_id", "left_semi")
-        after = (
-            before.unionByName(delta_cells)
+        known = self._rows("cells").join(touched, "customer_id", "left_semi")
+        baskets = (
+            known.withColumn("before", F.col("purchase_count")).withColumn("change", F.lit(0))
+            .unionByName(delta_cells.withColumn("before", F.lit(0)).withColumn("change", F.col("purchase_count")))
             .groupBy("customer_id", "product_id")
-            .agg(F.sum("purchase_count").cast("long").alias("purchase_count"))
+            .agg(F.sum("before").alias("before"), F.sum("change").alias("change"))
         )
-        _pair_changes(before, after, self.tile_items).write.parquet(f"{staging}/dots")
+        pair_changes(baskets, self.tile_items).write.parquet(f"{staging}/dots")
 
         fs.rename(self.spark, staging, f"{self.state_root}/batch={batch_id}")
         through, _ = self._base()
@@ -287,8 +301,7 @@ class IncrementalSimilarity:
         )
         popular = self._popular(popularity).where(F.col("product_id").isNotNull())
         keys = popular.select("product_id")
-        if self.max_products is not None:
-            keys = F.broadcast(keys)
+        keys = broadcast_if_few(keys, self.max_products)
         cells = self._rows("cells").join(keys, "product_id", "left_semi")
         norms = item_norms(
             cells.groupBy("customer_id", "product_id").agg(F.sum("purchase_count").alias("purchase_count"))

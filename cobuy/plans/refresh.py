@@ -23,7 +23,8 @@ from cobuy.operators.profile import dataset_profile
 from cobuy.operators.similarity import item_similarity
 from cobuy.operators.validation import assert_valid_pairs
 from cobuy.session import materialize
-from cobuy.sources.ingest import ingest_folder
+from cobuy.sources.csv import header
+from cobuy.sources.ingest import ingest_folder, plan_ingest
 from cobuy.sources.schemas import DECLARED_DDL, declared_schema
 from cobuy.sources.store import TableStore
 
@@ -97,16 +98,20 @@ def daily_refresh(
     min_purchases: int = 5,
     max_products: int | None = 1000,
     threshold: float | str = "0.1",
-    declared_types: bool = False,
-    multi_line: bool | Collection[str] = True,
+    declared_types: bool | None = None,
+    multi_line: bool | Collection[str] | None = None,
 ) -> DataFrame:
     """Run the whole refresh and return the published pairs as read back from the warehouse.
 
-    ``declared_types=True`` loads the known commerce tables with their declared types in one
-    pass instead of inferring types; ``multi_line`` is passed to the ingest.
+    Files of known commerce tables that have the declared columns are loaded with the declared types
+    in one pass; types of the others are inferred.  ``declared_types=True`` fails on other columns,
+    and ``False`` infers all types.  ``multi_line`` is passed to the ingest.
     """
     store = TableStore(spark, warehouse)
-    schemas = {name: declared_schema(name) for name in DECLARED_DDL} if declared_types else None
+    schemas = {} if declared_types is False else {name: declared_schema(name) for name in DECLARED_DDL}
+    if declared_types is None:
+        files = plan_ingest(spark, landing_folder, prefix)
+        schemas = {n: s for n, s in schemas.items() if n in files and header(spark, files[n]) == s.names}
     ingest_folder(spark, landing_folder, store, prefix, multi_line, schemas).collect()
     check_required_tables(store)
     log_profile(store)

@@ -8,8 +8,10 @@ a cluster session configured elsewhere is used as it is.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -57,18 +59,35 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for sessions on one machine, removed when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="cobuy-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Where intermediate tables go: the checkpoint folder, which a cluster has to name.
+
+    Spark in local mode has no other machines to share with and gets a temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return f"file:{_local_folder().name}"
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
 def materialize(frame):
     """Write ``frame`` once as Parquet in the cluster's checkpoint folder and read it back.
 
     For a result that several later jobs read: they scan the written files instead of
     recomputing the plan, and its lineage is cut, so a lost executor costs a re-read, not a
     recomputation.  A file scan also compares equal wherever it appears in one plan, so Spark
-    still reuses shuffles above it.  Without a checkpoint folder the frame is returned unchanged.
+    still reuses shuffles above it.
     """
-    root = checkpoint_root(frame.sparkSession)
-    if root is None:
-        return frame
-    path = f"{root.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    path = f"{shared_folder(frame.sparkSession)}/materialized-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -98,6 +98,17 @@ def read_csv(
     return _reader(spark, multi_line).schema(schema).option("mode", "FAILFAST").csv(path)
 
 
+def header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file."""
+    return _reader(spark, False).csv(path).columns
+
+
+def read_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a CSV file with declared types, lazily: records are only checked in the columns used."""
+    reader = _reader(spark, multi_line).schema(schema).option("enforceSchema", False)
+    return reader.option("mode", "FAILFAST").csv(path)
+
+
 def load_typed(
     spark: SparkSession,
     path: str,
@@ -116,13 +127,7 @@ def load_typed(
         if table is None:
             raise ValueError("give a table name or a schema")
         schema = declared_schema(table)
-    return materialize(
-        _reader(spark, multi_line)
-        .schema(schema)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return materialize(read_typed(spark, path, schema, multi_line))
 
 
 def read_csv_with_null_tokens(

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cobuy.sources import fs
-from cobuy.sources.csv import load_typed, read_csv
+from cobuy.sources.csv import read_csv, read_typed
+from cobuy.sources.schemas import SINGLE_LINE_TABLES
 from cobuy.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def ingest_folder(
     folder: str,
     store: TableStore,
     prefix: str = "",
-    multi_line: bool | Collection[str] = True,
+    multi_line: bool | Collection[str] | None = None,
     schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
     """Load each CSV file of ``folder`` into ``store``, replacing earlier tables of that name.
@@ -68,7 +69,8 @@ def ingest_folder(
     Types are inferred, which reads each file twice.  Tables named in ``schemas`` are loaded
     with those types instead, in one pass, and a record that does not fit fails the load.
     ``multi_line`` is ``True`` (every file may hold line breaks inside quoted fields), ``False``,
-    or the names of the tables that may; only those files are parsed as one task each.
+    or the names of the tables that may; only those files are parsed as one task each.  By default
+    these are all but the known tables without free text, where a line break fails the load.
 
     Returns ``(table_name, n_rows, n_columns)``, one row per table written: ``n_rows`` counts
     CSV records (a quoted field spanning lines is one record), read from the written table.
@@ -76,9 +78,12 @@ def ingest_folder(
     plan = plan_ingest(spark, folder, prefix)
     summaries = []
     for name, path in plan.items():
-        spans_lines = multi_line if isinstance(multi_line, bool) else name in multi_line
+        if multi_line is None:
+            spans_lines = name not in SINGLE_LINE_TABLES
+        else:
+            spans_lines = multi_line if isinstance(multi_line, bool) else name in multi_line
         if schemas and name in schemas:
-            frame = load_typed(spark, path, schema=schemas[name], multi_line=spans_lines)
+            frame = read_typed(spark, path, schemas[name], spans_lines)
         else:
             frame = read_csv(spark, path, multi_line=spans_lines)
         store.replace(frame, name)

@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +110,7 @@ class TableStore:
 
         Parameters are named markers in the text (``:status``) and are passed as values.
         """
-        for name in tables:
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql, args=dict(args or {}))
+        return read_query(self.spark, sql, args, {name: self.read(name) for name in tables})
 
 
 def read_query(
@@ -120,7 +119,24 @@ def read_query(
     args: Mapping[str, Any] | None = None,
     views: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Run parameterised SQL over DataFrames registered as temporary views."""
-    for name, frame in (views or {}).items():
+    """Run parameterised SQL over DataFrames under the names given in ``views``.
+
+    The names hold for this statement alone: the session's own temporary views stay as they are.
+    """
+    with _named(spark, views or {}):
+        return spark.sql(sql, args=dict(args or {}))
+
+
+@contextmanager
+def _named(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Iterator[None]:
+    catalog = spark.catalog
+    taken = {n: spark.table(n) for n in frames if catalog.tableExists(n) and catalog.getTable(n).isTemporary}
+    for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args or {}))
+    try:
+        yield
+    finally:
+        for name in frames:
+            catalog.dropTempView(name)
+            if name in taken:
+                taken[name].createOrReplaceTempView(name)

@@ -7,11 +7,11 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cobuy.functions.similarity import threshold_fraction
 from cobuy.operators import recommend, similarity
-from cobuy.operators.matrix import _order_key, _shared_prefix_bytes, dense_index
+from cobuy.operators.matrix import dense_index, id_ranges
+from cobuy.plans.incremental import pair_changes
 
 CELLS_DDL = "customer_id STRING, product_id STRING, purchase_count BIGINT"
 
@@ -103,6 +103,22 @@ def test_lookup_agrees_with_batch(spark):
         assert recommend.recommend(pairs, pid, 3).first().recommendations == by_product[pid]
 
 
+@pytest.mark.parametrize("tile_items", [3, 2000])
+def test_pair_changes_are_the_difference_of_two_full_builds(spark, tile_items):
+    rng = random.Random(5)
+    cells = [(f"c{c}", f"p{p}", rng.choice([0, 1, 2]), rng.choice([0, 0, 0, 1, 3])) for c in range(9) for p in range(8)]
+    cells = [c for c in cells if c[2] or c[3]]
+    expected = {}
+    for customer, p, before_p, change_p in cells:
+        for other, q, before_q, change_q in cells:
+            if customer == other and p < q:
+                dot = (before_p + change_p) * (before_q + change_q) - before_p * before_q
+                expected[p, q] = expected.get((p, q), 0) + dot
+    frame = spark.createDataFrame(cells, "customer_id STRING, product_id STRING, before BIGINT, change BIGINT")
+    got = {(r.product_id_1, r.product_id_2): r.dot for r in pair_changes(frame, tile_items).collect()}
+    assert got == {pair: dot for pair, dot in expected.items() if dot}
+
+
 def test_dense_index_is_gapless_and_ascending(spark):
     # Ids of uneven length and shared prefixes, several ranges.
     ids = [f"{p}{i}" for p in ("a", "ab", "abc", "b", "Z", "é") for i in range(37)] + [None, "a1", "a1"]
@@ -113,17 +129,14 @@ def test_dense_index_is_gapless_and_ascending(spark):
     assert [x for x, _ in got] == expected
 
 
-def test_dense_index_spreads_ids_with_a_shared_prefix(spark):
-    ids = [f"CUSTOMER-ACCOUNT-{i:06d}" for i in range(0, 3000, 7)]
+def test_dense_index_spreads_two_families_of_ids(spark):
+    ids = [f"{family}-000000-{i:06d}" for family in ("BR", "US") for i in range(0, 20_000, 7)]
     frame = spark.createDataFrame([(x,) for x in ids], "id STRING")
-    numbered = dense_index(frame, "id", num_ranges=6)
-    got = [(r.id, r.idx) for r in numbered.orderBy("idx").collect()]
+    sizes = [r["count"] for r in id_ranges(frame, "id", 8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) < 2 * len(ids) / 8
+    got = [(r.id, r.idx) for r in dense_index(frame, "id", num_ranges=8).orderBy("idx").collect()]
     assert got == [(x, i) for i, x in enumerate(sorted(ids))]
-    # Past the shared prefix every id has its own order key, so the ranges can split them.
-    skip = _shared_prefix_bytes(frame, "id")
-    assert skip == len("CUSTOMER-ACCOUNT-00")
-    keys = frame.select(_order_key(F.col("id"), StringType(), skip).alias("k"))
-    assert keys.distinct().count() == len(ids)
 
 
 def test_dense_index_numeric_ids(spark):

@@ -12,7 +12,7 @@ from cobuy.plans.refresh import SIMILARITY_TABLE, build_similarity, daily_refres
 from cobuy.sources import csv as C
 from cobuy.sources.ingest import ingest_folder, plan_ingest, table_name_for
 from cobuy.sources.schemas import declared_schema
-from cobuy.sources.store import TableStore
+from cobuy.sources.store import TableStore, read_query
 from tests.test_fixtures import G1_ITEMS, G1_ORDERS, ITEMS_DDL, ORDERS_DDL
 
 # Made up for the test: two records, one with a quoted line break and doubled quotes.
@@ -242,3 +242,26 @@ def test_csv_reads_lose_no_values(spark, scratch):
     bad = write("bad", "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,notazip,x,SP\n")
     with pytest.raises(Exception, match="MALFORMED|Malformed|notazip"):
         C.load_typed(spark, bad, "sellers").select("seller_id").collect()
+
+
+def test_queries_leave_the_views_of_the_session_alone(spark):
+    spark.range(3).createOrReplaceTempView("orders")
+    asked = read_query(spark, "SELECT count(*) AS n FROM orders, fresh", views={"orders": spark.range(5), "fresh": spark.range(1)})
+    assert asked.first().n == 5
+    assert spark.table("orders").count() == 3
+    assert not spark.catalog.tableExists("fresh")
+    spark.catalog.dropTempView("orders")
+
+
+def test_line_breaks_in_files_that_are_split_fail_the_load(spark, scratch):
+    # A made-up export whose seller id holds a line break.
+    rows = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+    rows += 'o1,1,p1,"s\n1",2023-01-01 00:00:00,1.0,0.0\n'
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/order_items.csv", "w", encoding="utf-8") as file:
+        file.write(rows)
+    schemas = {"order_items": declared_schema("order_items")}
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        ingest_folder(spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/a"), schemas=schemas)
+    ingest_folder(spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/b"), multi_line=True, schemas=schemas)
+    assert TableStore(spark, f"{scratch}/b").read("order_items").first().seller_id == "s\n1"
