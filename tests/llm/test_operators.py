@@ -192,18 +192,53 @@ def test_language_model(spark):
         assert np.isfinite(got[i].score) and got[i].score < 0
 
 
+def partial_matching(training, t):
+    """The same model, read off the training texts byte by byte."""
+    def coded(t):
+        return b"\xff" * ppm.ORDER + b" ".join(t.encode().lower().split()) + b"\xff"
+
+    after = {}
+    for seen in map(coded, training):
+        for i in range(ppm.ORDER, len(seen)):
+            for order in range(ppm.ORDER + 1):
+                after.setdefault(seen[i - order : i], Counter())[seen[i]] += 1
+    score, t = 0.0, coded(t)
+    for i in range(ppm.ORDER, len(t)):
+        ruled_out = set()
+        for order in range(ppm.ORDER, -1, -1):
+            symbols = {s: n for s, n in after.get(t[i - order : i], {}).items() if s not in ruled_out}
+            whole = sum(symbols.values()) + len(symbols)
+            if t[i] in symbols:
+                score += np.log10(symbols[t[i]] / whole)
+                break
+            if symbols:
+                score += np.log10(len(symbols) / whole)
+                ruled_out |= set(symbols)
+        else:
+            score -= np.log10(256 - len(ruled_out))
+    return score
+
+
+@pytest.mark.parametrize("share", [ppm.COMMON_STRINGS, 0.01, 2.0])
+def test_language_model_reads_across_words(spark, monkeypatch, share):
+    """Whether strings are sent to all tasks or joined, scores are those of the running text."""
+    monkeypatch.setattr(ppm, "COMMON_STRINGS", share)
+    rng = random.Random(12)
+    rows = [(i, text(rng, 30, ["the", "then", "bar", "Barn", "é"])) for i in range(30)]
+    rows += [(40, "one two one two"), (41, "one one two two"), (43, "zebra bar"), (44, ""), (46, None)]
+    got = {r.doc_id: r.score for r in ppm.score_texts(frame(spark, rows), training=F.col("doc_id") % 3 != 2).collect()}
+    training = [t or "" for i, t in rows if i % 3 != 2]
+    for i, t in rows:
+        assert got[i] == pytest.approx(partial_matching(training, t or ""))
+    assert got[40] != pytest.approx(got[41])
+
+
 def test_context_trie_is_a_distribution():
-    words = {b"ab": 5, b"abb": 2, b"b": 1, b"": 3}
-    _, row, place, history = ppm._positions(list(words))
-    grams = Counter()
-    for r, p, h in zip(row, place, history, strict=True):
-        for order in range(min(p, ppm.ORDER) + 1):
-            grams[int(ppm._key(np.array([h]), order + 1)[0])] += list(words.values())[r]
-    trie = ppm.ContextTrie(np.array(list(grams), np.uint64), np.array(list(grams.values())))
-    alphabet = [bytes(x) for n in range(1, 3) for x in np.ndindex(*[3] * n)]
-    known = [bytes(b"abc"[i] for i in word) for word in alphabet]
-    total = (10 ** trie.log10_words([b"", *known])).sum()
-    assert 0.5 < total < 1
+    strings, _, times = ppm.strings_of([[b"ab", b"abb", b"b", b""], [b"abb", b"ab", b""], [b""]])
+    trie = ppm.ContextTrie(*ppm.endings(strings, times, range(1, ppm.ORDER + 2)))
+    for context in (b"b ab", b" abb", b"zzab", b"zzzz", b"\xff\xff\xff\xff"):
+        after = np.array([int.from_bytes(context + bytes([symbol])) for symbol in range(256)], np.uint64)
+        assert (10 ** trie.log10(after)).sum() == pytest.approx(1)
 
 
 def test_toxicity_on_held_out_texts(spark):
