@@ -28,7 +28,9 @@ SOUNDS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
-SPACED = re.compile(r"(?<!\S)[^\W_](?: [^\W_]){2,}(?!\S)")
+SIGNS = re.escape("".join(c for c in SOUNDS_LIKE if not c.isalnum()))
+# Characters that stand alone, or repeated, between spaces.
+SPACED = re.compile(rf"(?<!\S)([^\W_]|[{SIGNS}])\1*(?: ([^\W_]|[{SIGNS}])\2*(?!\S)){{2,}}")
 HIDDEN = re.compile(r"(.)\1\1|(.)\2.*(.)\3|[^\W\d_]\W*[\d@$!|+€£(]|[\d@$!|+€£(]\W*[^\W\d_]|[^\W_][\W_]+[^\W_][\W_]+[^\W_]")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 PREFIXES = range(4, 8)

@@ -260,6 +260,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= got[i] < 0.7 for i, _ in ODD)
 
 
+@pytest.mark.parametrize("written", ["i d ! o t", "$ t u p ! d", "1 d 1 0 t", "i i d d ! o t", "ii dd !! oo tt", "$$ t uu p ! d"])
+def test_spaced_letters_with_signs_and_repetition(written):
+    """Made-up spellings of two insults."""
+    grams = Counter(g for word in ["idiot", "stupid", "river", "stone"] * 50 for g in toxicity.trigrams(word))
+    found = toxicity.Reader(toxicity.CharacterModel(grams)).features(f"river {written} stone")
+    assert found & {"=idiot", "=stupid"}
+
+
 def test_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(9)
