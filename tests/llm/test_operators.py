@@ -233,6 +233,13 @@ def test_language_model_reads_across_words(spark, monkeypatch, share):
     assert got[40] != pytest.approx(got[41])
 
 
+def test_language_model_keeps_rare_contexts(spark):
+    """Letters seen once among millions still make their own kind of words likelier."""
+    rows = [(0, "a " * 1_500_000), (1, "qwzqwz"), (2, "qwzqw"), (5, "jvkjv")]
+    got = {r.doc_id: r.score for r in ppm.score_texts(frame(spark, rows), training=F.col("doc_id") < 2).collect()}
+    assert got[2] > got[5] + 3
+
+
 def test_context_trie_is_a_distribution():
     strings, _, times = ppm.strings_of([[b"ab", b"abb", b"b", b""], [b"abb", b"ab", b""], [b""]])
     trie = ppm.ContextTrie(*ppm.endings(strings, times, range(1, ppm.ORDER + 2)))
