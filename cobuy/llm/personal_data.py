@@ -1,8 +1,8 @@
 """Finding personal data: e-mail and network addresses, card and telephone numbers.
 
-Well-formed identifiers are found by their form alone.  They then serve as seeds: the words before
-them are lexical patterns ("card number"), and what else stands after a pattern may be an
-identifier too, if it only looks like one.  Patterns and instances form a graph on which Spark
+Well-formed identifiers are found by their form alone.  They then serve as seeds: one to three words
+before or after them are lexical patterns ("card number"), and what else stands next to a pattern may
+be an identifier too, if it only looks like one.  Patterns and instances form a graph on which Spark
 scores them in turn: a pattern by the share of its instances that are known, an instance by its
 best pattern.  What a trusted pattern introduces is added, and can make further patterns trusted.
 Everything here is DataFrame functions.
@@ -33,7 +33,9 @@ LOOSE_FORM = r"[^\s@,;<>\"']{1,64}@[^\s@,;<>\"']{1,255}|(?<![0-9])\(?[0-9](?:[\x
 LOOSE_HINT = r"\S@\S|[0-9][\x20()./-]{0,2}[0-9][\x20()./-]{0,2}[0-9]"
 # A pattern is trusted above this share of known instances, if so many different ones are known.
 TRUST, SUPPORT, ROUNDS = 0.7, 5, 3
-PATTERN_WORDS = 2
+PATTERN_WORDS = 3
+# Characters on either side of a mention in which these words are looked for.
+CONTEXT_CHARS = 100
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -67,17 +69,33 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _matches(texts: DataFrame, form: str, hint: str, kind: Column) -> DataFrame:
-    """One row for each match of ``form``: where it is, what it says, and the words before it."""
+    """One row for each match of ``form``: where it is, what it says, and the words around it."""
     able = F.contains("text", F.lit(hint)) if hint == "@" else F.col("text").rlike(hint)
     # The gaps between matches give their positions; a text has one gap more than it has matches.
     parts = F.arrays_zip(F.split("text", form, -1).alias("gap"), F.regexp_extract_all("text", F.lit(form), F.lit(0)).alias("value"))
     rows = texts.where(able).select("doc_id", "version", F.posexplode(parts).alias("nth", "part"))
-    rows = rows.select("doc_id", "version", "nth", F.col("part.value").alias("value"), F.right(F.col("part.gap"), F.lit(100)).alias("before"), F.length("part.gap").alias("gap")).distinct()
+    rows = rows.select("doc_id", "version", "nth", F.col("part.value").alias("value"), F.right(F.col("part.gap"), F.lit(CONTEXT_CHARS)).alias("before"), F.left(F.col("part.gap"), F.lit(CONTEXT_CHARS)).alias("after"), F.length("part.gap").alias("gap")).distinct()
     so_far = Window.partitionBy("doc_id", "version").orderBy("nth")
     end = F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far)
-    rows = rows.withColumn("end", end).where("value IS NOT NULL")
-    pattern = F.lower(F.regexp_extract("before", rf"((?:[^\s0-9]+\s+){{{PATTERN_WORDS - 1}}}[^\s0-9]+)\s*$", 1))
-    return rows.select("doc_id", "version", kind.alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end", "value", pattern.alias("pattern"))
+    # The text around a mention goes on beyond its neighbours; each of them is a word at least.
+    in_order = Window.partitionBy("doc_id", "version").orderBy("nth")
+    said = F.coalesce("value", F.lit(""))
+    near = range(1, PATTERN_WORDS + 1)
+    before = F.concat(*[F.coalesce(F.lag(F.concat("before", said), i).over(in_order), F.lit("")) for i in reversed(near)], "before")
+    after = F.concat(*[F.coalesce(F.lead(F.concat("after", said), i).over(in_order), F.lit("")) for i in near])
+    rows = rows.select("doc_id", "version", "value", end.alias("end"), before.alias("before"), after.alias("after")).where("value IS NOT NULL")
+    return rows.select("doc_id", "version", kind.alias("kind"), (F.col("end") - F.length("value")).alias("start"), "end", "value", _patterns().alias("patterns"))
+
+
+def _patterns() -> Column:
+    """One word, two words and so on before a mention, and after it; ``*`` stands for the mention."""
+    more, word = PATTERN_WORDS - 1, r"[^\s0-9]+"
+    before = F.regexp_extract(F.lower(F.right("before", F.lit(CONTEXT_CHARS))), rf"(?<!\S)((?:{word}\s+){{0,{more}}}{word})\s*$", 1)
+    after = F.regexp_extract(F.lower(F.left("after", F.lit(CONTEXT_CHARS))), rf"^\s*({word}(?:\s+{word}){{0,{more}}})(?!\S)", 1)
+    before, after = F.split(before, r"\s+"), F.split(after, r"\s+")
+    some = [F.when(F.size(before) >= n, F.concat(F.array_join(F.slice(before, -n, n), " "), F.lit(" *"))) for n in range(1, PATTERN_WORDS + 1)]
+    some += [F.when(F.size(after) >= n, F.concat(F.lit("* "), F.array_join(F.slice(after, 1, n), " "))) for n in range(1, PATTERN_WORDS + 1)]
+    return F.array_except(F.array_compact(F.array(*some)), F.array(F.lit(" *"), F.lit("* ")))
 
 
 def _valid(kind: str) -> Column:
@@ -112,8 +130,8 @@ def _possible(kind: Column) -> Column:
 
 
 def discover(mentions: DataFrame, trust: float = TRUST, support: int = SUPPORT, rounds: int = ROUNDS) -> DataFrame:
-    """Give mentions without a ``kind`` the one that trusted patterns before them imply."""
-    edges = materialize(mentions.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
+    """Give mentions without a ``kind`` the one that trusted patterns around them imply."""
+    edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
     learned = None
     for _ in range(rounds):
         graph = edges.withColumn("kind", F.col("seed"))
@@ -132,6 +150,7 @@ def discover(mentions: DataFrame, trust: float = TRUST, support: int = SUPPORT,
             .groupBy("value")
             .agg(F.max(F.struct("trust", "kind"))["kind"].alias("learned"), F.collect_set("pattern").alias("patterns"))
         ).drop("patterns")
-    final = trusted.select("pattern", F.col("best.kind").alias("new"))
-    rows = mentions.where("kind IS NULL").join(final, "pattern")
-    return rows.where(_possible(F.col("new"))).withColumn("kind", F.col("new")).drop("new")
+    final = trusted.select("pattern", F.struct("trust", F.col("best.kind").alias("kind")).alias("new"))
+    at = ["doc_id", "version", "start", "end"]
+    rows = mentions.where("kind IS NULL").select(*at, "value", F.explode("patterns").alias("pattern")).join(final, "pattern")
+    return rows.where(_possible(F.col("new.kind"))).groupBy(at).agg(F.max("new")["kind"].alias("kind"))

@@ -135,6 +135,16 @@ def test_personal_data_by_context(spark):
     assert got[50] == [("phone", 18)] and got[51] == [] and got[0] == [("phone", 18)]
 
 
+def test_personal_data_by_one_word_and_by_words_after(spark):
+    """Made-up numbers and addresses, with other words before each label, in lists, and at the start."""
+    rows = [(i, f"name{chr(97 + i)}x Phone: +1 (555) 555-{1000 + i} {chr(97 + i)}y") for i in range(20)]
+    rows += [(100 + i, f"+1 (555) 556-{1000 + i} is my number {chr(97 + i)}z") for i in range(20)]
+    rows += [(200 + i, f"{chr(97 + i)}v +1 (555) 557-{1000 + i} or +1 (555) 558-{1000 + i}") for i in range(20)]
+    rows += [(50, "somebody Phone: 555 555-2000"), (51, "555 555-2001 is my number"), (52, "we sold 555 555-2002 units"), (53, "or 555 555-2003")]
+    got = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in personal_data.personal_data(frame(spark, rows)).collect()}
+    assert got[50] == [("phone", 16)] and got[51] == [("phone", 0)] and got[52] == [] and got[53] == [("phone", 3)]
+
+
 def test_simhash(spark):
     rng = random.Random(4)
     base = [text(rng, 60, [*"abcdefghijklmnop"]) for _ in range(12)]
