@@ -34,7 +34,9 @@ SPACED = re.compile(rf"(?<!\S)([^\W_]|[{SIGNS}])\1*(?: ([^\W_]|[{SIGNS}])\2*(?!\
 HIDDEN = re.compile(r"(.)\1\1|(.)\2.*(.)\3|[^\W\d_]\W*[\d@$!|+€£(]|[\d@$!|+€£(]\W*[^\W\d_]|[^\W_][\W_]+[^\W_][\W_]+[^\W_]")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 PREFIXES = range(4, 8)
-# Words a task remembers, and the longest one it decodes: longer ones are keys and links.
+SEPARATORS = re.compile(rf"(?:[^\w{SIGNS}]|_)+")
+LONG_RUN = re.compile(r"(.)\1{3,}")
+# Words a task remembers, and the longest one it decodes whole: longer ones are decoded in pieces.
 CACHED_WORDS = 500_000
 LONGEST_WORD = 30
 # The reader of this Python process, since Spark runs many tasks in one.
@@ -107,14 +109,31 @@ class Reader:
         return found
 
     def _of(self, word: str) -> tuple:
-        plain = word if word.isalnum() else EDGES.sub("", word)
-        found = self._named(plain)
-        if len(word) <= LONGEST_WORD and HIDDEN.search(word):
+        found = self._named(word if word.isalnum() else EDGES.sub("", word))
+        word = LONG_RUN.sub(r"\1\1\1", word)
+        if len(word) <= LONGEST_WORD:
+            return tuple(set(found + self._hidden(word)))
+        parts = [part for part in SEPARATORS.split(word) if part]
+        for part in parts:
+            if len(part) <= LONGEST_WORD:
+                found += self._named(part) + self._hidden(part)
+        # Whatever is up to half a piece long stands whole in one of them.
+        letters, step = "".join(parts), LONGEST_WORD // 2
+        for start in range(0, max(len(letters) - step, 1) if letters else 0, step):
+            for inner in self.model.decode(letters[start : start + LONGEST_WORD], spaced=True).split():
+                found += self._named(inner)
+        return tuple(set(found))
+
+    def _hidden(self, word: str) -> tuple:
+        """Features of what a word of bounded length may hide."""
+        found: tuple = ()
+        if HIDDEN.search(word):
+            plain = word if word.isalnum() else EDGES.sub("", word)
             letters = "".join(c for c in word if c.isalnum() or c in SOUNDS_LIKE)
             inner = "".join(c for c in plain if c.isalnum() or c in SOUNDS_LIKE)
             for written in {letters, inner} - {"", plain if plain.isalpha() and not HIDDEN.search(plain) else ""}:
                 found += self._named(self.model.decode(written))
-        return tuple(set(found))
+        return found
 
     def _named(self, word: str) -> tuple:
         if not word or (self.wanted is not None and word[: PREFIXES[0]] not in self.heads):

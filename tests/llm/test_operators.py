@@ -285,6 +285,13 @@ def test_spaced_letters_with_signs_and_repetition(written):
     assert found & {"=idiot", "=stupid"}
 
 
+@pytest.mark.parametrize("written", ["i" * 20 + "d" + "i" * 20 + "ot", "-".join("idiot" * 4), "river-stone-river-stone-river-1d10t", "river" * 7 + "idiot" + "stone" * 3])
+def test_long_words_are_read_in_pieces(written):
+    """Made-up spellings of an insult in words of more than 30 characters."""
+    grams = Counter(g for word in ["idiot", "river", "stone"] * 50 for g in toxicity.trigrams(word))
+    assert "=idiot" in toxicity.Reader(toxicity.CharacterModel(grams)).features(f"river {written} stone")
+
+
 def test_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(9)
