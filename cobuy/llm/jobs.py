@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobuy.llm import decontamination, lines, neighbours, packing, passages, personal_data, ppm, simhash, token_counts, toxicity
+from cobuy.llm import decontamination, exact_copies, hard_negatives, lines, neighbours, packing, passages, personal_data, ppm, simhash, source_terms, token_counts, toxicity
+from cobuy.llm.text import lower_a_to_z
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -94,3 +95,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items and how much of them."""
     return decontamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source's terms depart from its language and from the language's other sources."""
+    return source_terms.source_divergence(read(spark, folder, "documents"), top_terms=200)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th vector; a seventh of the labels is changed, as noise to learn from."""
+    vectors, wrong = read(spark, folder, "embeddings"), F.col("vec_id") % 7 == 0
+    vectors = vectors.withColumn("label", F.when(wrong, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(vectors, anchor=F.col("vec_id") % 50 == 0)
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, which one stays, and a digest of the text."""
+    docs = read(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", F.sha2(lower_a_to_z("text"), 256).alias("text_sha256"))
+    return exact_copies.exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

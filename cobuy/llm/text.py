@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that a task turns into Python objects at a time.  One longer document is a piece of its own.
@@ -24,6 +25,13 @@ def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> I
                 yield batch.slice(start, end - start)
 
 
+def lower_a_to_z(text: str | Column) -> Column:
+    """The text with A to Z in lower case and all else unchanged; null reads as empty."""
+    text = F.coalesce(text, F.lit(""))
+    ascii_only = F.octet_length(text) == F.char_length(text)  # there, the faster function does the same
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """Texts as UTF-8 bytes; null reads as empty."""
     return pc.fill_null(column, "").cast(pa.binary()).to_pylist()
