@@ -26,6 +26,8 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 3
 # Text whose chunks a task counts together.
 COUNTED_BYTES = 16 << 20
+# Terms times sources whose shares a task holds at a time.
+MATRIX_CELLS = 1 << 20
 
 # The same report (DuckDB), from every term of every document and all pairs of sources.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -76,12 +78,18 @@ def source_divergence(docs: DataFrame, top_terms: int = 200) -> DataFrame:
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = materialize(term_counts(docs))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"))
-    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left")
-    sources = materialize(sources.na.fill(0).selectExpr("*", f"CASE WHEN n_terms > 0 THEN {_share('0')} END AS rare"))
-    shares = counts.join(sources, ["lang", "source"]).selectExpr("lang", "source", "term", "n", "rare", f"{_share('n')} AS p")
-
-    found = _pair_values(sources, shares).unionByName(_term_values(counts, terms, shares))
+    terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("n").alias("lang_total"))
+    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(terms, "lang", "left").na.fill(0)
+    place = Window.partitionBy("lang").orderBy("source")
+    sources = materialize(sources.withColumn("place", F.row_number().over(place) - 1))
+    shares = counts.join(sources, ["lang", "source"]).selectExpr("*", f"{_share('n', 'total')} AS p")
+    cells = F.collect_list(F.struct("place", "source", "p")).alias("cells")  # at most one for each source
+    shares = shares.groupBy("lang", "term").agg(cells, F.sum("n").alias("n"), F.first("lang_total").alias("lang_total"), F.first("n_terms").alias("n_terms"))
+    shares = materialize(shares.selectExpr("lang", "term", "cells", f"{_share('n', 'lang_total')} AS q"))
+
+    own = shares.selectExpr("lang", "term AS item", "q", "inline(cells)").where("p > q")
+    own = own.selectExpr("lang", "source", "'term' AS part", "item", "(p - q) * (p - q) div q AS value")
+    found = own.unionByName(_pair_values(sources, shares))
     best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = found.withColumn("rank", F.row_number().over(best))
     return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top_terms)).select("lang", "source", "part", "item", "value", "rank")
@@ -89,85 +97,96 @@ def source_divergence(docs: DataFrame, top_terms: int = 200) -> DataFrame:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences ``n`` of the common terms of each ``lang`` in each ``source``; no column may hold nulls."""
-    chunks = (
-        docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("doc"))
-        .mapInArrow(_count_chunks, "lang string, source string, chunk string, n long, n_docs long, first long, last long")
-        .groupBy("chunk", "lang", "source")
-        .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    chunks = docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("doc")).mapInArrow(
+        _count_chunks, "lang string, source string, chunk string, n long, n_docs long, first long, last long"
     )
-    chunks = materialize(chunks)
+    # Dealt by the chunk alone, all further steps on chunks find their rows in place.
+    chunks = chunks.repartition("chunk").groupBy("chunk", "lang", "source")
+    chunks = chunks.agg(*(f(c).alias(c) for f, c in ((F.sum, "n"), (F.sum, "n_docs"), (F.min, "first"), (F.max, "last"))))
     found = F.regexp_extract_all(lower_a_to_z("chunk"), F.lit(TERM), F.lit(0))
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    usage = chunks.join(terms, "chunk")
-    # Common chunks stand for three documents that no other chunk has; rare ones name all of theirs.
-    several = F.array(*(F.lit(-i).cast("long") for i in range(1, MIN_DOCS + 1)))
-    seen = usage.select("lang", "term", F.explode(F.when(F.col("n_docs") >= MIN_DOCS, several).otherwise(F.array("first", "last"))).alias("doc"))
-    common = seen.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= MIN_DOCS)
-    counts = usage.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-    return counts.join(common, ["lang", "term"], "left_semi")
+    terms = chunks.select("chunk").distinct().select("chunk", found.alias("terms")).where(F.size("terms") > 0)
+    usage = chunks.join(terms.hint("shuffle_hash"), "chunk").withColumn("term", F.explode("terms")).drop("chunk", "terms")
+    usage = materialize(usage)
+    # A common chunk settles its terms; rare ones name all their documents.
+    docs_of = F.when(F.col("n_docs") >= MIN_DOCS, F.array(F.lit(-1).cast("long"))).otherwise(F.array_distinct(F.array("first", "last")))
+    seen = usage.where("n_docs > 0").select("lang", "term", F.explode(docs_of).alias("doc"))
+    common = seen.groupBy("lang", "term").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("least"))
+    common = common.where((F.col("docs") >= MIN_DOCS) | (F.col("least") < 0))
+    return usage.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(common, ["lang", "term"], "left_semi")
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences by chunk, language and source.  The first source of a language has all its documents."""
     for piece in pieces(batches, COUNTED_BYTES):
         split = pc.ascii_split_whitespace(piece.column("text"))
         chunks = split.flatten().dictionary_encode()
         if not len(chunks):
             continue
-        names: dict[tuple[str, str], int] = {}
-        rows = zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist(), strict=True)
-        group = np.array([names.setdefault(name, len(names)) for name in rows])
+        rows = list(zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist(), strict=True))
+        names = sorted(set(rows))
+        places = {name: i for i, name in enumerate(names)}
+        group = np.array([places[row] for row in rows])
+        langs = np.unique([name[0] for name in names], return_inverse=True)[1]
         row = pc.list_parent_indices(split).to_numpy()
-        # One key for each chunk, source and document, then one for each chunk and source.
+        # One key for each chunk, source and document; they come sorted.
         key = (chunks.indices.to_numpy().astype(np.int64) * len(names) + group[row]) * piece.num_rows + row
         key, n = np.unique(key, return_counts=True)
         cell, row = np.divmod(key, piece.num_rows)
         start = np.flatnonzero(np.diff(cell, prepend=-1))
-        end = np.append(start[1:], len(cell))
         chunk, of = np.divmod(cell[start], len(names))
+        first = np.flatnonzero((np.diff(chunk, prepend=-1) != 0) | (np.diff(langs[of], prepend=-1) != 0))
+        doc, begin = piece.column("doc").to_numpy()[row], start[first]
+        known = np.zeros(len(start), bool)
+        known[first] = True
+        n_docs, least, most = np.zeros((3, len(start)), np.int64)
+        n_docs[first] = np.diff(begin, append=len(cell))
+        least[first], most[first] = np.minimum.reduceat(doc, begin), np.maximum.reduceat(doc, begin)
         lang, source = (pa.array([name[i] for name in names]).take(pa.array(of)) for i in (0, 1))
-        doc = piece.column("doc").to_numpy()
-        # Documents are numbered in the order of their rows.
-        numbers = [np.add.reduceat(n, start), end - start, doc[row[start]], doc[row[end - 1]]]
+        columns = [np.add.reduceat(n, start), n_docs, pa.array(least, mask=~known), pa.array(most, mask=~known)]
         yield pa.RecordBatch.from_arrays(
-            [lang, source, chunks.dictionary.take(pa.array(chunk)), *map(pa.array, numbers)],
+            [lang, source, chunks.dictionary.take(pa.array(chunk)), *map(pa.array, columns)],
             ["lang", "source", "chunk", "n", "n_docs", "first", "last"],
         )
 
 
-def _share(n: str) -> str:
-    return f"1 + 1000000000 * ({n} + 1) div (total + n_terms)"
-
-
-def _gap(p: str, q: str) -> str:
-    return f"(({p} - {q}) * ({p} - {q}) div {q})"
-
-
-def _term_values(counts: DataFrame, terms: DataFrame, shares: DataFrame) -> DataFrame:
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    total = whole.groupBy("lang").agg(F.sum("n").alias("total"))
-    whole = whole.join(total.join(terms, "lang"), "lang").selectExpr("lang", "term", f"{_share('n')} AS q")
-    more = shares.join(whole, ["lang", "term"]).where("p > q")
-    return more.selectExpr("lang", "source", "'term' AS part", "term AS item", f"{_gap('p', 'q')} AS value")
+def _share(n: str, total: str) -> str:
+    return f"1 + 1000000000 * ({n} + 1) div ({total} + n_terms)"
 
 
 def _pair_values(sources: DataFrame, shares: DataFrame) -> DataFrame:
-    """Sums over all terms for every two sources, from the terms that they do have.
+    """The sum over all terms of the gaps between every two sources of a language.
 
-    A term that neither source has adds the same value each time.  So the sum starts as if both
-    lacked all terms, is corrected for the terms of the one and of the other, and once more for those
-    of both.  The terms of one source are taken together where they occur equally often.
+    Each task adds up the terms it reads in a square of the language's sources, which is as large
+    as the report on that language.
     """
-    other = sources.selectExpr("lang", "source AS item", "rare AS other_rare")
-    pairs = sources.join(other, "lang").where("source != item")
-    neither = pairs.selectExpr("lang", "source", "item", f"coalesce(n_terms * {_gap('rare', 'other_rare')}, 0) AS value")
-    alike = shares.groupBy("lang", "source", "rare", "p").agg(F.count("*").alias("terms")).join(other, "lang").where("source != item")
-    both_rare = _gap("rare", "other_rare")
-    own = alike.selectExpr("lang", "source", "item", f"terms * ({_gap('p', 'other_rare')} - {both_rare}) AS value")
-    # The same rows, read with the roles exchanged.
-    theirs = alike.selectExpr("lang", "item AS source", "source AS item", f"terms * ({_gap('other_rare', 'p')} - {_gap('other_rare', 'rare')}) AS value")
-    second = shares.selectExpr("lang", "term", "source AS item", "rare AS other_rare", "p AS q")
-    both = shares.join(second, ["lang", "term"]).where("source != item")
-    both = both.selectExpr("lang", "source", "item", f"{_gap('p', 'q')} - {_gap('p', 'other_rare')} - {_gap('rare', 'q')} + {both_rare} AS value")
-    values = neither.union(own).union(theirs).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    return values.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
+    pairs = sources.join(sources.selectExpr("lang", "source AS item", "place AS other"), "lang").where("source != item")
+    rare: dict[str, list[int]] = {}
+    listed = sources.where("n_terms > 0").selectExpr("lang", "place", f"{_share('0', 'total')} AS p").orderBy("lang", "place")
+    for row in listed.collect():
+        rare.setdefault(row["lang"], []).append(row["p"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            names = np.array(batch.column("lang").to_pylist(), object)
+            for lang in set(names):
+                lacking = np.array(rare[lang])
+                total = sums.setdefault(lang, np.zeros((len(lacking), len(lacking)), np.int64))
+                terms = batch.filter(pa.array(names == lang))
+                step = max(1, MATRIX_CELLS // len(lacking))
+                for i in range(0, terms.num_rows, step):
+                    part = terms.slice(i, step)
+                    p = np.tile(lacking, (part.num_rows, 1))
+                    p[pc.list_parent_indices(part.column("place")), part.column("place").flatten()] = part.column("p").flatten()
+                    for place in range(len(lacking)):
+                        total[place] += ((p[:, [place]] - p) ** 2 // p).sum(0)
+        for lang, total in sums.items():
+            place, other = np.indices(total.shape)
+            columns = [pa.array([lang] * total.size), *(pa.array(c.ravel()) for c in (place, other, total))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "place", "other", "value"])
+
+    sums = shares.select("lang", F.col("cells.place").alias("place"), F.col("cells.p").alias("p"))
+    sums = sums.mapInArrow(add_up, "lang string, place long, other long, value long")
+    sums = sums.groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
+    values = pairs.join(sums, ["lang", "place", "other"], "left")
+    return values.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
