@@ -25,7 +25,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # of a chunk tell all its documents apart as long as there are fewer.
 MIN_DOCS = 3
 # Text whose chunks a task counts together.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 32 << 20
 # Terms times sources whose shares a task holds at a time.
 MATRIX_CELLS = 1 << 20
 
@@ -103,10 +103,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
     # Dealt by the chunk alone, all further steps on chunks find their rows in place.
     chunks = chunks.repartition("chunk").groupBy("chunk", "lang", "source")
     chunks = chunks.agg(*(f(c).alias(c) for f, c in ((F.sum, "n"), (F.sum, "n_docs"), (F.min, "first"), (F.max, "last"))))
+    cells = F.collect_list(F.struct("lang", "source", "n", "n_docs", "first", "last")).alias("cells")  # at most one for each source
     found = F.regexp_extract_all(lower_a_to_z("chunk"), F.lit(TERM), F.lit(0))
-    terms = chunks.select("chunk").distinct().select("chunk", found.alias("terms")).where(F.size("terms") > 0)
-    usage = chunks.join(terms.hint("shuffle_hash"), "chunk").withColumn("term", F.explode("terms")).drop("chunk", "terms")
-    usage = materialize(usage)
+    terms = chunks.groupBy("chunk").agg(cells).select("cells", F.explode(found).alias("term"))
+    usage = materialize(terms.select("term", F.inline("cells")))
     # A common chunk settles its terms; rare ones name all their documents.
     docs_of = F.when(F.col("n_docs") >= MIN_DOCS, F.array(F.lit(-1).cast("long"))).otherwise(F.array_distinct(F.array("first", "last")))
     seen = usage.where("n_docs > 0").select("lang", "term", F.explode(docs_of).alias("doc"))
@@ -128,10 +128,16 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         group = np.array([places[row] for row in rows])
         langs = np.unique([name[0] for name in names], return_inverse=True)[1]
         row = pc.list_parent_indices(split).to_numpy()
-        # One key for each chunk, source and document; they come sorted.
-        key = (chunks.indices.to_numpy().astype(np.int64) * len(names) + group[row]) * piece.num_rows + row
-        key, n = np.unique(key, return_counts=True)
-        cell, row = np.divmod(key, piece.num_rows)
+        # One key for each chunk, source and document.
+        key = chunks.indices.to_numpy().astype(np.int64)
+        key *= len(names)
+        key += group[row]
+        key *= piece.num_rows
+        key += row
+        key.sort()
+        begin = np.flatnonzero(np.diff(key, prepend=-1))
+        n = np.diff(begin, append=len(key))
+        cell, row = np.divmod(key[begin], piece.num_rows)
         start = np.flatnonzero(np.diff(cell, prepend=-1))
         chunk, of = np.divmod(cell[start], len(names))
         first = np.flatnonzero((np.diff(chunk, prepend=-1) != 0) | (np.diff(langs[of], prepend=-1) != 0))
