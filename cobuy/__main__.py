@@ -7,6 +7,7 @@ Commands:
   similarity pairs (the daily run);
 * ``recommend-all WAREHOUSE OUTPUT [--limit K]``: write every product's ranked neighbours from
   the published pairs, sorted by product so that lookups can skip row groups;
+* ``changes WAREHOUSE OUTPUT [--limit K]``: write the lists that the latest publication changed;
 * ``profile WAREHOUSE``: print the input profile;
 * ``stream LINES ORDERS CHECKPOINT STATE WAREHOUSE``: keep the published pairs current from
   Parquet files of order lines and orders as they land.
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from cobuy.operators.profile import dataset_profile
 from cobuy.operators.recommend import recommend_all
 from cobuy.plans.incremental import IncrementalSimilarity
-from cobuy.plans.refresh import SIMILARITY_TABLE, daily_refresh
+from cobuy.plans.refresh import SIMILARITY_TABLE, daily_refresh, published_changes
 from cobuy.session import build_session
 from cobuy.sources.schemas import DECLARED_DDL
 from cobuy.sources.store import TableStore
@@ -57,6 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     batch.add_argument("output")
     batch.add_argument("--limit", type=int, default=5)
 
+    changes = sub.add_parser("changes", help="write the lists that the latest publication changed")
+    changes.add_argument("warehouse")
+    changes.add_argument("output")
+    changes.add_argument("--limit", type=int, default=5)
+
     prof = sub.add_parser("profile", help="print the input profile")
     prof.add_argument("warehouse")
 
@@ -91,6 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         ranked.repartitionByRange("product_id").sortWithinPartitions("product_id", "rank").write.mode(
             "errorifexists"
         ).parquet(args.output)
+    elif args.command == "changes":
+        published_changes(TableStore(spark, args.warehouse), args.limit).write.mode("errorifexists").parquet(args.output)
     elif args.command == "stream":
         lines_schema = StructType.fromDDL(DECLARED_DDL["order_items"])
         orders_schema = StructType.fromDDL(DECLARED_DDL["orders"])

@@ -25,17 +25,17 @@ from pyspark.sql.types import ArrayType, DataType
 from cobuy.operators.similarity import KEPT_PAIRS_CTE
 
 # The item_similarity pairs seen from both ends.
-_DIRECTED_CTE = KEPT_PAIRS_CTE + """, directed AS (
+DIRECTED_CTE = KEPT_PAIRS_CTE + """, directed AS (
   SELECT product_id_1 AS product_id, product_id_2 AS recommended_id, similarity FROM kept
   UNION ALL
   SELECT product_id_2 AS product_id, product_id_1 AS recommended_id, similarity FROM kept)
 """
 
 # Each stored pair as two directed neighbour rows.
-PAIR_BOTH_DIRECTIONS_SQL = _DIRECTED_CTE + "SELECT product_id, recommended_id, similarity FROM directed"
+PAIR_BOTH_DIRECTIONS_SQL = DIRECTED_CTE + "SELECT product_id, recommended_id, similarity FROM directed"
 
 # The five best neighbours of every product, ranked from 1.
-RECOMMEND_BATCH_SQL = _DIRECTED_CTE + """SELECT product_id, rank, recommended_id, similarity FROM (
+RECOMMEND_BATCH_SQL = DIRECTED_CTE + """SELECT product_id, rank, recommended_id, similarity FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY product_id
                                     ORDER BY similarity DESC, recommended_id ASC) AS INTEGER) AS rank
   FROM directed)
@@ -45,15 +45,15 @@ WHERE rank <= 5"""
 _PROBE = "(SELECT min(product_id_1) FROM kept)"
 
 # Pairs with the probe product at either end.
-PAIRS_FOR_PRODUCT_SQL = _DIRECTED_CTE + f"""SELECT product_id_1, product_id_2, similarity FROM kept
+PAIRS_FOR_PRODUCT_SQL = DIRECTED_CTE + f"""SELECT product_id_1, product_id_2, similarity FROM kept
 WHERE product_id_1 = {_PROBE} OR product_id_2 = {_PROBE}"""
 
 # Neighbours of the probe product with their scores.
-OTHER_ENDPOINT_SQL = _DIRECTED_CTE + f"""SELECT recommended_id, similarity FROM directed
+OTHER_ENDPOINT_SQL = DIRECTED_CTE + f"""SELECT recommended_id, similarity FROM directed
 WHERE product_id = {_PROBE}"""
 
 # The five best pairs of the probe product, ranked from 1.
-TOP_SIMILAR_PAIRS_SQL = _DIRECTED_CTE + f"""SELECT rank, product_id_1, product_id_2, similarity FROM (
+TOP_SIMILAR_PAIRS_SQL = DIRECTED_CTE + f"""SELECT rank, product_id_1, product_id_2, similarity FROM (
   SELECT CAST(row_number() OVER (ORDER BY similarity DESC,
            CASE WHEN product_id_1 = {_PROBE} THEN product_id_2 ELSE product_id_1 END ASC) AS INTEGER) AS rank,
          product_id_1, product_id_2, similarity
@@ -62,13 +62,13 @@ WHERE rank <= 5"""
 
 
 # The lookup for the probe product: its five best neighbours, best first, as one list.
-RECOMMEND_SIMILAR_SQL = _DIRECTED_CTE + f"""SELECT {_PROBE} AS product_id,
+RECOMMEND_SIMILAR_SQL = DIRECTED_CTE + f"""SELECT {_PROBE} AS product_id,
        coalesce((SELECT list(recommended_id ORDER BY similarity DESC, recommended_id ASC)
                  FROM (SELECT * FROM directed WHERE product_id = {_PROBE}
                        ORDER BY similarity DESC, recommended_id ASC LIMIT 5)), []) AS recommendations"""
 
 # A list for every distinct catalogue product; empty where it has no neighbour.
-RECOMMEND_BATCH_LISTS_SQL = _DIRECTED_CTE + """, ranked AS (
+RECOMMEND_BATCH_LISTS_SQL = DIRECTED_CTE + """, ranked AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id
                                  ORDER BY similarity DESC, recommended_id ASC) AS rank
@@ -228,3 +228,23 @@ def recommend_lists(
 def similarity_preview(pairs: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` pairs ordered by ``(product_id_1, product_id_2)``."""
     return pairs.orderBy("product_id_1", "product_id_2").limit(n)
+
+
+def changed_lists(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The products whose ranked neighbours differ between two results of :func:`recommend_all`.
+
+    Returns ``(product_id, change, previous_recommendations, current_recommendations)``.  ``change``
+    is ``added`` where there was no list before, ``removed`` where there is none now, and else
+    ``changed``: other members or another order.  A product whose scores alone moved has no row.
+    Putting the current lists in place of the previous ones turns the one state into the other.
+    """
+
+    def lists(ranked: DataFrame, name: str) -> DataFrame:
+        rows = F.sort_array(F.collect_list(F.struct("rank", "recommended_id")))
+        return ranked.groupBy("product_id").agg(rows["recommended_id"].alias(name))
+
+    names = ["previous_recommendations", "current_recommendations"]
+    both = lists(previous, names[0]).join(lists(current, names[1]), "product_id", "full_outer")
+    before, now = (F.coalesce(F.col(name), F.array().cast(both.schema[name].dataType)) for name in names)
+    change = F.when(F.size(before) == 0, "added").when(F.size(now) == 0, "removed").otherwise("changed")
+    return both.where(before != now).select("product_id", change.alias("change"), before.alias(names[0]), now.alias(names[1]))

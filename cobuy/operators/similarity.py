@@ -108,8 +108,8 @@ LEFT JOIN scored s ON CAST(t.den * t.den AS HUGEINT) * s.dot * s.dot
 GROUP BY t.threshold""",
 )
 
-# Pairs with cosine >= 0.1 over every product with at least 5 lines (no cap).
-ITEM_SIMILARITY_UNCAPPED_SQL = _pairs_sql(
+# The CTEs up to ``scored`` over every product with at least 5 lines (no cap).
+UNCAPPED_SCORES_CTE = _pairs_sql(
     """
 WITH popular AS (
   SELECT product_id FROM order_items GROUP BY product_id HAVING count(*) >= 5),
@@ -120,7 +120,12 @@ cells AS (
     AND i.product_id IN (SELECT product_id FROM popular WHERE product_id IS NOT NULL)
   GROUP BY o.customer_id, i.product_id)
 """,
-    "SELECT product_id_1, product_id_2, similarity FROM scored WHERE 100 * dot * dot >= ss_1 * ss_2",
+    "",
+)
+
+# Pairs with cosine >= 0.1 over those products.
+ITEM_SIMILARITY_UNCAPPED_SQL = UNCAPPED_SCORES_CTE + (
+    "SELECT product_id_1, product_id_2, similarity FROM scored WHERE 100 * dot * dot >= ss_1 * ss_2"
 )
 
 # Pairs with cosine >= 0.1 with the person (customer_unique_id) as the user key.

@@ -8,12 +8,16 @@ all the logic lives in :mod:`cobuy.operators`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobuy import tables as T
 from cobuy.operators import approx as A
+from cobuy.operators import coverage as CO
 from cobuy.operators import cross_selling as X
+from cobuy.operators import customers as CU
 from cobuy.operators import interactions as I
 from cobuy.operators import matrix as M
 from cobuy.operators import popularity as P
@@ -21,9 +25,10 @@ from cobuy.operators import profile as PR
 from cobuy.operators import recommend as R
 from cobuy.operators import similarity as S
 from cobuy.operators import validation as V
-from cobuy.session import materialize
+from cobuy.plans.keyed_load import keyed_load as load_under_keys
+from cobuy.session import materialize, shared_folder
 from cobuy.sources import fs
-from cobuy.sources.store import read_query
+from cobuy.sources.store import TableStore, read_query
 
 MIN_PURCHASES = 5
 MAX_PRODUCTS = 1000
@@ -244,6 +249,24 @@ def similarity_preview(spark: SparkSession, folder: str) -> DataFrame:
     return R.similarity_preview(similarity_pairs(spark, folder), 5)
 
 
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best products that each customer has not bought, from the neighbours of what they bought."""
+    orders, items = _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS)
+    return CU.customer_recommendations(orders, items, MIN_PURCHASES, MAX_PRODUCTS, THRESHOLD, LIMIT)
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the customers' lists, and of best-sellers, among the purchases of the last 90 days."""
+    orders, items = _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS)
+    return CU.backtest(orders, items, 90, MIN_PURCHASES, MAX_PRODUCTS, THRESHOLD, LIMIT)
+
+
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of products and order lines with recommendations, for four caps and five thresholds."""
+    tables = (_read(spark, folder, t) for t in (T.ORDERS, T.ORDER_ITEMS, T.PRODUCTS))
+    return CO.recommendation_coverage(*tables, min_purchases=MIN_PURCHASES)
+
+
 # --- profiles and checks -----------------------------------------------------------------
 
 
@@ -381,6 +404,14 @@ WHERE order_status = 'canceled'
 """
 
 
+def keyed_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the export's tables under their declared keys into ``warehouse``, by default a new folder
+    beside the session's intermediate tables, and report what was stored, copied and set aside."""
+    store = TableStore(spark, warehouse or f"{shared_folder(spark)}/keyed-{uuid.uuid4().hex}")
+    tables = {T.EXPORT_NAMES[name]: _read(spark, folder, name) for name in PR.DECLARED_KEYS}
+    return load_under_keys(store, tables, {T.EXPORT_NAMES[name]: key for name, key in PR.DECLARED_KEYS.items()})
+
+
 def table_scan(spark: SparkSession, folder: str, status: str = "canceled") -> DataFrame:
     """Orders with one status, through a parameterised query that binds the status as a value."""
     return read_query(

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from cobuy import tables as T
 from cobuy.operators.popularity import popular_products
 from cobuy.operators.profile import dataset_profile
+from cobuy.operators.recommend import changed_lists, recommend_all
 from cobuy.operators.similarity import item_similarity
 from cobuy.operators.validation import assert_valid_pairs
 from cobuy.session import materialize
@@ -76,6 +78,19 @@ def publish_similarity(
     return store.replace(columns, name, check=lambda written: assert_valid_pairs(written, float(threshold)))
 
 
+def published_changes(store: TableStore, limit: int = 5, name: str = SIMILARITY_TABLE) -> DataFrame:
+    """The products whose recommendations the latest publication changed (see :func:`changed_lists`).
+
+    Compares the two newest snapshots, so that whatever serves the lists replaces only these.  After
+    the first publication every list is new.
+    """
+    newest = [store.spark.read.parquet(path) for path in islice(store.snapshots(name), 2)]
+    if not newest:
+        raise FileNotFoundError(f"table {name!r} has never been published under {store.root}")
+    current, previous = newest[0], newest[1] if len(newest) > 1 else newest[0].limit(0)
+    return changed_lists(recommend_all(previous, limit), recommend_all(current, limit))
+
+
 def log_profile(store: TableStore) -> dict:
     """Compute the input profile, log it and return it as a dict (one small job)."""
     row = dataset_profile(

@@ -51,11 +51,14 @@ class TableStore:
 
     def current_path(self, name: str) -> str | None:
         """The newest committed snapshot of ``name``, or ``None``."""
+        return next(self.snapshots(name), None)
+
+    def snapshots(self, name: str) -> Iterator[str]:
+        """The committed snapshots of ``name``, newest first."""
         entries = fs.glob(self.spark, f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}*")
         for entry in sorted((e for e in entries if e.is_dir), key=lambda e: e.name, reverse=True):
             if fs.exists(self.spark, f"{entry.path}/_SUCCESS"):
-                return entry.path
-        return None
+                yield entry.path
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
