@@ -12,7 +12,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -255,20 +255,38 @@ def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, rounds: int =
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every text; null reads as empty."""
-    name = uuid.uuid4().hex
+    scores = _scorer(model)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(scores(piece))], ["doc_id", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, score double")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.7) -> DataFrame:
+    """The rows whose text scores below ``toxic_from``, whole and in one pass; null reads as empty."""
+    scores = _scorer(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield piece.filter(pa.array(scores(piece) < toxic_from))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _scorer(model: ToxicityModel) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function that scores the texts of a batch; tasks of one worker share what it has read."""
+    name = uuid.uuid4().hex
+
+    def scores(piece: pa.RecordBatch) -> np.ndarray:
         if name not in _readers:
             _readers.clear()
             _readers[name] = Reader(model.characters, model.features)
         reader, weights = _readers[name], model.weights.tolist()
-        for piece in pieces(batches):
-            sums = [
-                model.intercept + sum(sorted(weights[i] for i in reader.features(text)))
-                for text in as_strings(piece.column("text"))
-            ]
-            values = 1 / (1 + np.exp(-np.array(sums, np.float64)))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(values)], ["doc_id", "score"])
+        texts = as_strings(piece.column("text"))
+        sums = [model.intercept + sum(sorted(weights[i] for i in reader.features(text))) for text in texts]
+        return 1 / (1 + np.exp(-np.array(sums, np.float64)))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, score double")
+    return scores
