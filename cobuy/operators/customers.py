@@ -52,9 +52,8 @@ hits AS (
   SELECT 'similar' AS method, (SELECT count(*) FROM targets t JOIN offered s ON s.customer_id = t.customer_id AND s.recommended_id = t.product_id) AS n_hits
   UNION ALL
   SELECT 'popular', (SELECT count(*) FROM targets JOIN best USING (customer_id, product_id)))
-SELECT method, (SELECT count(DISTINCT customer_id) FROM targets) AS n_customers, (SELECT count(*) FROM targets) AS n_targets,
-       n_hits, CASE WHEN n_targets > 0 THEN n_hits / n_targets END AS recall
-FROM hits"""
+SELECT method, n_customers, n_targets, n_hits, CASE WHEN n_targets > 0 THEN n_hits / n_targets END AS recall
+FROM hits, (SELECT count(DISTINCT customer_id) AS n_customers, count(*) AS n_targets FROM targets)"""
 
 
 def recommend_to_customers(cells: DataFrame, pairs: DataFrame, limit: int = 5) -> DataFrame:

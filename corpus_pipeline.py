@@ -17,25 +17,33 @@ TOXIC_FROM = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic under a model of the labelled ones."""
-    scores = toxicity.score(docs, toxicity.fit(docs, read(spark, sf_dir, "labels")))
-    return _without(docs, scores.where(F.col("score") >= TOXIC_FROM))
+    """Drop documents that score as toxic under a model of the labelled ones.
+
+    Null texts read as empty, and repeated rows are judged alike.
+    """
+    return toxicity.keep_clean(docs, toxicity.fit(docs, read(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that an earlier document has; every document stays, if shorter."""
-    kept = lines.remove_repeated_lines(docs)
-    changed = {"n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")}
-    return kept.withColumns({c: e for c, e in changed.items() if c in docs.columns}).select(docs.columns)
+    """Take out lines that an earlier document has; every document stays, if shorter or empty.
+
+    Null texts stay null.  ``n_chars`` follows the text; all other columns stay as they are.
+    """
+    own = {name: f"own {name}" for name in ("n_lines", "n_removed") if name in docs.columns}
+    kept = lines.remove_repeated_lines(docs.withColumnsRenamed(own))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", length.cast("long"))
+    return kept.select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; null and empty texts form one."""
     return _without(docs, simhash.near_copies(docs).where("doc_id != component_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts hold none."""
     return _without(docs, decontamination.contained_items(docs, read(spark, sf_dir, "benchmark")))
 
 
