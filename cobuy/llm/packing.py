@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cobuy.llm.text import as_bytes, lists, pieces
+from cobuy.llm.text import as_bytes, kept_by_worker, lists, pieces
 from cobuy.session import materialize
 
 # Words whose ids a task remembers.  Past this many it starts afresh, which changes no result.
@@ -28,8 +28,6 @@ MARKS = b".,;:!?*#$%&"
 # Pieces of one length that are numbered in one task.
 NUMBERED_ROWS = 250_000
 
-_caches: dict[int, dict[bytes, bytes]] = {}
-
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Tokenize every text (null: empty), append ``end_id``, and cut what exceeds ``capacity``.
@@ -72,9 +70,10 @@ def word_encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    known = _caches.setdefault(hash(definition), {})
+    tokenizer, whole = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # lower case can turn other text into their strings
+    special = [token.content.encode() for token in whole.get_added_tokens_decoder().values() if token.special]
+    known: dict[bytes, bytes] = kept_by_worker(f"word ids {hash(definition)}", dict)
 
     def learn(words: Iterable[bytes]) -> None:
         new = [w for w in words if w not in known]
@@ -93,7 +92,12 @@ def word_encoder(definition: str):
         cut = {w: len(head) for w in new if (head := w.rstrip(MARKS)) != w and head[-1:].isalnum()}
         learn(new.difference(cut).union({w[:n] for w, n in cut.items()}, {w[n:] for w, n in cut.items()}))
         known.update((w, known[w[:n]] + known[w[n:]]) for w, n in cut.items())
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        ids = [b"".join(map(known.__getitem__, w)) for w in words]
+        # Special tokens are found in the text as it is written, also inside a word.
+        for i, text in enumerate(texts):
+            if any(string in text for string in special):
+                ids[i] = np.array(whole.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
     return encode
 
@@ -101,10 +105,11 @@ def word_encoder(definition: str):
 def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of ``items`` a ``sequence_id`` and its ``offset`` there.
 
-    ``items`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); all its columns stay.
+    ``items`` has the columns of :func:`token_pieces`, ``length`` from 1 to ``capacity``; all stay, but
+    the results replace columns of their names.
     Rows in a sequence follow each other without gaps from offset 0.  An empty table stays empty.
     """
-    items = materialize(items)
+    items = materialize(items.drop("sequence_id", "offset"))
     counts = dict(items.groupBy("length").count().collect())  # at most `capacity` rows
     slots = plan(counts, capacity)
     shards = max(counts.values(), default=0) // NUMBERED_ROWS + 1

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,20 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 8 << 20
 
 
+_kept: dict[str, Any] = {}
+
+
+def kept_by_worker(name: str, build: Callable[[], Any]) -> Any:
+    """What all tasks of a Python worker share under ``name``, built by the first.
+
+    A worker outlives the operators that use it, so only the latest name is kept.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
+
+
 def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Split record batches so that each piece holds about ``max_bytes`` of column ``text``."""
     for batch in batches:

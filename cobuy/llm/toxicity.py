@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobuy.llm.text import as_strings, lists, pieces
+from cobuy.llm.text import as_strings, kept_by_worker, lists, pieces
 from cobuy.session import materialize
 
 # Letters that a written character can stand for.
@@ -39,8 +39,6 @@ LONG_RUN = re.compile(r"(.)\1{3,}")
 # Words a task remembers, and the longest one it decodes whole: longer ones are decoded in pieces.
 CACHED_WORDS = 500_000
 LONGEST_WORD = 30
-# The reader of this Python process, since Spark runs many tasks in one.
-_readers: dict[str, Reader] = {}
 # Cost of reading a repeated letter as one, and of a word ending among spaced letters.
 MERGE, BREAK = -2.5, -1.0
 
@@ -281,10 +279,8 @@ def _scorer(model: ToxicityModel) -> Callable[[pa.RecordBatch], np.ndarray]:
     name = uuid.uuid4().hex
 
     def scores(piece: pa.RecordBatch) -> np.ndarray:
-        if name not in _readers:
-            _readers.clear()
-            _readers[name] = Reader(model.characters, model.features)
-        reader, weights = _readers[name], model.weights.tolist()
+        reader = kept_by_worker(name, lambda: Reader(model.characters, model.features))
+        weights = model.weights.tolist()
         texts = as_strings(piece.column("text"))
         sums = [model.intercept + sum(sorted(weights[i] for i in reader.features(text))) for text in texts]
         return 1 / (1 + np.exp(-np.array(sums, np.float64)))
