@@ -9,9 +9,11 @@ sequences a length fills.  The pieces are then numbered within their length and
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from cobuy.session import materialize
 # Words whose ids a task remembers.  Past this many it starts afresh, which changes no result.
 CACHED_WORDS = 1_000_000
 MARKS = b".,;:!?*#$%&"
+# Byte-level vocabularies spell printable bytes as themselves, and the others as characters from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 # Pieces of one length that are numbered in one task.
 NUMBERED_ROWS = 250_000
 
@@ -74,9 +79,24 @@ def word_encoder(definition: str):
     tokenizer.encode_special_tokens = True  # lower case can turn other text into their strings
     special = [token.content.encode() for token in whole.get_added_tokens_decoder().values() if token.special]
     known: dict[bytes, bytes] = kept_by_worker(f"word ids {hash(definition)}", dict)
+    # Most words are small letters alone.  If the tokenizer only spells those as bytes before it looks
+    # for tokens, they can go to its vocabulary directly, which takes a third of the time.
+    probe = "abcdefghijklmnopqrstuvwxyzßéñ"
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    direct = normalizer is None or normalizer.normalize_str(probe) == probe
+    direct = direct and splitter is not None and [x for x, _ in splitter.pre_tokenize_str(probe)] == [_spelled(probe.encode())]
 
     def learn(words: Iterable[bytes]) -> None:
-        new = [w for w in words if w not in known]
+        new = []
+        for word in words:
+            if word in known:
+                continue
+            text = word.decode()
+            if direct and text.isalpha() and text.islower() and is_normalized("NFC", text):
+                ids = [token.id for token in model.tokenize(text if text.isascii() else _spelled(word))]
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                new.append(word)
         for i in range(0, len(new), 10_000):
             block = new[i : i + 10_000]
             found = tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
@@ -102,6 +122,10 @@ def word_encoder(definition: str):
     return encode
 
 
+def _spelled(word: bytes) -> str:
+    return word.decode("latin-1").translate(BYTE_LETTERS)
+
+
 def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of ``items`` a ``sequence_id`` and its ``offset`` there.
 

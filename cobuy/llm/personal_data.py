@@ -32,7 +32,7 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "ph
 LOOSE_FORM = r"[^\s@,;<>\"']{1,64}@[^\s@,;<>\"']{1,255}|(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,18}(?![0-9])"
 LOOSE_HINT = r"\S@\S|[0-9][\x20()./-]{0,2}[0-9][\x20()./-]{0,2}[0-9]"
 # A pattern is trusted above this share of known instances, if so many different ones are known.
-TRUST, SUPPORT, ROUNDS = 0.7, 5, 3
+TRUST, SUPPORT = 0.7, 5
 PATTERN_WORDS = 3
 # Characters on either side of a mention in which these words are looked for.
 CONTEXT_CHARS = 100
@@ -129,28 +129,30 @@ def _possible(kind: Column) -> Column:
     return F.when(kind == "email", email).otherwise(number)
 
 
-def discover(mentions: DataFrame, trust: float = TRUST, support: int = SUPPORT, rounds: int = ROUNDS) -> DataFrame:
-    """Give mentions without a ``kind`` the one that trusted patterns around them imply."""
+def discover(mentions: DataFrame, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
+    """Give mentions without a ``kind`` the one that trusted patterns around them imply.
+
+    Each turn scores the patterns with all that is known by then.  A pattern once trusted stays so,
+    and the search ends when a turn finds no further one.
+    """
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
-    learned = None
-    for _ in range(rounds):
-        graph = edges.withColumn("kind", F.col("seed"))
-        if learned is not None:
-            graph = edges.join(learned, "value", "left").withColumn("kind", F.coalesce("seed", "learned"))
+    trusted, graph = None, edges.withColumn("kind", F.col("seed"))
+    while True:
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS]
         scored = graph.groupBy("pattern").agg(*counts, F.count_if(F.col("kind").isNull()).alias("open"))
         best = F.greatest(*[F.struct(F.col(kind).alias("n"), F.lit(kind).alias("kind")) for kind in KINDS])
         # Open instances count half against a pattern, those of another kind in full.
         total = reduce(Column.__add__, [F.col(kind) for kind in KINDS]) + F.col("open") / 2 + 1
-        patterns = scored.select("pattern", best.alias("best"), (best["n"] / total).alias("trust"))
-        trusted = patterns.where((F.col("trust") >= trust) & (F.col("best.n") >= support))
-        offered = edges.where("seed IS NULL").join(trusted.select("pattern", F.col("best.kind").alias("kind"), "trust"), "pattern")
-        learned = materialize(
-            offered.where(_possible(F.col("kind")))
-            .groupBy("value")
-            .agg(F.max(F.struct("trust", "kind"))["kind"].alias("learned"), F.collect_set("pattern").alias("patterns"))
-        ).drop("patterns")
-    final = trusted.select("pattern", F.struct("trust", F.col("best.kind").alias("kind")).alias("new"))
+        patterns = scored.select("pattern", best["n"].alias("n"), best["kind"].alias("kind"), (best["n"] / total).alias("trust"))
+        earned = patterns.where((F.col("trust") >= trust) & (F.col("n") >= support)).select("pattern", "trust", "kind")
+        new = materialize(earned if trusted is None else earned.join(trusted, "pattern", "left_anti"))
+        trusted = new if trusted is None else trusted.union(new)
+        if new.isEmpty():
+            break
+        offered = edges.where("seed IS NULL").join(trusted, "pattern").where(_possible(F.col("kind")))
+        learned = offered.groupBy("value").agg(F.max(F.struct("trust", "kind"))["kind"].alias("learned"))
+        graph = edges.join(learned, "value", "left").withColumn("kind", F.coalesce("seed", "learned"))
+    final = trusted.select("pattern", F.struct("trust", "kind").alias("new"))
     at = ["doc_id", "version", "start", "end"]
     rows = mentions.where("kind IS NULL").select(*at, "value", F.explode("patterns").alias("pattern")).join(final, "pattern")
     return rows.where(_possible(F.col("new.kind"))).groupBy(at).agg(F.max("new")["kind"].alias("kind"))

@@ -1,28 +1,27 @@
 """Token counts under a unigram vocabulary, without tokenizing any word twice.
 
 The likeliest split of a word into pieces is found by dynamic programming over its prefixes, and
-words with a common beginning share those steps.  Each task keeps the distinct words it has met in
-a trie whose nodes hold the best score and the token count of their prefix.  A new word only adds
-the nodes it does not share.
+words with a common beginning share those steps.  Each task puts its new words into a trie whose
+nodes hold the best score and the token count of their prefix.  It goes through them in sorted order,
+so that it only holds the nodes on the way to the current word, and remembers the words' counts.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cobuy.llm.text import as_strings, pieces
+from cobuy.llm.text import as_strings, kept_by_worker, pieces
 
 WORD_START = "▁"
-# Nodes and words a task remembers.  Past this many it starts afresh, which changes no result.
-TRIE_NODES = 1_000_000
-# Tries of this Python process by vocabulary, since Spark runs many tasks in one.
-_tries: dict[str, tuple[TokenTrie, dict[str, int]]] = {}
+# Characters of the words a task remembers.  Past this many it starts afresh, which changes no result.
+CACHED_CHARS = 10_000_000
 
 
 def ranked_vocabulary(model_path: str) -> dict[str, float]:
@@ -50,41 +49,45 @@ class TokenTrie:
         least = min(vocabulary.values(), default=0.0)
         self.unknown = least - 10
         # Every ending of a piece, so that a search backwards stops where no piece can begin.
-        self.endings: dict[str, float | None] = {p[i:]: None for p in vocabulary for i in range(1, len(p))}
+        self.endings = {p[i:]: -math.inf for p in vocabulary for i in range(1, len(p))}
         self.endings |= {WORD_START: least} | vocabulary
-        self.clear()
+        self.known: dict[str, int] = {}
+        self.chars = 0
+
+    def add(self, words: Iterable[str]) -> None:
+        """Remember the tokens of each word's likeliest split; the fewest among equally likely ones."""
+        value_of, unknown = self.endings.get, self.unknown
+        # The path to the last word: the best score of each of its prefixes, and their tokens.
+        scores, tokens, last = array("d", [0.0]), array("q", [0]), ""
+        for word in sorted(words):
+            marked = WORD_START + word
+            shared = 0
+            for char, other in zip(marked, last, strict=False):
+                if char != other:
+                    break
+                shared += 1
+            del scores[shared + 1 :], tokens[shared + 1 :]
+            score, count = scores[shared], tokens[shared]
+            for end in range(shared + 1, len(marked) + 1):
+                start = end - 1
+                score += unknown
+                count += len(marked[start].encode())
+                while start >= 0 and (value := value_of(marked[start:end], 1.0)) <= 0:
+                    value += scores[start]
+                    if value > score or (value == score and tokens[start] + 1 < count):
+                        score, count = value, tokens[start] + 1
+                    start -= 1
+                scores.append(score)
+                tokens.append(count)
+            self.known[word], last = count, marked
+            self.chars += len(word)
 
     def clear(self) -> None:
-        self.root: tuple[float, int, dict] = (0.0, 0, {})  # best score, its tokens, next nodes
-        self.nodes = 0
-
-    def count(self, word: str) -> int:
-        """Tokens of the likeliest split; the fewest among equally likely ones."""
-        word = WORD_START + word
-        node, path, depth = self.root, [self.root], 0
-        for depth, char in enumerate(word, 1):
-            if (following := node[2].get(char)) is None:
-                following = (*self._best(word, depth, path), {})
-                node[2][char] = following
-                self.nodes += 1
-            node = following
-            path.append(node)
-        return node[1]
-
-    def _best(self, word: str, end: int, path: list) -> tuple[float, int]:
-        score, tokens, _ = path[-1]
-        best = (score + self.unknown, -tokens - len(word[end - 1].encode()))
-        endings = self.endings
-        for start in range(end - 1, -1, -1):
-            if (part := word[start:end]) not in endings:
-                break
-            if (value := endings[part]) is not None:
-                score, tokens, _ = path[start]
-                best = max(best, (score + value, -tokens - 1))
-        return best[0], -best[1]
-
-
-def count_tokens(docs: DataFrame, vocabulary: dict[str, float], trie_nodes: int = TRIE_NODES) -> DataFrame:
+        self.known.clear()
+        self.chars = 0
+
+
+def count_tokens(docs: DataFrame, vocabulary: dict[str, float], cached_chars: int = CACHED_CHARS) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` of every text, one row per input row.
 
     Words are what white space separates; each starts with the mark for a word's beginning.  Null
@@ -94,20 +97,15 @@ def count_tokens(docs: DataFrame, vocabulary: dict[str, float], trie_nodes: int
     name = uuid.uuid4().hex
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _tries:
-            _tries.clear()
-            _tries[name] = TokenTrie(vocabulary), {}
-        trie, known = _tries[name]
+        trie = kept_by_worker(name, lambda: TokenTrie(vocabulary))
         for piece in pieces(batches):
             texts = [text.split() for text in as_strings(piece.column("text"))]
-            for word in set(chain.from_iterable(texts)).difference(known):
-                known[word] = trie.count(word)
-            tokens = [sum(map(known.__getitem__, words)) for words in texts]
+            trie.add(set(chain.from_iterable(texts)).difference(trie.known))
+            tokens = [sum(map(trie.known.__getitem__, words)) for words in texts]
             arrays = [piece.column("doc_id"), pa.array([len(x) for x in texts], pa.int64()), pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "n_tokens"])
-            if trie.nodes > trie_nodes:
+            if trie.chars > cached_chars:
                 trie.clear()
-                known.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, n_words long, n_tokens long")

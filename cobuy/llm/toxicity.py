@@ -39,6 +39,11 @@ LONG_RUN = re.compile(r"(.)\1{3,}")
 # Words a task remembers, and the longest one it decodes whole: longer ones are decoded in pieces.
 CACHED_WORDS = 500_000
 LONGEST_WORD = 30
+# Different words whose letters a task counts at a time.
+COUNTED_WORDS = 200_000
+# Ideographs and syllables begin here.  They stand for no letters, and leaving them out keeps the number of
+# trigrams within what alphabets allow.
+IDEOGRAPHS = "\u2e80"
 # Cost of reading a repeated letter as one, and of a word ending among spaced letters.
 MERGE, BREAK = -2.5, -1.0
 
@@ -153,7 +158,7 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: int = 500) -> ToxicityModel:
-    """Learn from labelled documents, at most ``per_class`` of either class.
+    """Learn letters from all documents, and toxicity from labelled ones, at most ``per_class`` of either class.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are left out).  Larger classes are
     represented by the documents with the smallest hashed ids, and the intercept makes up for the
@@ -168,8 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
         docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
     )  # at most 2 * per_class ids are broadcast
 
-    grams = _counted(sample, lambda text: Counter(g for w in text.lower().split() if w.isalpha() for g in trigrams(w)))
-    characters = CharacterModel({r["name"]: r["clean"] + r["toxic"] for r in grams.where("clean + toxic > 1").collect()})
+    characters = CharacterModel(dict(_letter_trigrams(docs).where("n > 1").collect()))
     counted = _counted(sample, Reader(characters).features)
     share = [min(sizes.get(k, 0), per_class) for k in (0, 1)]
     odds = F.log((F.col("toxic") + 0.5) / (share[1] + 1)) - F.log((F.col("clean") + 0.5) / (share[0] + 1))
@@ -193,6 +197,30 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
     return ToxicityModel(characters, features, weights, intercept + base - math.log(share[1] / share[0]))
 
 
+def _letter_trigrams(docs: DataFrame) -> DataFrame:
+    """``gram`` and ``n``: how often three letters follow each other in the words of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
+        for piece in pieces(batches):
+            for text in as_strings(piece.column("text")):
+                words.update(text.lower().split())
+            if len(words) > COUNTED_WORDS:
+                yield of(words)
+                words.clear()
+        yield of(words)
+
+    def of(words: Counter[str]) -> pa.RecordBatch:
+        grams: Counter[str] = Counter()
+        for word, n in words.items():
+            if word.isalpha() and max(word) < IDEOGRAPHS:
+                for gram in trigrams(word):
+                    grams[gram] += n
+        return pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["gram", "n"])
+
+    return docs.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
 def _counted(sample: DataFrame, names) -> DataFrame:
     """How many ``toxic`` and ``clean`` texts of the sample have each name (or how often)."""
 

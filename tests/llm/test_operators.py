@@ -178,14 +178,14 @@ def test_token_trie_equals_a_unigram_tokenizer():
     vocabulary = {"▁": -3.0, "▁a": -2.0, "a": -3.1, "b": -3.3, "ab": -2.5, "bab": -4.7, "▁ab": -4.1, "ba": -3.9}
     tokenizer = Tokenizer(models.Unigram([("?", -50.0), *vocabulary.items()], 0, False))
     trie, rng = token_counts.TokenTrie(vocabulary), random.Random(6)
-    for _ in range(500):
-        word = "".join(rng.choice("ab") for _ in range(rng.randint(1, 12)))
-        assert trie.count(word) == len(tokenizer.encode("▁" + word).ids)
-    assert trie.count("é") == 1 + 2
+    words = {"".join(rng.choice("ab") for _ in range(rng.randint(1, 12))) for _ in range(500)}
+    trie.add(words | {"é", ""})
+    assert {word: trie.known[word] for word in words} == {word: len(tokenizer.encode("▁" + word).ids) for word in words}
+    assert trie.known["é"] == 1 + 2
 
 
 def test_token_counts_of_odd_texts(spark):
-    got = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(frame(spark, ODD), {"▁a": -1.0, "x": -2.0}, trie_nodes=3).collect()}
+    got = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(frame(spark, ODD), {"▁a": -1.0, "x": -2.0}, cached_chars=3).collect()}
     assert got[900] == got[901] == got[902] == (0, 0) and got[904] == (5000, 5000) and got[903] == (1, 40_001)
 
 

@@ -8,13 +8,14 @@ from tokenizers import Tokenizer
 
 from cobuy.llm import packing
 
-TEXTS = ["", "Plain words, here.", "a<|endoftext|>b <|endoftext|>", "<|ENDOFTEXT|> <|startoftext|>", "it's \U0001f600 ÉCOLE!!", "<|endoftext|>"]
+TEXTS = ["", "Plain words, here.", "a<|endoftext|>b <|endoftext|>", "<|ENDOFTEXT|> <|startoftext|>", "it's \U0001f600 ÉCOLE!!", "<|endoftext|>",
+    "stra\u00dfe \u00f1and\u00fa caf\u00e9 cafe\u0301 \u0441\u043b\u043e\u0432\u043e \u03c3\u03bf\u03c6\u03cc\u03c2 \u03a3\u039f\u03a6\u039f\u03a3 \u65e5\u672c\u8a9e \u00aa\u00ba \ufb01n \u01c5 \u0130x don't we'll x1y", "longword" * 3000]
 
 
 def test_ids_equal_the_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    pieces = packing.token_pieces(docs, path, with_ids=True)
+    pieces = packing.token_pieces(docs, path, capacity=10_000, with_ids=True)
     plain = Tokenizer.from_file(path)
     expected = [[*plain.encode(text, add_special_tokens=False).ids, 0] for text in TEXTS]
     assert [row["ids"] for row in pieces.orderBy("doc_id").collect()] == expected
