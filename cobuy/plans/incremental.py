@@ -186,11 +186,15 @@ class IncrementalSimilarity:
     def apply(self, batch_id: int, orders: DataFrame, order_items: DataFrame) -> bool:
         """Fold one batch into the state and republish; ``False`` if it was already applied.
 
+        Ids must rise.  A batch that comes after a later one was never applied and cannot be any
+        more, which raises ``ValueError``: give its rows a new id.
         When the last batch comes again after a stop, its pairs are published once more, since the
         stop may have come before that.
         """
         last = self.last_batch()
         if last is not None and batch_id <= last:
+            if not fs.exists(self.spark, f"{self.state_root}/batch={batch_id}"):
+                raise ValueError(f"batch {batch_id} comes after batch {last} but was never applied; give it a new id")
             if batch_id == last:
                 self.publish()
             return False

@@ -6,9 +6,9 @@ two and misread doubled quotes, so every reader here sets ``multiLine`` and ``es
 Leading and trailing white space is kept, and only an empty field is null unless more null
 tokens are configured.
 
-``multiLine`` makes a file one read task, since a record may span any split point.  Large
-fact files whose fields never hold line breaks can pass ``multi_line=False`` and be split
-across tasks.
+``multiLine`` makes a file one read task, since a record may span any split point.  So the
+readers first look whether any record does (:func:`needs_whole_file`), by many tasks, and split
+every file in which each line is a record.  ``multi_line`` skips that look.
 """
 
 from __future__ import annotations
@@ -62,6 +62,17 @@ def _reader(spark: SparkSession, multi_line: bool):
     )
 
 
+def needs_whole_file(spark: SparkSession, path: str) -> bool:
+    """Whether some record of a CSV file is not exactly one line, so that no task can start inside it.
+
+    The first line of a record that goes on ends within quotes, and so has an odd number of them.
+    Lines of white space alone count too: Spark skips them when it splits a file.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length(F.regexp_replace("value", '[^"]+', ""))
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]+$")).isEmpty()
+
+
 def infer_schema(
     spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
 ) -> StructType:
@@ -87,13 +98,15 @@ def infer_schema(
 
 
 def read_csv(
-    spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0
+    spark: SparkSession, path: str, multi_line: bool | None = None, sampling_ratio: float = 1.0
 ) -> DataFrame:
     """Read a CSV file (or folder of them) with a header, inferring column types.
 
     Records with too few or too many fields, and values that do not fit the types inferred from a
     sample, fail the read.
     """
+    if multi_line is None:
+        multi_line = needs_whole_file(spark, path)
     schema = infer_schema(spark, path, multi_line, sampling_ratio)
     return _reader(spark, multi_line).schema(schema).option("mode", "FAILFAST").csv(path)
 
@@ -103,8 +116,10 @@ def header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark, False).csv(path).columns
 
 
-def read_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool | None = None) -> DataFrame:
     """Read a CSV file with declared types, lazily: records are only checked in the columns used."""
+    if multi_line is None:
+        multi_line = needs_whole_file(spark, path)
     reader = _reader(spark, multi_line).schema(schema).option("enforceSchema", False)
     return reader.option("mode", "FAILFAST").csv(path)
 
@@ -114,7 +129,7 @@ def load_typed(
     path: str,
     table: str | None = None,
     schema: StructType | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file with the declared schema of ``table``; any record that does not fit fails.
 
@@ -135,7 +150,7 @@ def read_csv_with_null_tokens(
     path: str,
     schema: StructType,
     null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file with ``schema``, treating any of ``null_tokens`` as a missing value.
 
@@ -143,6 +158,8 @@ def read_csv_with_null_tokens(
     trimmed, so ``na`` and `` NA`` stay text.  Fields are read as text, tokens are nulled, and
     values are then converted to their types; a value that still does not convert fails.
     """
+    if multi_line is None:
+        multi_line = needs_whole_file(spark, path)
     tokens = sorted(set(null_tokens))
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (

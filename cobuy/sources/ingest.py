@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from cobuy.sources import fs
 from cobuy.sources.csv import read_csv, read_typed
-from cobuy.sources.schemas import SINGLE_LINE_TABLES
 from cobuy.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -68,9 +67,9 @@ def ingest_folder(
 
     Types are inferred, which reads each file twice.  Tables named in ``schemas`` are loaded
     with those types instead, in one pass, and a record that does not fit fails the load.
-    ``multi_line`` is ``True`` (every file may hold line breaks inside quoted fields), ``False``,
-    or the names of the tables that may; only those files are parsed as one task each.  By default
-    these are all but the known tables without free text, where a line break fails the load.
+    By default, files are looked through for records that span lines, and only those that hold one
+    are parsed as one task each.  ``multi_line`` says it instead: ``True`` (every file may), ``False``
+    (none does), or the names of the tables that may.
 
     Returns ``(table_name, n_rows, n_columns)``, one row per table written: ``n_rows`` counts
     CSV records (a quoted field spanning lines is one record), read from the written table.
@@ -78,10 +77,7 @@ def ingest_folder(
     plan = plan_ingest(spark, folder, prefix)
     summaries = []
     for name, path in plan.items():
-        if multi_line is None:
-            spans_lines = name not in SINGLE_LINE_TABLES
-        else:
-            spans_lines = multi_line if isinstance(multi_line, bool) else name in multi_line
+        spans_lines = multi_line if multi_line is None or isinstance(multi_line, bool) else name in multi_line
         if schemas and name in schemas:
             frame = read_typed(spark, path, schemas[name], spans_lines)
         else:

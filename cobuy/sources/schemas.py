@@ -50,9 +50,6 @@ DECLARED_DDL: Mapping[str, str] = {
     ),
 }
 
-# Tables without free text, whose fields hold no line breaks: their files can be split among tasks.
-SINGLE_LINE_TABLES = frozenset(DECLARED_DDL) - {"order_reviews"}
-
 
 def declared_schema(table: str) -> StructType:
     """The declared schema of a logical table."""

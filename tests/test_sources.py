@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cobuy import tables as T
 from cobuy.plans.refresh import SIMILARITY_TABLE, build_similarity, daily_refresh, publish_similarity
@@ -253,15 +254,33 @@ def test_queries_leave_the_views_of_the_session_alone(spark):
     spark.catalog.dropTempView("orders")
 
 
-def test_line_breaks_in_files_that_are_split_fail_the_load(spark, scratch):
+def test_line_breaks_in_quoted_fields_of_any_table(spark, scratch):
     # A made-up export whose seller id holds a line break.
     rows = "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
     rows += 'o1,1,p1,"s\n1",2023-01-01 00:00:00,1.0,0.0\n'
     os.makedirs(f"{scratch}/landing")
     with open(f"{scratch}/landing/order_items.csv", "w", encoding="utf-8") as file:
         file.write(rows)
-    schemas = {"order_items": declared_schema("order_items")}
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
-        ingest_folder(spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/a"), schemas=schemas)
-    ingest_folder(spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/b"), multi_line=True, schemas=schemas)
-    assert TableStore(spark, f"{scratch}/b").read("order_items").first().seller_id == "s\n1"
+    for schemas in ({"order_items": declared_schema("order_items")}, None):
+        store = TableStore(spark, f"{scratch}/typed-{bool(schemas)}")
+        ingest_folder(spark, f"{scratch}/landing", store, schemas=schemas).collect()
+        assert [r.seller_id for r in store.read("order_items").collect()] == ["s\n1"]
+
+
+@pytest.mark.parametrize(
+    ("text", "whole"),
+    [
+        ('a,b\n1,x\n2,"say ""hi"", y"\n', False),
+        ('a,b\n1,"x\ny"\n', True),
+        ('a,b\n1,"x ""\n"" y"\n', True),
+        ("a\n1\n  \n", True),
+        ("a,b\n", False),
+    ],
+)
+def test_only_files_whose_records_are_lines_are_split(spark, scratch, text, whole):
+    path = f"{scratch}/some.csv"
+    _write(path, text)
+    assert C.needs_whole_file(spark, path) == whole
+    columns = text.partition("\n")[0].replace(",", " string, ") + " string"
+    schema = StructType.fromDDL(columns)
+    assert C.read_typed(spark, path, schema).collect() == C.read_typed(spark, path, schema, multi_line=True).collect()

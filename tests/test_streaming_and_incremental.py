@@ -183,3 +183,13 @@ def test_late_files_are_ingested(spark, scratch):
         os.utime(path, (then, then))
         _run(start_csv_ingest(spark, landing, target, checkpoint))
     assert read_ingested(spark, target).count() == 2
+
+
+def test_a_batch_that_was_left_out_is_refused(spark, scratch):
+    orders = spark.createDataFrame([("o1", "c1")], "order_id string, customer_id string")
+    lines = spark.createDataFrame([("o1", "p1")], "order_id string, product_id string")
+    upkeep = IncrementalSimilarity(spark, f"{scratch}/state", TableStore(spark, f"{scratch}/wh"))
+    assert upkeep.apply(3, orders, lines) and upkeep.apply(5, orders, lines)
+    assert not upkeep.apply(3, orders, lines)
+    with pytest.raises(ValueError, match="never applied"):
+        upkeep.apply(4, orders, lines)
