@@ -99,26 +99,44 @@ def _check_limit(limit: int) -> None:
         raise ValueError(f"limit must be >= 0, got {limit}")
 
 
+def lookup_layout(pairs: DataFrame) -> DataFrame:
+    """The pairs as lookups read them best: from both ends, one product's neighbours next to each other.
+
+    Written as Parquet, each file and row group covers a narrow range of ``product_id``, so a filter on that
+    column skips all others.  All lookups take this layout as well as the pairs themselves.
+    """
+    order = ["product_id", F.desc("similarity"), "recommended_id"]
+    return both_directions(pairs).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _id_type(pairs: DataFrame) -> DataType:
+    return pairs.schema["product_id" if "recommended_id" in pairs.columns else "product_id_1"].dataType
+
+
 def pairs_for(pairs: DataFrame, product_id: Any) -> DataFrame:
-    """The pairs with ``product_id`` at either end, unchanged.  Pushed down to a Parquet scan."""
-    pid = _as_column(product_id, pairs.schema["product_id_1"].dataType)
+    """The pairs with ``product_id`` at either end.  The filter is pushed down to a Parquet scan."""
+    pid = _as_column(product_id, _id_type(pairs))
+    if "recommended_id" in pairs.columns:
+        return _as_pairs(other_end(pairs, product_id), pid)
     return pairs.where((F.col("product_id_1") == pid) | (F.col("product_id_2") == pid))
 
 
+def _as_pairs(neighbours: DataFrame, pid: Column, *more: str) -> DataFrame:
+    ends = F.least(pid, "recommended_id"), F.greatest(pid, "recommended_id")
+    return neighbours.select(*more, ends[0].alias("product_id_1"), ends[1].alias("product_id_2"), "similarity")
+
+
 def other_end(pairs: DataFrame, product_id: Any) -> DataFrame:
     """``(recommended_id, similarity)``: the neighbours of ``product_id`` with their scores."""
-    pid = _as_column(product_id, pairs.schema["product_id_1"].dataType)
-    matching = pairs.where((F.col("product_id_1") == pid) | (F.col("product_id_2") == pid))
-    return matching.select(
-        F.when(F.col("product_id_1") == pid, F.col("product_id_2"))
-        .otherwise(F.col("product_id_1"))
-        .alias("recommended_id"),
-        "similarity",
-    )
+    pid = _as_column(product_id, _id_type(pairs))
+    if "recommended_id" in pairs.columns:
+        return pairs.where(F.col("product_id") == pid).select("recommended_id", "similarity")
+    other = F.when(F.col("product_id_1") == pid, F.col("product_id_2")).otherwise(F.col("product_id_1"))
+    return pairs_for(pairs, product_id).select(other.alias("recommended_id"), "similarity")
 
 
-def _best_first(id_col: str = "recommended_id") -> list[Column]:
-    return [F.col("similarity").desc(), F.col(id_col).asc()]
+def _best_first() -> list[Column]:
+    return [F.col("similarity").desc(), F.col("recommended_id").asc()]
 
 
 def top_pairs(pairs: DataFrame, product_id: Any, limit: int = 5) -> DataFrame:
@@ -128,15 +146,9 @@ def top_pairs(pairs: DataFrame, product_id: Any, limit: int = 5) -> DataFrame:
     at most ``limit`` rows that remain.
     """
     _check_limit(limit)
-    pid = _as_column(product_id, pairs.schema["product_id_1"].dataType)
-    matching = pairs.where((F.col("product_id_1") == pid) | (F.col("product_id_2") == pid))
-    matching = matching.withColumn(
-        "_other",
-        F.when(F.col("product_id_1") == pid, F.col("product_id_2")).otherwise(F.col("product_id_1")),
-    )
-    top = matching.orderBy(*_best_first("_other")).limit(limit)
-    rank = F.row_number().over(Window.orderBy(*_best_first("_other"))).cast("int")
-    return top.select(rank.alias("rank"), "product_id_1", "product_id_2", "similarity")
+    top = other_end(pairs, product_id).orderBy(*_best_first()).limit(limit)
+    rank = F.row_number().over(Window.orderBy(*_best_first())).cast("int")
+    return _as_pairs(top.withColumn("rank", rank), _as_column(product_id, _id_type(pairs)), "rank")
 
 
 def recommend(pairs: DataFrame, product_id: Any, limit: int = 5) -> DataFrame:
@@ -146,7 +158,7 @@ def recommend(pairs: DataFrame, product_id: Any, limit: int = 5) -> DataFrame:
     raises ``ValueError``.  Scores are not returned.
     """
     _check_limit(limit)
-    id_type = pairs.schema["product_id_1"].dataType
+    id_type = _id_type(pairs)
     top = other_end(pairs, product_id).orderBy(*_best_first()).limit(limit)
     ordered = top.agg(
         F.sort_array(

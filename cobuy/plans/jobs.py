@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cobuy import tables as T
 from cobuy.operators import approx as A
+from cobuy.operators import baskets as B
+from cobuy.operators import complete as C
 from cobuy.operators import coverage as CO
 from cobuy.operators import cross_selling as X
 from cobuy.operators import customers as CU
@@ -59,14 +61,14 @@ def similarity_pairs(spark: SparkSession, folder: str, threshold: str = THRESHOL
 
 
 def _published_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs written once, as a lookup service reads them: a Parquet table that lookups
-    filter at the scan."""
-    return materialize(similarity_pairs(spark, folder))
+    """The pairs written once, as a lookup service reads them: a Parquet table ordered by product,
+    which lookups filter at the scan."""
+    return materialize(R.lookup_layout(similarity_pairs(spark, folder)))
 
 
 def _probe_product(pairs: DataFrame):
-    """The smallest first id among the pairs, as a scalar subquery: a product that has neighbours."""
-    return pairs.agg(F.min("product_id_1")).scalar()
+    """The smallest id among the pairs, as a scalar subquery: a product that has neighbours."""
+    return pairs.agg(F.min("product_id")).scalar()
 
 
 # --- popularity --------------------------------------------------------------------------
@@ -249,6 +251,22 @@ def similarity_preview(spark: SparkSession, folder: str) -> DataFrame:
     return R.similarity_preview(similarity_pairs(spark, folder), 5)
 
 
+def complete_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for every one of the catalogue: its neighbours, then best-sellers."""
+    products, items = _read(spark, folder, T.PRODUCTS), _read(spark, folder, T.ORDER_ITEMS)
+    return C.complete_recommendations(similarity_pairs(spark, folder), products, items, LIMIT)
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products of an order imply a further one, with at least five orders behind each rule."""
+    return B.basket_rules(_read(spark, folder, T.ORDER_ITEMS), 5)
+
+
+def next_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """What at least five customers bought on the visit after buying a product."""
+    return B.next_purchases(_read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS), 5)
+
+
 def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The five best products that each customer has not bought, from the neighbours of what they bought."""
     orders, items = _read(spark, folder, T.ORDERS), _read(spark, folder, T.ORDER_ITEMS)

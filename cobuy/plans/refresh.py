@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cobuy import tables as T
 from cobuy.operators.popularity import popular_products
 from cobuy.operators.profile import dataset_profile
-from cobuy.operators.recommend import changed_lists, recommend_all
+from cobuy.operators.recommend import changed_lists, lookup_layout, recommend_all
 from cobuy.operators.similarity import item_similarity
 from cobuy.operators.validation import assert_valid_pairs
 from cobuy.session import materialize
@@ -33,6 +33,7 @@ from cobuy.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 SIMILARITY_TABLE = "item_similarity"
+LOOKUP_TABLE = "item_neighbours"
 PAIR_COLUMNS = ("product_id_1", "product_id_2", "similarity")
 
 
@@ -78,6 +79,11 @@ def publish_similarity(
     return store.replace(columns, name, check=lambda written: assert_valid_pairs(written, float(threshold)))
 
 
+def publish_lookup(store: TableStore) -> str:
+    """Store the published pairs once more, laid out for looking up single products."""
+    return store.replace(lookup_layout(store.read(SIMILARITY_TABLE)), LOOKUP_TABLE)
+
+
 def published_changes(store: TableStore, limit: int = 5, name: str = SIMILARITY_TABLE) -> DataFrame:
     """The products whose recommendations the latest publication changed (see :func:`changed_lists`).
 
@@ -132,4 +138,5 @@ def daily_refresh(
     log_profile(store)
     pairs = build_similarity(store, min_purchases, max_products, threshold)
     publish_similarity(store, pairs, SIMILARITY_TABLE, threshold)
+    publish_lookup(store)
     return store.read(SIMILARITY_TABLE)

@@ -1,8 +1,8 @@
 """File listing and renames through Hadoop's FileSystem, for any path scheme the cluster reads.
 
 Spark's file sources hide names that start with ``_`` or ``.`` and skip empty files when they
-list a folder.  Ingest must see those files to report them, and table publishing needs an
-atomic rename, so both go through the same ``FileSystem`` API that Spark itself uses.
+list a folder.  Ingest must see those files to report them, and tables are published by creating
+one, so both go through the same ``FileSystem`` API that Spark itself uses.
 """
 
 from __future__ import annotations
@@ -72,6 +72,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file that does not exist yet."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, False).close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging output)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -1,8 +1,9 @@
 """A folder of named Parquet tables that are replaced whole and read as of the last good write.
 
-Each table is a folder of snapshots, ``<root>/<name>/v=<time>-<id>/``.  A write goes to a
-staging folder first; only after Spark commits it (and an optional check passes) is it renamed
-to a snapshot name.  Readers always open the newest snapshot, so:
+Each table is a folder of snapshots, ``<root>/<name>/v=<time>-<id>/``.  Only after Spark has written one
+whole (and an optional check passes) does it get an empty file ``_PUBLISHED``, and readers open the
+newest snapshot that has it.  Creating one file is a single step on any storage, object stores
+included, where renaming a folder is not.  So:
 
 * a replace swaps rows and schema at once and never adds an index column;
 * a write that fails, or a check that rejects the new rows, leaves the previous table readable
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cobuy.sources import fs
 
 _SNAPSHOT_PREFIX = "v="
-_STAGING_PREFIX = "_staging-"
+_PUBLISHED = "_PUBLISHED"
 
 
 class TableStore:
@@ -54,11 +55,10 @@ class TableStore:
         return next(self.snapshots(name), None)
 
     def snapshots(self, name: str) -> Iterator[str]:
-        """The committed snapshots of ``name``, newest first."""
-        entries = fs.glob(self.spark, f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}*")
-        for entry in sorted((e for e in entries if e.is_dir), key=lambda e: e.name, reverse=True):
-            if fs.exists(self.spark, f"{entry.path}/_SUCCESS"):
-                yield entry.path
+        """The published snapshots of ``name``, newest first."""
+        marks = fs.glob(self.spark, f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}*/{_PUBLISHED}")
+        for mark in reversed(marks):
+            yield mark.path.removesuffix(f"/{_PUBLISHED}")
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -85,22 +85,21 @@ class TableStore:
     ) -> str:
         """Write ``frame`` as the new content of ``name``; return the snapshot path.
 
-        ``check`` receives the written rows (read back from the staging folder) and raises to
+        ``check`` receives the written rows (read back from the new snapshot) and raises to
         reject them; the previous snapshot then stays current.  An empty frame writes an empty
         table that keeps the frame's columns and types.
         """
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        staging = f"{self.table_path(name)}/{_STAGING_PREFIX}{stamp}"
         target = f"{self.table_path(name)}/{_SNAPSHOT_PREFIX}{stamp}"
         try:
-            frame.write.mode("errorifexists").parquet(staging)
+            frame.write.mode("errorifexists").parquet(target)
             if check is not None:
-                check(self.spark.read.parquet(staging))
+                check(self.spark.read.parquet(target))
         except BaseException:
-            if fs.exists(self.spark, staging):
-                fs.delete_own(self.spark, staging)
+            if fs.exists(self.spark, target):
+                fs.delete_own(self.spark, target)
             raise
-        fs.rename(self.spark, staging, target)
+        fs.create_empty(self.spark, f"{target}/{_PUBLISHED}")
         own = self._written.setdefault(name, [])
         own.append(target)
         if self.keep_own is not None:

@@ -127,3 +127,19 @@ def test_purchases_are_computed_once_per_plan(spark, sample, job):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan") == 3
     assert plan.count("ReusedExchange") >= 2
+
+
+def test_lookup_layout_answers_like_the_pairs(spark, scratch):
+    rows = [(f"p{i:03}", f"p{j:03}", ((i * j) % 7 + 1) / 10) for i in range(60) for j in range(i + 1, 60, 3)]
+    pairs = spark.createDataFrame(rows, "product_id_1 string, product_id_2 string, similarity double")
+    recommend.lookup_layout(pairs).write.parquet(f"{scratch}/neighbours")
+    neighbours = spark.read.parquet(f"{scratch}/neighbours")
+    for pid in ("p000", "p031", "none"):
+        for lookup in (recommend.pairs_for, recommend.other_end, recommend.top_pairs, recommend.recommend):
+            a, b = lookup(pairs, pid), lookup(neighbours, pid)
+            assert a.columns == b.columns and sorted(a.collect()) == sorted(b.collect())
+    plan = recommend.recommend(neighbours, "p031")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(product_id,p031)" in plan and "Or(" not in plan
+    files = neighbours.groupBy(F.input_file_name()).agg(F.min("product_id").alias("low"), F.max("product_id").alias("high"))
+    ranges = sorted((r.low, r.high) for r in files.collect())
+    assert all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:], strict=False))

@@ -284,3 +284,19 @@ def test_only_files_whose_records_are_lines_are_split(spark, scratch, text, whol
     columns = text.partition("\n")[0].replace(",", " string, ") + " string"
     schema = StructType.fromDDL(columns)
     assert C.read_typed(spark, path, schema).collect() == C.read_typed(spark, path, schema, multi_line=True).collect()
+
+
+def test_a_stop_before_publishing_keeps_the_old_table(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    store.replace(spark.range(3), "t")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("cobuy.sources.fs.create_empty", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.replace(spark.range(9), "t")
+    assert TableStore(spark, scratch).read("t").count() == 3
+    monkeypatch.undo()
+    store.replace(spark.range(5), "t")
+    assert store.read("t").count() == 5 and len(list(store.snapshots("t"))) == 2
