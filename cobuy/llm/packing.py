@@ -25,7 +25,7 @@ from cobuy.llm.text import as_bytes, kept_by_worker, lists, pieces
 from cobuy.session import materialize
 
 # Words whose ids a task remembers.  Past this many it starts afresh, which changes no result.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 MARKS = b".,;:!?*#$%&"
 # Byte-level vocabularies spell printable bytes as themselves, and the others as characters from 256 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -75,10 +75,12 @@ def word_encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    tokenizer, whole = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    def load() -> tuple[Tokenizer, Tokenizer, dict[bytes, bytes]]:
+        return Tokenizer.from_str(definition), Tokenizer.from_str(definition), {}
+
+    tokenizer, whole, known = kept_by_worker(f"word ids {hash(definition)}", load)
     tokenizer.encode_special_tokens = True  # lower case can turn other text into their strings
     special = [token.content.encode() for token in whole.get_added_tokens_decoder().values() if token.special]
-    known: dict[bytes, bytes] = kept_by_worker(f"word ids {hash(definition)}", dict)
     # Most words are small letters alone.  If the tokenizer only spells those as bytes before it looks
     # for tokens, they can go to its vocabulary directly, which takes a third of the time.
     probe = "abcdefghijklmnopqrstuvwxyzßéñ"

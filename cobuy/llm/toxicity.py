@@ -39,8 +39,8 @@ LONG_RUN = re.compile(r"(.)\1{3,}")
 # Words a task remembers, and the longest one it decodes whole: longer ones are decoded in pieces.
 CACHED_WORDS = 500_000
 LONGEST_WORD = 30
-# Different words whose letters a task counts at a time.
-COUNTED_WORDS = 200_000
+# Different words whose letters a task counts at a time, and text that it reads for that at a time.
+COUNTED_WORDS, COUNTED_BYTES = 200_000, 1 << 20
 # Ideographs and syllables begin here.  They stand for no letters, and leaving them out keeps the number of
 # trigrams within what alphabets allow.
 IDEOGRAPHS = "\u2e80"
@@ -199,10 +199,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
 
 def _letter_trigrams(docs: DataFrame) -> DataFrame:
     """``gram`` and ``n``: how often three letters follow each other in the words of all texts."""
+    name = uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_by_worker(name, bool)  # lets go of what an earlier operator remembered
         words: Counter[str] = Counter()
-        for piece in pieces(batches):
+        for piece in pieces(batches, COUNTED_BYTES):
             for text in as_strings(piece.column("text")):
                 words.update(text.lower().split())
             if len(words) > COUNTED_WORDS:
