@@ -26,7 +26,7 @@ ORDER = 4
 SHORT = 3
 # Words and strings that make up at least this share of all are known to every task, at most one
 # over the share of them; documents are joined with the others.
-COMMON_WORDS, COMMON_STRINGS = 3e-6, 2e-7
+COMMON_WORDS, COMMON_STRINGS = 1e-6, 2e-7
 # Text that a task cuts into strings at a time, and strings whose contexts it looks up at a time.
 CUT_BYTES, CODED_BYTES = 3 << 20, 16 << 20
 # The end of a text is a token without letters, coded as a byte that UTF-8 never uses.  A text's
@@ -159,26 +159,28 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            coded, lengths = _encoded(_tokens(piece))
-            used = np.repeat(piece.column("training").to_numpy(zero_copy_only=False), lengths)
-            counts = np.bincount(coded.indices.to_numpy()[used], minlength=len(coded.dictionary))
-            yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(counts)], ["word", "count"])
-
-    def count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Times that each word, and each string, is in the training texts and in all."""
         for piece in pieces(batches, CUT_BYTES):
-            string, text, times = strings_of(_tokens(piece))
-            used = times * piece.column("training").to_numpy(zero_copy_only=False)[text]
+            tokens, learned = _tokens(piece), piece.column("training").to_numpy(zero_copy_only=False)
+            coded, lengths = _encoded(tokens)
+            codes, size = coded.indices.to_numpy(), len(coded.dictionary)
+            words = [np.bincount(codes[np.repeat(learned, lengths)], minlength=size), np.bincount(codes, minlength=size)]
+            string, text, times = strings_of(tokens)
             first = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))
-            sums = [pa.array(np.add.reduceat(x, first)) for x in (used, times)]
-            yield pa.RecordBatch.from_arrays([pa.array(string[first].view(np.int64)), *sums], ["string", "count", "uses"])
+            strings = [np.add.reduceat(x, first) for x in (times * learned[text], times)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([coded.dictionary, pa.nulls(len(first), pa.binary())])]
+                + [pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(string[first].view(np.int64))])]
+                + [pa.array(np.concatenate(x)) for x in zip(words, strings, strict=True)],
+                ["word", "string", "count", "uses"],
+            )
 
-    words = rows.select("text", "training").mapInArrow(count_words, "word binary, count long")
-    words = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = rows.select("text", "training").mapInArrow(count, "word binary, string long, count long, uses long")
+    counts = materialize(counts.groupBy("word", "string").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
+    words = counts.where("word IS NOT NULL").select("word", "count")
+    strings = counts.where("string IS NOT NULL").select("string", "count", "uses")
     n, v = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    strings = rows.select("text", "training").mapInArrow(count_strings, "string long, count long, uses long")
-    strings = materialize(strings.groupBy("string").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
     strings = materialize(code(strings))
 
     context = docs.sparkSession.sparkContext
