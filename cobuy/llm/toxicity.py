@@ -39,11 +39,14 @@ LONG_RUN = re.compile(r"(.)\1{3,}")
 # Words a task remembers, and the longest one it decodes whole: longer ones are decoded in pieces.
 CACHED_WORDS = 500_000
 LONGEST_WORD = 30
-# Different words whose letters a task counts at a time, and text that it reads for that at a time.
-COUNTED_WORDS, COUNTED_BYTES = 200_000, 1 << 20
+# Text whose letters a task counts at a time.
+COUNTED_BYTES = 1 << 20
 # Ideographs and syllables begin here.  They stand for no letters, and leaving them out keeps the number of
 # trigrams within what alphabets allow.
 IDEOGRAPHS = "\u2e80"
+# What each character is, up to the last white space there is (U+3000) and one beyond it.
+OTHER, LETTER, BLANK = range(3)
+KINDS = np.array([BLANK if c.isspace() else LETTER if c.isalpha() and c < IDEOGRAPHS else OTHER for c in map(chr, range(0x3002))], np.uint8)
 # Cost of reading a repeated letter as one, and of a word ending among spaced letters.
 MERGE, BREAK = -2.5, -1.0
 
@@ -173,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
         docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
     )  # at most 2 * per_class ids are broadcast
 
-    characters = CharacterModel(dict(_letter_trigrams(docs).where("n > 1").collect()))
+    characters = CharacterModel(_letter_trigrams(docs))
     counted = _counted(sample, Reader(characters).features)
     share = [min(sizes.get(k, 0), per_class) for k in (0, 1)]
     odds = F.log((F.col("toxic") + 0.5) / (share[1] + 1)) - F.log((F.col("clean") + 0.5) / (share[0] + 1))
@@ -197,30 +200,42 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 5000, n_features: i
     return ToxicityModel(characters, features, weights, intercept + base - math.log(share[1] / share[0]))
 
 
-def _letter_trigrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often three letters follow each other in the words of all texts."""
+def _letter_trigrams(docs: DataFrame) -> dict[str, int]:
+    """How often three letters follow each other in the words of all texts, if more than once.
+
+    The alphabets bound their number, so the driver can hold them.
+    """
     name = uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept_by_worker(name, bool)  # lets go of what an earlier operator remembered
-        words: Counter[str] = Counter()
         for piece in pieces(batches, COUNTED_BYTES):
-            for text in as_strings(piece.column("text")):
-                words.update(text.lower().split())
-            if len(words) > COUNTED_WORDS:
-                yield of(words)
-                words.clear()
-        yield of(words)
-
-    def of(words: Counter[str]) -> pa.RecordBatch:
-        grams: Counter[str] = Counter()
-        for word, n in words.items():
-            if word.isalpha() and max(word) < IDEOGRAPHS:
-                for gram in trigrams(word):
-                    grams[gram] += n
-        return pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            text = " ".join(as_strings(piece.column("text"))).lower()
+            start = 0
+            while start < len(text):
+                end = text.find(" ", start + COUNTED_BYTES)
+                end = len(text) if end < 0 else end
+                grams, n = coded_trigrams(text[start:end])
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+                start = end + 1
+
+    grams = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {"".join(chr(gram >> shift & 0xFFFF) for shift in (32, 16, 0)): n for gram, n in grams.where("n > 1").collect()}
+
+
+def coded_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`trigrams` gives for the words of letters in ``text``: 16 bits a letter, and how often."""
+    code = np.frombuffer(f"  {text} ".encode("utf-32-le"), np.uint32)
+    kind = KINDS[np.minimum(code, len(KINDS) - 1)]
+    blank = kind == BLANK
+    word = np.cumsum(blank, dtype=np.int32)
+    mixed = np.bincount(word[kind == OTHER], minlength=word[-1] + 1) > 0
+    letter = ~blank & ~mixed[word]
+    at = np.flatnonzero(letter | np.append(False, letter[:-1]))  # with the blank after each word
+    first = np.where(blank[at - 1] | blank[at - 2], ord("^"), code[at - 2]).astype(np.int64)
+    second = np.where(blank[at - 1], ord("^"), code[at - 1]).astype(np.int64)
+    third = np.where(blank[at], ord("$"), code[at]).astype(np.int64)
+    return np.unique(first << 32 | second << 16 | third, return_counts=True)
 
 
 def _counted(sample: DataFrame, names) -> DataFrame:

@@ -277,6 +277,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= got[i] < 0.7 for i, _ in ODD)
 
 
+@pytest.mark.parametrize("text", ["", " ", "a", "an  old\tr1ver ab", "\u3000été\u3000 漢字 x漢 ß\x1cÿ 😀 ok", "one " * 9])
+def test_letters_are_counted_in_whole_words(text):
+    words = [w for w in text.split() if w.isalpha() and max(w) < toxicity.IDEOGRAPHS]
+    grams, n = toxicity.coded_trigrams(text)
+    found = {"".join(chr(g >> shift & 0xFFFF) for shift in (32, 16, 0)): k for g, k in zip(grams.tolist(), n.tolist(), strict=True)}
+    assert found == Counter(g for w in words for g in toxicity.trigrams(w))
+
+
 @pytest.mark.parametrize("written", ["i d ! o t", "$ t u p ! d", "1 d 1 0 t", "i i d d ! o t", "ii dd !! oo tt", "$$ t uu p ! d"])
 def test_spaced_letters_with_signs_and_repetition(written):
     """Made-up spellings of two insults."""
