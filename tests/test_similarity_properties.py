@@ -143,3 +143,13 @@ def test_dense_index_numeric_ids(spark):
     frame = spark.createDataFrame([(x,) for x in [5, -3, 10**12, 7, 7, 0]], "id BIGINT")
     got = [(r.id, r.idx) for r in dense_index(frame, "id", num_ranges=3).orderBy("idx").collect()]
     assert got == [(-3, 0), (0, 1), (5, 2), (7, 3), (10**12, 4)]
+
+
+def test_pairs_without_a_cap_never_travel(spark):
+    """What is shuffled are the cells, not the pairs: one basket of 300 products has 44,850."""
+    cells = spark.createDataFrame([("c", f"p{i:03}", 1 + i % 2) for i in range(300)], CELLS_DDL)
+    stats = similarity.pair_statistics(cells, None, threshold="0.1")
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id_1" not in plan
+    assert stats.count() == stats.select("product_id_1", "product_id_2").distinct().count() == 44_850
+    assert all((r.dot**2, r.shared_customers) == (r.ss_1 * r.ss_2, 1) for r in stats.collect())
