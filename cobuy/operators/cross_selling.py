@@ -68,7 +68,7 @@ def seller_co_purchase(
     """``(seller_id_1, seller_id_2, similarity)``: sellers with enough lines whose customers overlap."""
     lines = order_items.select("order_id", F.col("seller_id").alias("product_id"))
     cells = popular_cells(orders, lines, min_purchases, None)
-    return above_threshold(pair_statistics(cells, None), threshold).withColumnsRenamed(
+    return above_threshold(pair_statistics(cells, None, threshold=threshold), threshold).withColumnsRenamed(
         {"product_id_1": "seller_id_1", "product_id_2": "seller_id_2"}
     )
 
