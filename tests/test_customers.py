@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 from cobuy.operators.coverage import recommendation_coverage
-from cobuy.operators.customers import backtest, customer_recommendations
+from cobuy.operators.customers import backtest, customer_recommendations, recommend_to_customers
 
 START = datetime(2023, 1, 1)
 
@@ -75,3 +75,13 @@ def test_coverage_by_hand(spark):
     assert [tuple(r) for r in found.collect()] == [(2, 0.3, 2 / 5, 8 / 11), (2, 0.5, 0.0, 0.0), (None, 0.3, 3 / 5, 10 / 11), (None, 0.5, 2 / 5, 4 / 11)]
     empty = recommendation_coverage(orders.limit(0), items.limit(0), products.limit(0), (1,), ("0.1",))
     assert [tuple(r) for r in empty.collect()] == [(1, 0.1, None, None)]
+
+
+def test_candidates_stay_where_they_are_formed(spark):
+    """Under a cap, scoring shuffles purchases by customer once, never the candidates."""
+    cells = spark.createDataFrame([("c1", "a", 2), ("c1", "b", 1), ("c2", "b", 1)], "customer_id string, product_id string, purchase_count long")
+    pairs = spark.createDataFrame([("a", "b", 0.5), ("b", "d", 0.25)], "product_id_1 string, product_id_2 string, similarity double")
+    lists = recommend_to_customers(cells, pairs, max_products=1000)
+    assert lists._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(customer_id") == 1
+    expected = [("c1", 1, "d", 0.25), ("c2", 1, "a", 0.5), ("c2", 2, "d", 0.25)]
+    assert sorted(map(tuple, lists.collect())) == expected == sorted(map(tuple, recommend_to_customers(cells, pairs).collect()))
