@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cobuy.llm.text import as_bytes, kept_by_worker, lists, pieces
 from cobuy.session import materialize
 
 # Words whose ids a task remembers.  Past this many it starts afresh, which changes no result.
 CACHED_WORDS = 500_000
+# Text that is split into words at a time.  As objects, they take ten times the room.
+SPLIT_BYTES = 1 << 20
 MARKS = b".,;:!?*#$%&"
 # Byte-level vocabularies spell printable bytes as themselves, and the others as characters from 256 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition)
         end, width = np.uint32(end_id).tobytes(), 4 * capacity
-        for batch in pieces(batches):
+        for batch in pieces(batches, SPLIT_BYTES):
             ids = [text + end for text in encode(as_bytes(batch.column("text")))]
             cuts = np.array([-(-len(x) // width) for x in ids])
             row = np.repeat(np.arange(len(ids)), cuts)
@@ -154,18 +155,18 @@ def pack(items: DataFrame, capacity: int = 2048) -> DataFrame:
         .select(*columns, (F.col(rank) - 1 + F.col(key)).alias(rank))
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch.column("length").to_numpy(), batch.column(rank).to_numpy()
-            at = np.searchsorted(slots["key"], (length << 40) + number, side="right") - 1
-            nth, each = number - (slots["key"][at] & ((1 << 40) - 1)), slots["each"][at]
-            sequence = slots["sequence"][at] + nth // each
-            offset = slots["offset"][at] + nth % each * length
-            arrays = [batch.column(c) for c in columns] + [pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, "sequence_id", "offset"])
-
-    placed = StructType([*items.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInArrow(place, placed)
+    # Only these two numbers go to Python: token ids are most of a row, and no place depends on them.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(slots["key"], (length << 40) + number, side="right") - 1
+        nth, each = number - (slots["key"][at] & ((1 << 40) - 1)), slots["each"][at]
+        sequence = slots["sequence"][at] + nth // each
+        offset = slots["offset"][at] + nth % each * length
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
+
+    placed = ranked.withColumn(key, place(F.col("length").cast("long"), rank))
+    return placed.select(*columns, F.col(key)["sequence_id"].alias("sequence_id"), F.col(key)["offset"].alias("offset"))
 
 
 def _unused(columns: list[str], name: str) -> str:

@@ -31,13 +31,17 @@ def kept_by_worker(name: str, build: Callable[[], Any]) -> Any:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Split record batches so that each piece holds about ``max_bytes`` of column ``text``."""
+    """Split record batches so that each piece holds about ``max_bytes`` of column ``text``.
+
+    A worker outlives the task, so at the end it returns the memory that Arrow freed but still holds.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         bounds = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // max_bytes)) + 1
         for start, end in zip([0, *bounds], [*bounds, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def lower_a_to_z(text: str | Column) -> Column:

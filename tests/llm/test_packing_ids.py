@@ -26,3 +26,12 @@ def test_results_replace_columns_of_their_names(spark):
     placed = packing.pack(items)
     assert placed.columns == ["doc_id", "piece", "length", "ids_crc32", "sequence_id", "offset"]
     assert placed.collect()[0]["offset"] == 0
+
+
+def test_places_are_found_without_the_ids(spark, capsys):
+    items = spark.createDataFrame([(1, 0, 2, 7, [5, 6]), (2, 0, 1, 8, [9])], "doc_id long, piece int, length long, ids_crc32 long, ids array<int>")
+    placed = packing.pack(items)
+    assert {(r["doc_id"], *r["ids"], r["sequence_id"]) for r in placed.collect()} == {(1, 5, 6, 0), (2, 9, 0)}
+    placed.explain()
+    python = [line for line in capsys.readouterr().out.splitlines() if "Python" in line or "InArrow" in line]
+    assert python and not any("MapInArrow" in line or "ids" in line for line in python)
