@@ -300,3 +300,21 @@ def test_a_stop_before_publishing_keeps_the_old_table(spark, scratch, monkeypatc
     monkeypatch.undo()
     store.replace(spark.range(5), "t")
     assert store.read("t").count() == 5 and len(list(store.snapshots("t"))) == 2
+
+
+def test_files_are_cut_between_records_that_span_lines(spark, scratch):
+    # Made up for the test: texts with line breaks, quotes and commas, some longer than a task's part of the file.
+    texts = [("a\n" * (i % 7) + '"x", \r\n') * (400 if i % 50 == 0 else 1) + str(i) for i in range(600)]
+    path = os.path.join(scratch, "notes.csv")
+    _write(path, "id,text\n" + "".join('{},"{}"\n'.format(i, t.replace('"', '""')) for i, t in enumerate(texts)))
+    keys = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in keys}
+    try:
+        for key, value in keys.items():
+            spark.conf.set(key, value)
+        found = C.read_csv(spark, path)
+        assert found.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, found.collect())) == list(enumerate(texts))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
