@@ -193,3 +193,24 @@ def test_a_batch_that_was_left_out_is_refused(spark, scratch):
     assert not upkeep.apply(3, orders, lines)
     with pytest.raises(ValueError, match="never applied"):
         upkeep.apply(4, orders, lines)
+
+
+def test_pairs_are_kept_for_popular_products_only(spark, scratch):
+    """Made-up purchases: the two best-sellers change with every batch, and c1 buys everything."""
+    store, state = TableStore(spark, f"{scratch}/wh"), f"{scratch}/state"
+    settings = {"min_purchases": 1, "max_products": 2, "compact_every": 2}
+    orders = spark.createDataFrame([(f"o{i}", f"c{i % 3}") for i in range(30)], "order_id string, customer_id string")
+    sold, seen = [("a", "b"), ("b", "c"), ("a", "c"), ("a", "b"), ("d", "a")], []
+    for batch, best in enumerate(sold):
+        rows = [(f"o{6 * batch + i}", p) for i in range(6) for p in best * (batch + 1)] + [(f"o{6 * batch + 1}", f"x{i}") for i in range(20)]
+        lines = spark.createDataFrame(rows, "order_id string, product_id string")
+        ids = [f"o{6 * batch + i}" for i in range(6)]
+        assert IncrementalSimilarity(spark, state, store, **settings).apply(batch, orders.where(F.col("order_id").isin(ids)), lines)
+        seen += rows
+        full = item_similarity(orders, spark.createDataFrame(seen, lines.schema), 1, 2)
+        assert store.read(SIMILARITY_TABLE).collect() == full.collect() != []
+        assert spark.read.parquet(f"{state}/batch={batch}/dots").count() <= 3
+    # Other settings need no new batch.
+    other = IncrementalSimilarity(spark, state, store, min_purchases=1, max_products=3)
+    full = item_similarity(orders, spark.createDataFrame(seen, lines.schema), 1, 3)
+    assert sorted(other.pairs().collect()) == sorted(full.collect())
