@@ -42,6 +42,24 @@ KEYED_LOAD_SQL = "\nUNION ALL".join(
 )
 
 
+def alone_with_key(table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``table`` in two parts: rows whose key is whole and occurs once, and all others.
+
+    Copies share their key too, so nothing is left to decide for the first part, which is nearly all
+    of a sound table.  Only hashes of keys are shuffled to find it.  Two keys with one hash are among the others.
+    """
+    whole = F.lit(True)
+    for name in key:
+        whole = whole & F.col(name).isNotNull()
+    place = F.when(whole, F.xxhash64(*key))
+    repeated = table.select(place.alias("place")).where("place IS NOT NULL").groupBy("place").count()
+    repeated = materialize(repeated.where("count > 1").select("place"))
+    rows = table.select(F.struct("*").alias("row"), place.alias("at"))
+    alone = rows.where("at IS NOT NULL").join(repeated, F.col("at") == F.col("place"), "left_anti")
+    others = rows.where("at IS NULL").union(rows.join(repeated, F.col("at") == F.col("place"), "left_semi"))
+    return alone.select("row.*"), others.select("row.*")
+
+
 def split_by_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct rows of ``table`` as ``row``, with ``valid``: whether the key is whole and theirs alone.
 
@@ -70,10 +88,12 @@ def keyed_load(store: TableStore, tables: Mapping[str, DataFrame], keys: Mapping
     """
     report = []
     for name, table in tables.items():
-        split = materialize(split_by_key(table, keys[name]))
+        n_input = table.count()
+        alone, others = alone_with_key(table, keys[name])
+        split = materialize(split_by_key(others, keys[name]))
         store.replace(split.where("NOT valid").select("row.*"), QUARANTINE.format(name))
-        store.replace(split.where("valid").select("row.*"), name)
-        n_input, quarantined, stored = table.count(), split.where("NOT valid").count(), split.where("valid").count()
+        store.replace(alone.union(split.where("valid").select("row.*")), name)
+        quarantined, stored = store.read(QUARANTINE.format(name)).count(), store.read(name).count()
         report.append((name, n_input, n_input - quarantined - stored, quarantined, stored))
     schema = "table_name string, n_input long, n_copies long, n_quarantined long, n_stored long"
     return store.spark.createDataFrame(report, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cobuy.plans.keyed_load import keyed_load
+from cobuy.plans.keyed_load import alone_with_key, keyed_load
 from cobuy.plans.refresh import publish_similarity, published_changes
 from cobuy.sources.store import TableStore
 
@@ -29,6 +29,16 @@ def test_rows_are_stored_copied_or_set_aside(spark, scratch):
     assert rows(keyed_load(store, {"t": table.limit(0)}, keys)) == [("t", 0, 0, 0, 0)]
 
 
+def test_only_rows_with_repeated_or_missing_keys_are_compared(spark, scratch):
+    """Made-up rows: of 1,000 keys one is repeated and one is missing."""
+    table = spark.range(1000).selectExpr("nullif(id, 7) AS id", "'x' AS text").union(spark.createDataFrame([(5, "y")], "id long, text string"))
+    alone, others = alone_with_key(table, ["id"])
+    assert rows(others) == [(5, "x"), (5, "y"), (None, "x")]
+    assert alone.count() == 998 and alone.columns == table.columns
+    # Rows that are alone with their key go to the table from where they are read.
+    assert "hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_turn_the_old_lists_into_the_new_ones(spark, scratch):
     store = TableStore(spark, scratch)
     publish_similarity(store, spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.4), ("d", "e", 0.3), ("x", "y", 0.2)], PAIR))
