@@ -9,6 +9,7 @@ pairs at a time, and each key returns a spanning forest of its links.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cobuy.llm.components import connected_components
 from cobuy.llm.simhash import unite
-from cobuy.llm.text import as_strings, bit_table, by_key, in_table, pieces
+from cobuy.llm.text import as_strings, bit_table, by_key, in_table, kept_by_worker, pieces
 from cobuy.session import materialize
 
 MIN_CHARS = 20
@@ -30,6 +31,8 @@ MIN_CHARS = 20
 TABLE_BITS = 26
 # Rows that a task compares at a time.  More under one key are cut into parts of this size.
 PART_BYTES = 4 << 20
+# Lines whose keys a task holds at a time; each line has about a dozen.
+FILED_LINES = 1 << 14
 # Characters of lines whose edit distances are computed at a time.
 COMPARED_CHARS = 1 << 24
 # Blocks whose pairs of lines are compared together.
@@ -101,8 +104,10 @@ def _name(line: str) -> bytes:
 
 def _occurrences(texts: DataFrame, min_chars: int) -> DataFrame:
     """Every line as its 128-bit digest, with where it stands."""
+    name = uuid.uuid4().hex
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_by_worker(name, bool)  # lets go of what an earlier operator remembered
         for piece in pieces(batches):
             lines, row, nth = _lines(piece, min_chars)
             of = pa.array(row)
@@ -124,17 +129,7 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int, part_bytes: int
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            lines = list(dict.fromkeys(_lines(piece, min_chars)[0]))
-            ids = np.array([int.from_bytes(_name(line)[:8], "little") for line in lines], np.uint64)
-            keys = [segment_keys(line, max_edits) for line in lines]
-            of = np.repeat(np.arange(len(lines)), [len(x) for x in keys])
-            key = np.array(list(chain.from_iterable(keys)), np.uint64)
-            profiles = np.frombuffer(b"".join(map(profile, lines)), np.int64)
-            chars = np.array([len(line) for line in lines], np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profiles[of]), pa.array(chars[of])],
-                ["key", "id", "profile", "chars"],
-            )
+            yield from key_rows(list(dict.fromkeys(_lines(piece, min_chars)[0])), max_edits)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The lines under each key that resemble another one there, or all if they are very many."""
@@ -171,6 +166,22 @@ def near_lines(texts: DataFrame, max_edits: int, min_chars: int, part_bytes: int
     return together.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "a binary, b binary")
 
 
+def key_rows(lines: list[str], max_edits: int) -> Iterator[pa.RecordBatch]:
+    """A row for each ``key`` of each line, with what tells most unlike lines apart, some lines at a time."""
+    for at in range(0, len(lines), FILED_LINES):
+        some = lines[at : at + FILED_LINES]
+        ids = np.array([int.from_bytes(_name(line)[:8], "little") for line in some], np.uint64)
+        keys = [segment_keys(line, max_edits) for line in some]
+        of = np.repeat(np.arange(len(some)), [len(x) for x in keys])
+        key = np.fromiter(chain.from_iterable(keys), np.uint64, len(of))
+        profiles = np.frombuffer(b"".join(map(profile, some)), np.int64)
+        chars = np.array([len(line) for line in some], np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(ids[of].view(np.int64)), pa.array(profiles[of]), pa.array(chars[of])],
+            ["key", "id", "profile", "chars"],
+        )
+
+
 def _in_parts(met: DataFrame, part_bytes: int) -> DataFrame:
     """Give lines under a large key a new key for every two parts of it that they belong to."""
     parts = F.ceil(F.sum(F.col("chars") + 32) / part_bytes).cast("int")  # 32: digest, key and offsets
